@@ -185,3 +185,50 @@ def skus_missing_costs(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     t = load_inputs(spark, data_dir)
     win = facts.window_order_lines(t.orders, t.costs, as_of or DEFAULT_AS_OF)
     return quality.skus_missing_costs(win, t.costs)
+
+
+# -- price optimization -------------------------------------------------------
+
+def experiment_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    from pricewise.operators import optimization
+    lines = facts.costed_lines(t.orders, t.costs)
+    return optimization.experiment_outcomes(t.experiments, lines, facts.daily_ads(t.ads),
+                                            as_of or DEFAULT_AS_OF)
+
+
+RECOMMENDATION_READ_COLUMNS = [
+    "id", "plan_item_id", "user_id", "marketplace", "sku", "goal", "algorithm_mode", "status",
+    "current_price", "recommended_price", "expected_revenue_60d", "expected_profit_60d",
+    "created_at",
+]
+
+EXPERIMENT_READ_COLUMNS = [
+    "id", "recommendation_id", "user_id", "marketplace", "sku", "tested_price",
+    "previous_price", "started_at", "ended_at", "status",
+]
+
+
+def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest recommendation rows of each SKU (ties all kept)."""
+    configure(spark)
+    from pricewise.operators import optimization
+    recs = load_inputs(spark, data_dir).recommendations
+    return optimization.latest_records(recs, "created_at").select(*RECOMMENDATION_READ_COLUMNS)
+
+
+def latest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently started experiment rows of each SKU (ties all kept)."""
+    configure(spark)
+    from pricewise.operators import optimization
+    exps = load_inputs(spark, data_dir).experiments
+    return optimization.latest_records(exps, "started_at").select(*EXPERIMENT_READ_COLUMNS)
+
+
+def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    from pricewise.operators import optimization
+    t = load_inputs(spark, data_dir)
+    return optimization.integrity_audit(t.plans, t.plan_items, t.recommendations,
+                                        t.experiments, t.costs, t.orders)

@@ -24,8 +24,14 @@ from pricewise.sources.readers import InputTables
 class PricingRun:
     def __init__(self, orders: DataFrame, ads: DataFrame, costs: DataFrame, as_of,
                  thresholds: Thresholds = DEFAULT_THRESHOLDS,
-                 materialize: Callable[[DataFrame, str], DataFrame] | None = None):
+                 materialize: Callable[[DataFrame, str], DataFrame] | None = None,
+                 base: DataFrame | None = None, fact: DataFrame | None = None):
+        """``base`` (un-windowed :func:`facts.day_price_base`) and ``fact``
+        (:func:`facts.daily_sku_fact`) may be supplied when already built,
+        e.g. once for several reporting dates; they must cover the same
+        inputs (restricted to dates up to ``as_of`` if the inputs are)."""
         self.orders, self.ads, self.costs = orders, ads, costs
+        self._base, self._fact = base, fact
         self.as_of = as_date(as_of)
         self.t = thresholds
         self._keep = materialize or (lambda df, name: df)
@@ -41,7 +47,7 @@ class PricingRun:
 
     @cached_property
     def day_price(self) -> DataFrame:
-        base = facts.day_price_base(self.lines)
+        base = self._base if self._base is not None else facts.day_price_base(self.lines)
         win = facts.trailing_window(base, "order_date", self.as_of, self.t.window_days)
         return self._keep(win, "day_price")
 
@@ -51,6 +57,8 @@ class PricingRun:
 
     @cached_property
     def fact(self) -> DataFrame:
+        if self._fact is not None:
+            return self._fact
         return facts.daily_sku_fact(self.orders, self.ads)
 
     @cached_property
