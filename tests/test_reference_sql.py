@@ -1,0 +1,29 @@
+"""Every report with reference SQL matches it, on the regular sample and on
+the sample with nulls, repeated rows and repeated keys."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from pricewise.operators.reference_sql import REFERENCE_SQL
+from pricewise.plans import refresh, reports
+from tests.conftest import assert_same_rows, data_root, duck, rows_of_duck, rows_of_spark
+
+RUNNERS = {name: getattr(reports, name, None) or getattr(refresh, name) for name in REFERENCE_SQL}
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
+def test_matches_reference_sql(spark, name, sample):
+    folder = os.path.join(data_root(), sample)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_root().rstrip("/")), sample)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {sample} sample")
+    df = RUNNERS[name](spark, folder)
+    cols = df.columns
+    got = rows_of_spark(df, cols)
+    want = rows_of_duck(duck(folder), REFERENCE_SQL[name], cols)
+    assert_same_rows(got, want, cols, f"{name}@{sample}")
