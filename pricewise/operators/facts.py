@@ -20,6 +20,33 @@ ECONOMICS_COLUMNS = [
 ]
 
 
+def _hundred() -> Column:
+    return F.lit(100).cast("decimal(3,0)")
+
+
+def _million() -> Column:
+    return F.lit(1000000).cast("decimal(7,0)")
+
+
+
+def cents(c) -> Column:
+    """A 2-place money (or percent) column as an exact long count of cents."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c * _hundred()).cast("long")
+
+
+def from_cents(c) -> Column:
+    """Long cents back to an exact decimal(38,2)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast("decimal(38,0)") / _hundred()).cast(MONEY_SUM)
+
+
+def from_micros(c) -> Column:
+    """Long millionths back to an exact decimal(38,6)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (c.cast("decimal(38,0)") / _million()).cast("decimal(38,6)")
+
+
 def is_cancelled(status: Column) -> Column:
     """A status containing 'cancel' in any letter case; NULL reads as empty."""
     return F.coalesce(status, F.lit("")).ilike("%cancel%")
@@ -31,7 +58,10 @@ def costed_lines(orders: DataFrame, costs: DataFrame) -> DataFrame:
     Keeps lines with a SKU, price and quantity that are not cancelled; zero
     and negative values stay. Each line is joined to every cost row with the
     same user, marketplace and SKU (exact text match). Money columns stay
-    decimal: ``revenue``, ``fee_exact`` and ``profit_exact``.
+    decimal: ``revenue``, ``fee_exact`` and ``profit_exact``; the same
+    amounts are also kept as exact integers (``revenue_cents``,
+    ``profit_micros``, in millionths), which aggregate on Spark's fast
+    primitive path.
     """
     kept = orders.filter(F.col("sku").isNotNull() & F.col("price").isNotNull() &
                          F.col("quantity").isNotNull() & ~is_cancelled(F.col("order_status")))
@@ -44,11 +74,18 @@ def costed_lines(orders: DataFrame, costs: DataFrame) -> DataFrame:
     fee = F.col("revenue") * F.col("amazon_fee_percent") / F.lit(100)
     profit = (F.col("revenue") - F.col("quantity") * (F.col("cogs") + F.col("fba_fee"))
               - F.col("fee_exact"))
+    rev_c = cents("price") * F.col("quantity")
+    # profit in millionths: revenue − quantity × (cogs + fee) − revenue × percent / 100
+    profit_u = (F.col("revenue_cents") * 10000
+                - F.col("quantity") * (cents("cogs") + cents("fba_fee")) * 10000
+                - F.col("revenue_cents") * cents("amazon_fee_percent"))
     return (joined
             .withColumn("revenue", revenue)
             .withColumn("fee_exact", fee)
             .withColumn("has_complete_costs", complete)
-            .withColumn("profit_exact", F.when(complete, profit)))
+            .withColumn("profit_exact", F.when(complete, profit))
+            .withColumn("revenue_cents", rev_c)
+            .withColumn("profit_micros", F.when(complete, profit_u)))
 
 
 def order_economics(orders: DataFrame, costs: DataFrame) -> DataFrame:
@@ -106,6 +143,28 @@ def window_order_lines(orders: DataFrame, costs: DataFrame, as_of, days: int = 6
     return win.select(*ECONOMICS_COLUMNS, "window_end")
 
 
+def summed_with_text_max(df: DataFrame, keys: list, text_cols: list[str],
+                         sums: dict[str, Column]) -> DataFrame:
+    """Group by ``keys``: the sum of each integer expression in ``sums`` and
+    the greatest value of each text column.
+
+    Done in two steps: a hash aggregate with the text columns as extra keys
+    (combined map-side, no sort of the raw rows), then the text maxima over
+    that much smaller result. Sums skip NULLs and are NULL for an all-NULL
+    group, as a single ``sum`` would be.
+    """
+    first = df.groupBy(*keys, *text_cols).agg(*[F.sum(e).alias(n) for n, e in sums.items()])
+    key_cols = [n for n in first.columns if n not in sums and n not in text_cols]
+    return first.groupBy(*key_cols).agg(*[F.sum(n).alias(n) for n in sums],
+                                         *[F.max(c).alias(c) for c in text_cols])
+
+
+def _ad_sums() -> dict[str, Column]:
+    return {"_spend_c": cents("ads_spend"), "_impressions": F.col("impressions").cast("long"),
+            "_clicks": F.col("clicks").cast("long"), "_units": F.col("ads_units").cast("long"),
+            "_sales_c": cents("ads_sales_revenue")}
+
+
 def daily_ads(ads: DataFrame) -> DataFrame:
     """Daily ad totals per user, connection, marketplace, SKU and day.
 
@@ -114,17 +173,26 @@ def daily_ads(ads: DataFrame) -> DataFrame:
     """
     kept = ads.filter(F.col("user_id").isNotNull() & F.col("marketplace").isNotNull() &
                       F.col("sku").isNotNull() & F.col("report_date").isNotNull())
-    return (kept.groupBy("user_id", "seller_connection_id", "marketplace", "sku",
-                         F.col("report_date").alias("order_date"))
-            .agg(F.max("asin").alias("asin"),
-                 sum_or_zero("ads_spend", MONEY_SUM).alias("ads_spend"),
-                 sum_or_zero("impressions", "bigint").alias("impressions"),
-                 sum_or_zero("clicks", "bigint").alias("clicks"),
-                 sum_or_zero("ads_units", "bigint").alias("ads_units"),
-                 sum_or_zero("ads_sales_revenue", MONEY_SUM).alias("ads_sales_revenue"))
-            .select("user_id", "seller_connection_id", "marketplace", "sku", "asin",
-                    "order_date", "ads_spend", "impressions", "clicks", "ads_units",
-                    "ads_sales_revenue"))
+    g = summed_with_text_max(kept, ["user_id", "seller_connection_id", "marketplace", "sku",
+                                    "report_date"], ["asin"], _ad_sums())
+    zero = F.lit(0)
+    return g.select("user_id", "seller_connection_id", "marketplace", "sku", "asin",
+                    F.col("report_date").alias("order_date"),
+                    from_cents(F.coalesce("_spend_c", zero)).alias("ads_spend"),
+                    F.coalesce("_impressions", zero).cast("bigint").alias("impressions"),
+                    F.coalesce("_clicks", zero).cast("bigint").alias("clicks"),
+                    F.coalesce("_units", zero).cast("bigint").alias("ads_units"),
+                    from_cents(F.coalesce("_sales_c", zero)).alias("ads_sales_revenue"))
+
+
+def _valid_sales(orders: DataFrame) -> DataFrame:
+    return orders.filter(F.col("sku").isNotNull() & F.col("order_date").isNotNull() &
+                         F.col("quantity").isNotNull() & F.col("price").isNotNull())
+
+
+def _valid_ads(ads: DataFrame) -> DataFrame:
+    return ads.filter(F.col("user_id").isNotNull() & (F.col("user_id") != "") &
+                      F.col("sku").isNotNull() & F.col("report_date").isNotNull())
 
 
 def daily_sku_fact(orders: DataFrame, ads: DataFrame) -> DataFrame:
@@ -135,24 +203,15 @@ def daily_sku_fact(orders: DataFrame, ads: DataFrame) -> DataFrame:
     string. Each side is aggregated before the join, so the join sees one
     row per SKU and day on each side.
     """
-    sales = (orders
-             .filter(F.col("sku").isNotNull() & F.col("order_date").isNotNull() &
-                     F.col("quantity").isNotNull() & F.col("price").isNotNull())
-             .groupBy("user_id", "seller_connection_id", "marketplace", "marketplace_id",
-                      "sku", F.col("order_date").alias("report_date"))
-             .agg(F.max("asin").alias("asin"), F.max("currency_code").alias("currency_code"),
-                  F.sum("quantity").cast("bigint").alias("units_sold"),
-                  F.sum(F.col("price") * F.col("quantity")).cast(MONEY_SUM).alias("revenue")))
-    adv = (ads
-           .filter(F.col("user_id").isNotNull() & (F.col("user_id") != "") &
-                   F.col("sku").isNotNull() & F.col("report_date").isNotNull())
-           .groupBy("user_id", "seller_connection_id", "marketplace", "sku", "report_date")
-           .agg(F.max("asin").alias("asin"),
-                sum_or_zero("impressions", "bigint").alias("ads_impressions"),
-                sum_or_zero("clicks", "bigint").alias("ads_clicks"),
-                sum_or_zero("ads_spend", MONEY_SUM).alias("ads_spend"),
-                sum_or_zero("ads_units", "bigint").alias("ads_units"),
-                sum_or_zero("ads_sales_revenue", MONEY_SUM).alias("ads_sales_revenue")))
+    sales = summed_with_text_max(
+        _valid_sales(orders),
+        ["user_id", "seller_connection_id", "marketplace", "marketplace_id", "sku",
+         F.col("order_date").alias("report_date")], ["asin", "currency_code"],
+        {"units_sold": F.col("quantity").cast("long"),
+         "_revenue_c": cents("price") * F.col("quantity")})
+    adv = summed_with_text_max(
+        _valid_ads(ads), ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"],
+        ["asin"], _ad_sums())
     s, a = sales.alias("s"), adv.alias("a")
     cond = ((F.col("s.user_id") == F.col("a.user_id")) &
             (F.coalesce(F.col("s.seller_connection_id"), F.lit("")) ==
@@ -164,29 +223,24 @@ def daily_sku_fact(orders: DataFrame, ads: DataFrame) -> DataFrame:
     def pick(name):
         return F.coalesce(F.col(f"s.{name}"), F.col(f"a.{name}")).alias(name)
 
+    zero = F.lit(0)
     return (s.join(a, cond, "full")
             .select(pick("user_id"), pick("seller_connection_id"), pick("marketplace"),
                     F.col("s.marketplace_id").alias("marketplace_id"), pick("sku"),
                     pick("asin"), pick("report_date"),
                     F.col("s.currency_code").alias("currency_code"),
-                    F.coalesce(F.col("s.units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
-                    F.coalesce(F.col("s.revenue"), F.lit(0)).cast(MONEY_SUM).alias("revenue"),
-                    F.coalesce(F.col("a.ads_impressions"), F.lit(0)).cast("bigint").alias("ads_impressions"),
-                    F.coalesce(F.col("a.ads_clicks"), F.lit(0)).cast("bigint").alias("ads_clicks"),
-                    F.coalesce(F.col("a.ads_spend"), F.lit(0)).cast(MONEY_SUM).alias("ads_spend"),
-                    F.coalesce(F.col("a.ads_units"), F.lit(0)).cast("bigint").alias("ads_units"),
-                    F.coalesce(F.col("a.ads_sales_revenue"), F.lit(0)).cast(MONEY_SUM).alias("ads_sales_revenue")))
-
-
-def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:
-    """Per SKU and connection: trailing revenue less ad spend, TACoS and ACoS.
-
-    The window ends at each tenant's latest fact date (sales or ads), with
-    no cap. Cancelled lines count, as in :func:`daily_sku_fact`.
-    """
-    windowed = trailing_window(fact.filter(F.col("marketplace").isNotNull()),
-                               "report_date", None, days)
-    g = (windowed.groupBy("user_id", "seller_connection_id", "marketplace", "sku")
+                    F.coalesce(F.col("s.units_sold"), zero).cast("bigint").alias("units_sold"),
+                    from_cents(F.coalesce(F.col("s._revenue_c"), zero)).alias("revenue"),
+                    F.coalesce(F.col("a._impressions"), zero).cast("bigint").alias("ads_impressions"),
+                    F.coalesce(F.col("a._clicks"), zero).cast("bigint").alias("ads_clicks"),
+                    from_cents(F.coalesce(F.col("a._spend_c"), zero)).alias("ads_spend"),
+                    F.coalesce(F.col("a._units"), zero).cast("bigint").alias("ads_units"),
+                    from_cents(F.coalesce(F.col("a._sales_c"), zero)).alias("ads_sales_revenue")))
+
+
+def contribution_totals(fact: DataFrame) -> DataFrame:
+    """Per SKU and connection: totals of (windowed) fact rows, TACoS, ACoS."""
+    g = (fact.groupBy("user_id", "seller_connection_id", "marketplace", "sku")
          .agg(F.max("asin").alias("asin"), F.max("currency_code").alias("currency_code"),
               money_sum("revenue").alias("revenue"),
               F.sum("units_sold").cast("bigint").alias("units_sold"),
@@ -201,30 +255,76 @@ def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:
         F.round(div_pos("ads_spend", "ads_sales_revenue"), 4).alias("acos"))
 
 
+def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:
+    """Per SKU and connection: trailing revenue less ad spend, TACoS and ACoS.
+
+    The window ends at each tenant's latest fact date (sales or ads), with
+    no cap. Cancelled lines count, as in :func:`daily_sku_fact`.
+    """
+    windowed = trailing_window(fact.filter(F.col("marketplace").isNotNull()),
+                               "report_date", None, days)
+    return contribution_totals(windowed)
+
+
+def sku_contribution_from_inputs(orders: DataFrame, ads: DataFrame, days: int = 60) -> DataFrame:
+    """:func:`sku_contribution` with the window applied to the inputs first.
+
+    A tenant's window ends at its latest sales or ad date; both inputs are
+    cut to the window before they are aggregated and joined, so older
+    history is never aggregated. Equal to windowing the full fact table,
+    because a joined sales and ads day always shares one date.
+    """
+    sales, adv = _valid_sales(orders), _valid_ads(ads)
+    dates = (sales.select(*TENANT, F.col("order_date").alias("report_date"))
+             .unionByName(adv.select(*TENANT, "report_date"))
+             .filter(F.col("marketplace").isNotNull()))
+    sales_w = trailing_window(sales, "order_date", None, days, anchor=dates.withColumnRenamed(
+        "report_date", "order_date"))
+    ads_w = trailing_window(adv, "report_date", None, days, anchor=dates)
+    return contribution_totals(daily_sku_fact(sales_w.drop("window_end"), ads_w.drop("window_end")))
+
+
 def day_price_base(lines: DataFrame) -> DataFrame:
     """Reduce costed lines to one row per SKU connection, day and price.
 
     Every trailing-window report (marketplace, SKU, price-point and
     workspace views) is derived from this grain, so the order lines are
-    scanned and shuffled once. Partial aggregation happens map-side, so a
-    very large SKU is combined before the shuffle.
+    scanned and shuffled once. The first aggregate is a hash aggregate on
+    integer money, combined map-side, so a very large SKU is reduced before
+    the shuffle and raw lines are never sorted; the text maxima (asin,
+    currency) are taken in a second step over the already reduced rows.
     """
-    return (lines.groupBy(*SKU5, "order_date", "price")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum("quantity").cast("bigint").alias("units"),
-                 money_sum("revenue").alias("revenue"),
-                 F.sum("profit_exact").alias("profit_exact"),
-                 F.bool_and("has_complete_costs").alias("complete_all"),
-                 F.bool_or("has_complete_costs").alias("complete_any"),
-                 F.max("asin").alias("asin"),
-                 F.max("currency_code").alias("currency_code")))
+    first = (lines.groupBy(*SKU5, "order_date", "price", "asin", "currency_code")
+             .agg(F.count(F.lit(1)).alias("lines"),
+                  F.sum("quantity").alias("units"),
+                  F.sum("revenue_cents").alias("revenue_cents"),
+                  F.sum("profit_micros").alias("profit_micros"),
+                  F.bool_and("has_complete_costs").alias("complete_all"),
+                  F.bool_or("has_complete_costs").alias("complete_any")))
+    second = (first.groupBy(*SKU5, "order_date", "price")
+              .agg(F.sum("lines").alias("lines"),
+                   F.sum("units").cast("bigint").alias("units"),
+                   F.sum("revenue_cents").alias("revenue_cents"),
+                   F.sum("profit_micros").alias("profit_micros"),
+                   F.bool_and("complete_all").alias("complete_all"),
+                   F.bool_or("complete_any").alias("complete_any"),
+                   F.max("asin").alias("asin"),
+                   F.max("currency_code").alias("currency_code")))
+    return (second.withColumn("revenue", from_cents("revenue_cents"))
+                  .withColumn("profit_exact", from_micros("profit_micros"))
+                  .drop("revenue_cents", "profit_micros"))
 
 
 def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 60) -> DataFrame:
-    """:func:`day_price_base` restricted to each tenant's trailing window.
+    """:func:`day_price_base` over each tenant's trailing window only.
 
-    The window is anchored on the reduced rows: a tenant's latest day is the
-    same whether taken over lines or over their daily totals.
+    The window bounds come from a narrow pass over the cleaned lines (the
+    tenant's latest date counts even when it lies after ``as_of``); lines
+    after ``as_of`` are cut by a static filter that reaches the scan, and
+    the rest by the bounds, before anything is aggregated.
     """
-    base = day_price_base(costed_lines(orders, costs))
-    return trailing_window(base, "order_date", as_of, days)
+    lines = costed_lines(orders, costs)
+    day = as_date(as_of)
+    recent = lines.filter(F.col("order_date") <= F.lit(day))
+    win = trailing_window(recent, "order_date", day, days, anchor=lines)
+    return day_price_base(win)

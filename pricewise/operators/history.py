@@ -14,9 +14,13 @@ DAY = ["user_id", "marketplace", "sku", "order_date"]
 
 def _order_key() -> list[Column]:
     # Line order within a SKU-day: price descending with NULL prices first,
-    # then quantity descending, then id.
+    # then quantity descending, then id. Lines still tied (re-imports of one
+    # line) are ordered by their remaining columns so the choice is stable.
     return [F.col("price").desc_nulls_first(), F.col("quantity").desc_nulls_last(),
-            F.col("id").asc_nulls_last()]
+            F.col("id").asc_nulls_last(), F.col("imported_at").desc_nulls_last(),
+            F.col("order_status").asc_nulls_last(), F.col("currency_code").asc_nulls_last(),
+            F.col("seller_connection_id").asc_nulls_last(),
+            F.col("marketplace_id").asc_nulls_last(), F.col("asin").asc_nulls_last()]
 
 
 def _charged_lines(orders: DataFrame, ads: DataFrame) -> DataFrame:

@@ -47,8 +47,10 @@ class PricingRun:
 
     @cached_property
     def day_price(self) -> DataFrame:
-        base = self._base if self._base is not None else facts.day_price_base(self.lines)
-        win = facts.trailing_window(base, "order_date", self.as_of, self.t.window_days)
+        if self._base is not None:
+            win = facts.trailing_window(self._base, "order_date", self.as_of, self.t.window_days)
+        else:
+            win = facts.windowed_day_price(self.orders, self.costs, self.as_of, self.t.window_days)
         return self._keep(win, "day_price")
 
     @cached_property
@@ -63,12 +65,16 @@ class PricingRun:
 
     @cached_property
     def contribution(self) -> DataFrame:
-        return facts.sku_contribution(self.fact, self.t.window_days)
+        if self._fact is not None:
+            c = facts.sku_contribution(self._fact, self.t.window_days)
+        else:
+            c = facts.sku_contribution_from_inputs(self.orders, self.ads, self.t.window_days)
+        return self._keep(c, "contribution")
 
     # -- pricing dashboard -------------------------------------------------
     @cached_property
     def markets(self) -> DataFrame:
-        return pricing.marketplace_metrics(self.day_price, self.t)
+        return self._keep(pricing.marketplace_metrics(self.day_price, self.t), "markets")
 
     @cached_property
     def points(self) -> DataFrame:
@@ -76,11 +82,12 @@ class PricingRun:
 
     @cached_property
     def skus(self) -> DataFrame:
-        return pricing.sku_metrics(self.day_price, self.points, self.t)
+        return self._keep(pricing.sku_metrics(self.day_price, self.points, self.t), "skus")
 
     @cached_property
     def curves(self) -> DataFrame:
-        return pricing.demand_curves(self.points, self.skus, self.markets, self.t)
+        return self._keep(pricing.demand_curves(self.points, self.skus, self.markets, self.t),
+                          "curves")
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -104,7 +111,8 @@ class PricingRun:
 
     @cached_property
     def products(self) -> DataFrame:
-        return pricing.product_opportunities(self.best_wide, self.profit_wide)
+        return self._keep(pricing.product_opportunities(self.best_wide, self.profit_wide),
+                          "products")
 
     @cached_property
     def dashboard(self) -> DataFrame:
@@ -126,11 +134,12 @@ class PricingRun:
 
     @cached_property
     def response(self) -> DataFrame:
-        return workspace.response_curves(self.insights, self.t)
+        return self._keep(workspace.response_curves(self.insights, self.t), "response")
 
     @cached_property
     def ws_candidates(self) -> DataFrame:
-        return workspace.workspace_candidates(self.insights, self.response)
+        return self._keep(workspace.workspace_candidates(self.insights, self.response),
+                          "ws_candidates")
 
     @cached_property
     def current(self) -> DataFrame:
