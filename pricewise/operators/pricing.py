@@ -430,6 +430,17 @@ def product_opportunities(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
         "pricing_activity_label", "pricing_evidence_score", "pricing_evidence_label")
 
 
+def stable_sum(c) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Floating-point addition is not associative, so a plain sum can change in
+    its last bits with the partitioning; summing in a wide decimal (9
+    places) and converting back gives the same total on every run.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.sum(c.cast("decimal(38,9)")).cast(DOUBLE)
+
+
 def dashboard_summary(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
     """Marketplace KPI rollup of qualified SKUs.
 
@@ -442,7 +453,7 @@ def dashboard_summary(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
             .agg(F.max("currency_code").alias("currency_code"),
                  F.count(F.lit(1)).alias("qualified_skus"),
                  money_sum("current_revenue_60d").alias("qualified_revenue_60d"),
-                 F.sum(F.coalesce(F.col("_p_current_profit"), F.lit(0.0))).alias("qualified_profit_60d"),
+                 stable_sum(F.coalesce(F.col("_p_current_profit"), F.lit(0.0))).alias("qualified_profit_60d"),
                  F.round(F.avg(dbl("pricing_activity_score")), 2).alias("avg_pricing_activity_score"),
                  F.round(F.avg("pricing_evidence_score"), 2).alias("avg_pricing_evidence_score"),
                  F.count_if(act == "Very Low").alias("very_low_activity_skus"),
@@ -453,8 +464,8 @@ def dashboard_summary(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
                  F.count_if(ev == "Low").alias("low_evidence_skus"),
                  F.count_if(ev == "Medium").alias("medium_evidence_skus"),
                  F.count_if(ev == "High").alias("high_evidence_skus"),
-                 F.sum("revenue_opportunity_60d").alias("revenue_opportunity_60d"),
-                 F.sum(F.coalesce(F.col("_p_profit_opportunity"), F.lit(0.0))).alias("profit_opportunity_60d"),
+                 stable_sum("revenue_opportunity_60d").alias("revenue_opportunity_60d"),
+                 stable_sum(F.coalesce(F.col("_p_profit_opportunity"), F.lit(0.0))).alias("profit_opportunity_60d"),
                  F.count_if(F.col("revenue_opportunity_60d") > 0).alias("opportunity_skus"),
                  F.count_if(F.col("revenue_opportunity_method") == "model_based").alias("model_based_skus"),
                  F.count_if(F.col("revenue_opportunity_method") == "benchmark_25pct").alias("benchmark_skus"),
