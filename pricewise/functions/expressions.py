@@ -106,3 +106,26 @@ def round6(c) -> Column:
     """Metric rounded to 6 places before comparing, so float noise in equal
     values does not decide a ranking."""
     return F.round(dbl(c), 6)
+
+
+def stable_sum(c) -> Column:
+    """Sum of a double column that does not depend on row order.
+
+    Floating-point addition is not associative, so a plain sum can change
+    in its last bits with the partitioning; summing in a wide decimal (9
+    places) and converting back gives the same total on every run.
+    """
+    return F.sum(col(c).cast("decimal(38,9)")).cast(DOUBLE)
+
+
+def stable_avg(c) -> Column:
+    """Mean of a numeric column, independent of row order (see stable_sum)."""
+    return (F.sum(col(c).cast("decimal(38,9)")) / F.count(col(c))).cast(DOUBLE)
+
+
+def exact_stddev(n, s, q) -> Column:
+    """Sample standard deviation from exact integer count, sum and sum of
+    squares: sqrt((nQ − S²) / (n(n − 1))), NULL below two values."""
+    n_, s_, q_ = col(n).cast(EXACT), col(s).cast(EXACT), col(q).cast(EXACT)
+    var = (n_ * q_ - s_ * s_).cast(DOUBLE) / (n_ * (n_ - 1)).cast(DOUBLE)
+    return F.when(col(n) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions import grid
 from pricewise.functions.expressions import (
-    DOUBLE, confidence, confidence_at_least, dbl, div, money_sum, round6, top_one, unpack,
+    DOUBLE, confidence, confidence_at_least, dbl, div, exact_stddev, money_sum, round6,
+    stable_avg, stable_sum, top_one, unpack,
 )
 from pricewise.operators.keys import CONNECTION, SKU, SKU5, TENANT
 from pricewise.sources.schemas import MONEY, MONEY_SUM
@@ -52,11 +53,12 @@ def sku_price_points(day_price: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -
               F.sum("units").cast("bigint").alias("units_at_price"),
               money_sum("revenue").alias("revenue_at_price"),
               F.sum("profit_exact").alias("_profit"),
-              F.avg(dbl("units")).alias("avg_daily_units_at_price"),
-              F.avg(dbl("revenue")).alias("avg_daily_revenue_at_price"),
-              F.avg(dbl("profit_exact")).alias("avg_daily_profit_at_price"),
-              F.stddev_samp(dbl("units")).alias("stddev_daily_units_at_price"),
+              F.avg("units").cast(DOUBLE).alias("avg_daily_units_at_price"),
+              F.avg("revenue").cast(DOUBLE).alias("avg_daily_revenue_at_price"),
+              F.avg("profit_exact").cast(DOUBLE).alias("avg_daily_profit_at_price"),
               F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("_units_sq")))
+    g = g.withColumn("stddev_daily_units_at_price",
+                     exact_stddev("days_seen", "units_at_price", "_units_sq"))
     sku_w = Window.partitionBy(*SKU)
     out = (g.withColumn("units_share", div("units_at_price", F.sum("units_at_price").over(sku_w)))
             .withColumn("revenue_share", div("revenue_at_price", F.sum("revenue_at_price").over(sku_w)))
@@ -430,17 +432,6 @@ def product_opportunities(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
         "pricing_activity_label", "pricing_evidence_score", "pricing_evidence_label")
 
 
-def stable_sum(c) -> Column:
-    """Sum of a double column that does not depend on row order.
-
-    Floating-point addition is not associative, so a plain sum can change in
-    its last bits with the partitioning; summing in a wide decimal (9
-    places) and converting back gives the same total on every run.
-    """
-    c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast("decimal(38,9)")).cast(DOUBLE)
-
-
 def dashboard_summary(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
     """Marketplace KPI rollup of qualified SKUs.
 

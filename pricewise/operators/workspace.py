@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions import grid
 from pricewise.functions.expressions import (
-    DOUBLE, confidence, confidence_at_least, dbl, div, money_sum, round6, top_one, unpack,
+    DOUBLE, confidence, confidence_at_least, dbl, div, exact_stddev, money_sum, round6,
+    stable_avg, stable_sum, top_one, unpack,
 )
 from pricewise.operators.keys import SKU, SKU5
 from pricewise.sources.schemas import MONEY, MONEY_SUM
@@ -94,19 +95,19 @@ def price_insights_wide(allocated: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS
               F.sum("orders").cast("bigint").alias("orders"),
               F.sum("units").cast("bigint").alias("units"),
               money_sum("revenue").alias("revenue"),
-              F.sum("profit_before_ads").alias("profit_before_ads"),
-              F.sum("ads_spend_allocated").alias("ads_spend"),
-              F.sum("profit").alias("profit"),
-              F.sum("impressions_allocated").alias("impressions"),
-              F.sum("clicks_allocated").alias("clicks"),
-              F.sum("ads_units_allocated").alias("ads_units"),
-              F.sum("ads_sales_revenue_allocated").alias("ads_sales_revenue"),
-              F.avg(dbl("units")).alias("avg_daily_units"),
-              F.avg(dbl("revenue")).alias("avg_daily_revenue"),
-              F.avg("profit").alias("avg_daily_profit"),
-              F.avg("ads_spend_allocated").alias("avg_daily_ads_spend"),
-              F.stddev_samp(dbl("units")).alias("stddev_daily_units"),
+              stable_sum("profit_before_ads").alias("profit_before_ads"),
+              stable_sum("ads_spend_allocated").alias("ads_spend"),
+              stable_sum("profit").alias("profit"),
+              stable_sum("impressions_allocated").alias("impressions"),
+              stable_sum("clicks_allocated").alias("clicks"),
+              stable_sum("ads_units_allocated").alias("ads_units"),
+              stable_sum("ads_sales_revenue_allocated").alias("ads_sales_revenue"),
+              F.avg("units").cast(DOUBLE).alias("avg_daily_units"),
+              F.avg("revenue").cast(DOUBLE).alias("avg_daily_revenue"),
+              stable_avg("profit").alias("avg_daily_profit"),
+              stable_avg("ads_spend_allocated").alias("avg_daily_ads_spend"),
               F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("_units_sq")))
+    g = g.withColumn("stddev_daily_units", exact_stddev("_rows", "units", "_units_sq"))
     days = F.col("days_seen")
     eff = ((days >= t.workspace_effective_min_days) &
            (F.col("units") >= t.workspace_effective_min_units) &
@@ -283,11 +284,12 @@ def workspace_summary(insights_wide: DataFrame, allocated: DataFrame,
                    F.sum("orders").cast("bigint").alias("orders"),
                    F.sum("units").cast("bigint").alias("units"),
                    money_sum("revenue").alias("revenue"),
-                   F.sum("profit_before_ads").alias("profit_before_ads"),
-                   F.sum("ads_spend").alias("ads_spend"), F.sum("profit").alias("profit"),
-                   F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-                   F.sum("ads_units").alias("ads_units"),
-                   F.sum("ads_sales_revenue").alias("ads_sales_revenue"),
+                   stable_sum("profit_before_ads").alias("profit_before_ads"),
+                   stable_sum("ads_spend").alias("ads_spend"), stable_sum("profit").alias("profit"),
+                   stable_sum("impressions").alias("impressions"),
+                   stable_sum("clicks").alias("clicks"),
+                   stable_sum("ads_units").alias("ads_units"),
+                   stable_sum("ads_sales_revenue").alias("ads_sales_revenue"),
                    F.count(F.lit(1)).alias("raw_price_points"),
                    F.count_if("is_effective_price_point").alias("effective_price_points"),
                    F.count_if("is_modeling_price_point").alias("modeling_price_points")))
@@ -325,8 +327,8 @@ def daily_dynamics(allocated_wide: DataFrame) -> DataFrame:
     g = (allocated_wide.groupBy(*SKU, "order_date")
          .agg(F.max("currency_code").alias("currency_code"),
               money_sum("revenue").alias("revenue"),
-              F.sum("profit").alias("profit"),
-              F.sum("ads_spend_allocated").alias("ads_spend"),
+              stable_sum("profit").alias("profit"),
+              stable_sum("ads_spend_allocated").alias("ads_spend"),
               F.sum("units").alias("_units")))
     return g.select(*SKU, "order_date", "currency_code", "revenue", "profit", "ads_spend",
                     F.when(F.col("_units") != 0, dbl("revenue") / dbl("_units"))
