@@ -55,16 +55,18 @@ def ad_signals(products: DataFrame, totals: DataFrame) -> DataFrame:
     t = totals.select(*SKU, "ads_days", "impressions_60d", "clicks_60d", "ads_spend_60d",
                       "ads_units_60d", "ads_sales_60d")
     j = products.join(t, SKU, "left")
-    j = (j.withColumn("ads_days", F.coalesce("ads_days", F.lit(0)).cast("bigint"))
-          .withColumn("impressions_60d", F.coalesce("impressions_60d", F.lit(0)).cast("bigint"))
-          .withColumn("clicks_60d", F.coalesce("clicks_60d", F.lit(0)).cast("bigint"))
-          .withColumn("ads_spend_60d", F.coalesce("ads_spend_60d", F.lit(0)).cast(MONEY_SUM))
-          .withColumn("ads_units_60d", F.coalesce("ads_units_60d", F.lit(0)).cast("bigint"))
-          .withColumn("ads_sales_60d", F.coalesce("ads_sales_60d", F.lit(0)).cast(MONEY_SUM)))
-    j = (j.withColumn("ctr", div_pos("clicks_60d", "impressions_60d"))
-          .withColumn("cpc", div_pos("ads_spend_60d", "clicks_60d"))
-          .withColumn("roas", div_pos("ads_sales_60d", "ads_spend_60d"))
-          .withColumn("tacos", div_pos("ads_spend_60d", "current_revenue_60d")))
+    zero = F.lit(0)
+    spend_c = F.coalesce("ads_spend_60d", zero).cast(MONEY_SUM)
+    clicks_c = F.coalesce("clicks_60d", zero).cast("bigint")
+    impressions_c = F.coalesce("impressions_60d", zero).cast("bigint")
+    sales_c = F.coalesce("ads_sales_60d", zero).cast(MONEY_SUM)
+    j = j.withColumns({
+        "ads_days": F.coalesce("ads_days", zero).cast("bigint"),
+        "impressions_60d": impressions_c, "clicks_60d": clicks_c, "ads_spend_60d": spend_c,
+        "ads_units_60d": F.coalesce("ads_units_60d", zero).cast("bigint"),
+        "ads_sales_60d": sales_c,
+        "ctr": div_pos(clicks_c, impressions_c), "cpc": div_pos(spend_c, clicks_c),
+        "roas": div_pos(sales_c, spend_c), "tacos": div_pos(spend_c, "current_revenue_60d")})
     spend, roas, tacos = F.col("ads_spend_60d"), F.col("roas"), F.col("tacos")
     no_ads = spend == 0
     under = ((roas >= 5) & (tacos <= 0.05) &
@@ -76,14 +78,12 @@ def ad_signals(products: DataFrame, totals: DataFrame) -> DataFrame:
         return (F.when(no_ads, values[0]).when(under, values[1]).when(ineff, values[2])
                 .when(healthy, values[3]).otherwise(values[4]))
 
-    j = (j.withColumn("signal_type", rule(["no_ads", "underinvested", "inefficient",
-                                           "healthy", "monitor"]))
-          .withColumn("signal_label", rule(["No ads running", "High ROAS, consider scaling",
-                                            "Advertising efficiency concern",
-                                            "Advertising healthy",
-                                            "Monitor advertising performance"]))
-          .withColumn("signal_priority", rule([F.lit(1), F.lit(1), F.lit(1), F.lit(2),
-                                               F.lit(3)]).cast("int")))
+    j = j.withColumns({
+        "signal_type": rule(["no_ads", "underinvested", "inefficient", "healthy", "monitor"]),
+        "signal_label": rule(["No ads running", "High ROAS, consider scaling",
+                              "Advertising efficiency concern", "Advertising healthy",
+                              "Monitor advertising performance"]),
+        "signal_priority": rule([F.lit(1), F.lit(1), F.lit(1), F.lit(2), F.lit(3)]).cast("int")})
     return j.select(*SIGNAL_COLUMNS)
 
 
@@ -105,26 +105,25 @@ def ad_opportunities(signals: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
     target = float(t.target_tacos)
     rev, spend, roas, tacos = (dbl("current_revenue_60d"), dbl("ads_spend_60d"),
                                F.col("roas"), F.col("tacos"))
-    j = (signals.withColumnRenamed("revenue_opportunity_60d", "pricing_revenue_opportunity_60d")
-         .withColumn("target_tacos", F.lit(target).cast(DOUBLE))
-         .withColumn("conservative_roas",
-                     F.when(roas.isNotNull(), F.least(roas, F.lit(t.roas_cap)) * t.roas_haircut))
-         .withColumn("target_ads_spend_60d",
-                     F.when(rev > 0, rev * target).otherwise(F.lit(0.0)))
-         .withColumn("additional_ads_spend_60d",
-                     F.greatest(F.lit(0.0), F.col("target_ads_spend_60d") - spend)))
+    conservative = F.when(roas.isNotNull(), F.least(roas, F.lit(t.roas_cap)) * t.roas_haircut)
+    target_spend = F.when(rev > 0, rev * target).otherwise(F.lit(0.0))
+    additional = F.greatest(F.lit(0.0), target_spend - spend)
     passes = F.coalesce((roas >= 3) & (tacos < target) & (spend > 0) & (rev > 0), F.lit(False))
-    j = (j.withColumn("ads_revenue_opportunity_60d",
-                      F.when(passes, F.col("additional_ads_spend_60d") * F.col("conservative_roas"))
-                      .otherwise(F.lit(0.0)))
-          .withColumn("ads_opportunity_type",
-                      F.when(passes & (F.col("additional_ads_spend_60d") > 0), "ads_expansion")
-                      .when(spend == 0, "no_ads_data").otherwise("no_ads_expansion_opportunity"))
-          .withColumn("ads_opportunity_label",
-                      F.when(passes & (F.col("additional_ads_spend_60d") > 0),
-                             "Estimated ads expansion opportunity")
-                      .when(spend == 0, "No ads data")
-                      .otherwise("No clear ads expansion opportunity")))
+    expands = passes & (additional > 0)
+    j = signals.withColumnRenamed("revenue_opportunity_60d", "pricing_revenue_opportunity_60d") \
+        .withColumns({
+            "target_tacos": F.lit(target).cast(DOUBLE),
+            "conservative_roas": conservative,
+            "target_ads_spend_60d": target_spend,
+            "additional_ads_spend_60d": additional,
+            "ads_revenue_opportunity_60d": F.when(passes, additional * conservative)
+                                            .otherwise(F.lit(0.0)),
+            "ads_opportunity_type": F.when(expands, "ads_expansion")
+                                     .when(spend == 0, "no_ads_data")
+                                     .otherwise("no_ads_expansion_opportunity"),
+            "ads_opportunity_label": F.when(expands, "Estimated ads expansion opportunity")
+                                      .when(spend == 0, "No ads data")
+                                      .otherwise("No clear ads expansion opportunity")})
     return j.select(*OPPORTUNITY_COLUMNS)
 
 

@@ -52,6 +52,13 @@ def is_cancelled(status: Column) -> Column:
     return F.coalesce(status, F.lit("")).ilike("%cancel%")
 
 
+def kept_lines(orders: DataFrame) -> DataFrame:
+    """Order lines the cleaning rule keeps: SKU, price and quantity present,
+    status not cancelled (NULL status reads as empty)."""
+    return orders.filter(F.col("sku").isNotNull() & F.col("price").isNotNull() &
+                         F.col("quantity").isNotNull() & ~is_cancelled(F.col("order_status")))
+
+
 def costed_lines(orders: DataFrame, costs: DataFrame) -> DataFrame:
     """Kept order lines joined to their per-unit costs, with exact decimals.
 
@@ -63,29 +70,23 @@ def costed_lines(orders: DataFrame, costs: DataFrame) -> DataFrame:
     ``profit_micros``, in millionths), which aggregate on Spark's fast
     primitive path.
     """
-    kept = orders.filter(F.col("sku").isNotNull() & F.col("price").isNotNull() &
-                         F.col("quantity").isNotNull() & ~is_cancelled(F.col("order_status")))
+    kept = kept_lines(orders)
     cost_cols = costs.select("user_id", "marketplace", "sku", "cogs", "fba_fee",
                              "amazon_fee_percent")
     joined = kept.join(cost_cols, ["user_id", "marketplace", "sku"], "left")
     revenue = (F.col("price") * F.col("quantity")).cast(MONEY_SUM)
     complete = (F.col("cogs").isNotNull() & F.col("fba_fee").isNotNull() &
                 F.col("amazon_fee_percent").isNotNull())
-    fee = F.col("revenue") * F.col("amazon_fee_percent") / F.lit(100)
-    profit = (F.col("revenue") - F.col("quantity") * (F.col("cogs") + F.col("fba_fee"))
-              - F.col("fee_exact"))
+    fee = revenue * F.col("amazon_fee_percent") / F.lit(100)
+    profit = revenue - F.col("quantity") * (F.col("cogs") + F.col("fba_fee")) - fee
     rev_c = cents("price") * F.col("quantity")
     # profit in millionths: revenue − quantity × (cogs + fee) − revenue × percent / 100
-    profit_u = (F.col("revenue_cents") * 10000
-                - F.col("quantity") * (cents("cogs") + cents("fba_fee")) * 10000
-                - F.col("revenue_cents") * cents("amazon_fee_percent"))
-    return (joined
-            .withColumn("revenue", revenue)
-            .withColumn("fee_exact", fee)
-            .withColumn("has_complete_costs", complete)
-            .withColumn("profit_exact", F.when(complete, profit))
-            .withColumn("revenue_cents", rev_c)
-            .withColumn("profit_micros", F.when(complete, profit_u)))
+    profit_u = (rev_c * 10000 - F.col("quantity") * (cents("cogs") + cents("fba_fee")) * 10000
+                - rev_c * cents("amazon_fee_percent"))
+    return joined.withColumns({
+        "revenue": revenue, "fee_exact": fee, "has_complete_costs": complete,
+        "profit_exact": F.when(complete, profit), "revenue_cents": rev_c,
+        "profit_micros": F.when(complete, profit_u)})
 
 
 def order_economics(orders: DataFrame, costs: DataFrame) -> DataFrame:
@@ -310,8 +311,8 @@ def day_price_base(lines: DataFrame) -> DataFrame:
                    F.bool_or("complete_any").alias("complete_any"),
                    F.max("asin").alias("asin"),
                    F.max("currency_code").alias("currency_code")))
-    return (second.withColumn("revenue", from_cents("revenue_cents"))
-                  .withColumn("profit_exact", from_micros("profit_micros"))
+    return (second.withColumns({"revenue": from_cents("revenue_cents"),
+                                "profit_exact": from_micros("profit_micros")})
                   .drop("revenue_cents", "profit_micros"))
 
 
@@ -326,5 +327,6 @@ def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 6
     lines = costed_lines(orders, costs)
     day = as_date(as_of)
     recent = lines.filter(F.col("order_date") <= F.lit(day))
-    win = trailing_window(recent, "order_date", day, days, anchor=lines)
+    # The anchor needs only the kept lines' tenant and date: no cost join.
+    win = trailing_window(recent, "order_date", day, days, anchor=kept_lines(orders))
     return day_price_base(win)

@@ -60,18 +60,19 @@ def sku_price_points(day_price: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -
     g = g.withColumn("stddev_daily_units_at_price",
                      exact_stddev("days_seen", "units_at_price", "_units_sq"))
     sku_w = Window.partitionBy(*SKU)
-    out = (g.withColumn("units_share", div("units_at_price", F.sum("units_at_price").over(sku_w)))
-            .withColumn("revenue_share", div("revenue_at_price", F.sum("revenue_at_price").over(sku_w)))
-            .withColumn("avg_unit_price_at_price", div("revenue_at_price", "units_at_price"))
-            .withColumn("confidence_per_price",
-                        confidence("days_seen", "avg_daily_units_at_price",
-                                   "stddev_daily_units_at_price")))
+    units_share = div("units_at_price", F.sum("units_at_price").over(sku_w))
     stable = confidence_at_least("days_seen", "days_seen", "units_at_price", "_units_sq",
                                  t.dashboard_effective_min_confidence_pct)
     effective = (F.col("units_at_price") > t.dashboard_effective_min_units) & stable
-    out = (out.withColumn("is_effective_price_point", effective)
-              .withColumn("is_modeling_price_point",
-                          effective & (F.col("units_share") >= t.dashboard_modeling_min_share)))
+    out = g.withColumns({
+        "units_share": units_share,
+        "revenue_share": div("revenue_at_price", F.sum("revenue_at_price").over(sku_w)),
+        "avg_unit_price_at_price": div("revenue_at_price", "units_at_price"),
+        "confidence_per_price": confidence("days_seen", "avg_daily_units_at_price",
+                                           "stddev_daily_units_at_price"),
+        "is_effective_price_point": effective,
+        "is_modeling_price_point": effective & (units_share >= t.dashboard_modeling_min_share),
+    })
     return out.select(
         *SKU5, "asin", "currency_code", "price", "days_seen", "units_at_price",
         "revenue_at_price", F.col("_profit").cast(DOUBLE).alias("profit_at_price"),
@@ -134,29 +135,24 @@ def sku_metrics(day_price: DataFrame, points: DataFrame,
         label = (F.when(score < 40, "Insufficient").when(score < 60, "Low")
                  .when(score < 80, "Medium").otherwise("High"))
     activity = F.least(F.greatest(e, F.lit(1)), F.lit(5)).cast("int")
-    out = (j.withColumn("effective_price_points", e)
-            .withColumn("modeling_price_points", m)
-            .withColumn("units_per_30_days", dbl(units) / 2)
-            .withColumn("avg_unit_price", div("revenue", "units_sold"))
-            .withColumn("price_range_pct",
-                        div(dbl(F.col("max_price") - F.col("min_price")), "avg_unit_price") * 100)
-            .withColumn("pricing_activity_score", activity)
-            .withColumn("pricing_activity_label",
-                        F.element_at(F.array(*[F.lit(x) for x in ACTIVITY_LABELS]), activity))
-            .withColumn("modeling_points_score", modeling_score.cast("int"))
-            .withColumn("days_score", days_score)
-            .withColumn("volume_score", volume_score)
-            .withColumn("pricing_evidence_score", score)
-            .withColumn("benchmark_confidence", _by_points(m, [0.50, 0.70, 0.85, 1.00]).cast(DOUBLE))
-            .withColumn("qualified", (days >= t.qualify_min_days) & (units >= t.qualify_min_units))
-            .withColumn("pricing_evidence_label", label))
-    return out.select(
+    avg_unit_price = div("revenue", "units_sold")
+    return j.select(
         *SKU5, "asin", "currency_code", "order_lines", "days_with_data", "units_sold",
-        "revenue", "profit", "units_per_30_days", "avg_unit_price", "raw_unique_prices",
-        "min_price", "max_price", "has_complete_costs", "effective_price_points",
-        "modeling_price_points", "price_range_pct", "pricing_activity_score",
-        "pricing_activity_label", "modeling_points_score", "days_score", "volume_score",
-        "pricing_evidence_score", "benchmark_confidence", "qualified", "pricing_evidence_label")
+        "revenue", "profit", (dbl(units) / 2).alias("units_per_30_days"),
+        avg_unit_price.alias("avg_unit_price"), "raw_unique_prices", "min_price", "max_price",
+        "has_complete_costs", e.alias("effective_price_points"),
+        m.alias("modeling_price_points"),
+        (div(dbl(F.col("max_price") - F.col("min_price")), avg_unit_price) * 100)
+        .alias("price_range_pct"),
+        activity.alias("pricing_activity_score"),
+        F.element_at(F.array(*[F.lit(x) for x in ACTIVITY_LABELS]), activity)
+        .alias("pricing_activity_label"),
+        modeling_score.cast("int").alias("modeling_points_score"),
+        days_score.alias("days_score"), volume_score.alias("volume_score"),
+        score.alias("pricing_evidence_score"),
+        _by_points(m, [0.50, 0.70, 0.85, 1.00]).cast(DOUBLE).alias("benchmark_confidence"),
+        ((days >= t.qualify_min_days) & (units >= t.qualify_min_units)).alias("qualified"),
+        label.alias("pricing_evidence_label"))
 
 
 def demand_curves(points: DataFrame, skus: DataFrame, markets: DataFrame,
@@ -220,18 +216,15 @@ def price_candidates(points: DataFrame, curves: DataFrame, grid_prices: DataFram
                        F.col("avg_daily_units_at_price").alias("expected_daily_units"),
                        F.col("avg_daily_revenue_at_price").alias("expected_daily_revenue"),
                        F.col("avg_daily_profit_at_price").alias("expected_daily_profit")))
-    observed = (c.join(obs_pts, SKU, "inner")
-                .withColumn("candidate_type", F.lit("observed"))
-                .withColumn("source_observed_price", F.col("candidate_price")))
+    observed = c.join(obs_pts, SKU, "inner").withColumns({
+        "candidate_type": F.lit("observed"), "source_observed_price": F.col("candidate_price")})
     units = F.greatest(F.col("demand_intercept") + F.col("demand_slope") * dbl("candidate_price"),
                        F.lit(0.0))
-    modeled = (grid_prices.select(*SKU5, "candidate_price").join(c, SKU5, "inner")
-               .withColumn("candidate_type", F.lit("modeled"))
-               .withColumn("expected_daily_units", units)
-               .withColumn("expected_daily_revenue",
-                           dbl("candidate_price") * F.col("expected_daily_units"))
-               .withColumn("expected_daily_profit", F.lit(None).cast(DOUBLE))
-               .withColumn("source_observed_price", F.lit(None).cast(MONEY)))
+    modeled = grid_prices.select(*SKU5, "candidate_price").join(c, SKU5, "inner").withColumns({
+        "candidate_type": F.lit("modeled"), "expected_daily_units": units,
+        "expected_daily_revenue": dbl("candidate_price") * units,
+        "expected_daily_profit": F.lit(None).cast(DOUBLE),
+        "source_observed_price": F.lit(None).cast(MONEY)})
     cols = [*SKU5, "candidate_type", "candidate_price", "expected_daily_units",
             "expected_daily_revenue", "expected_daily_profit"]
     both = observed.select(*cols, "source_observed_price", *CURVE_COLUMNS).unionByName(
@@ -279,14 +272,14 @@ def best_prices_wide(skus: DataFrame, markets: DataFrame, candidates: DataFrame,
     raw = F.when(has, F.greatest(F.col("best_modeled_revenue_60d") - current, F.lit(0.0))) \
            .otherwise(current * t.benchmark_share)
     final = F.when(has, raw).otherwise(raw * F.col("benchmark_confidence"))
-    return (j.withColumn("current_revenue_60d", F.col("revenue").cast(MONEY_SUM))
-             .withColumn("current_profit_60d", F.col("profit"))
-             .withColumn("revenue_opportunity_method",
-                         F.when(has, "model_based").otherwise("benchmark_25pct"))
-             .withColumn("raw_revenue_opportunity_60d", raw)
-             .withColumn("revenue_opportunity_60d", final)
-             .withColumn("revenue_opportunity_status",
-                         F.when(has, "model_based").otherwise("benchmark_estimate")))
+    return j.withColumns({
+        "current_revenue_60d": F.col("revenue").cast(MONEY_SUM),
+        "current_profit_60d": F.col("profit"),
+        "revenue_opportunity_method": F.when(has, "model_based").otherwise("benchmark_25pct"),
+        "raw_revenue_opportunity_60d": raw,
+        "revenue_opportunity_60d": final,
+        "revenue_opportunity_status": F.when(has, "model_based").otherwise("benchmark_estimate"),
+    })
 
 
 BEST_PRICES_COLUMNS = [
@@ -358,16 +351,15 @@ def profit_opportunities_wide(best_wide: DataFrame, candidates: DataFrame, costs
                             F.col("current_revenue_60d"))
     actual_units = F.coalesce(F.when(F.col("_c_units") != 0, F.col("_c_units")),
                               F.col("units_sold"))
-    base = (base.withColumn("actual_revenue_60d", actual_rev.cast(MONEY_SUM))
-                .withColumn("actual_units_60d", actual_units.cast("bigint"))
-                .withColumn("ads_spend_60d", F.coalesce(F.col("_c_spend"), F.lit(0)).cast(MONEY_SUM))
-                .withColumn("has_complete_cost_data", _complete()))
-    exact_profit = (F.col("actual_revenue_60d")
-                    - F.col("actual_units_60d") * (F.col("cogs") + F.col("fba_fee"))
-                    - F.col("actual_revenue_60d") * F.col("amazon_fee_percent") / F.lit(100)
-                    - F.col("ads_spend_60d"))
-    base = base.withColumn("current_profit_60d",
-                           F.when(F.col("has_complete_cost_data"), exact_profit.cast(DOUBLE)))
+    complete = _complete()
+    spend = F.coalesce(F.col("_c_spend"), F.lit(0)).cast(MONEY_SUM)
+    rev, units = actual_rev.cast(MONEY_SUM), actual_units.cast("bigint")
+    exact_profit = (rev - units * (F.col("cogs") + F.col("fba_fee"))
+                    - rev * F.col("amazon_fee_percent") / F.lit(100) - spend)
+    base = base.withColumns({
+        "actual_revenue_60d": rev, "actual_units_60d": units, "ads_spend_60d": spend,
+        "has_complete_cost_data": complete,
+        "current_profit_60d": F.when(complete, exact_profit.cast(DOUBLE))})
     best = best_profit_candidates(base, candidates)
     scen = ["cogs", "fba_fee", "amazon_fee_percent", "ads_spend_60d"]
     cond = [base[k] == best[k] for k in SKU] + [base[k].eqNullSafe(best[k]) for k in scen]

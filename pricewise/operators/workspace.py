@@ -46,15 +46,15 @@ def allocate_ads_wide(sales: DataFrame, ads_daily: DataFrame) -> DataFrame:
     s = sales.withColumn("day_revenue", F.sum("revenue").over(day_w).cast(MONEY_SUM))
     a = ads_daily.select(*SKU, "order_date", *[F.col(m).alias(f"daily_{m}") for m in AD_METRICS])
     j = s.join(a, SKU + ["order_date"], "left")
+    share = F.when(F.col("day_revenue") > 0, dbl("revenue") / dbl("day_revenue"))
+    cols = {}
     for m in AD_METRICS:
-        daily = f"daily_{m}"
-        j = j.withColumn(daily, F.coalesce(F.col(daily), F.lit(0)).cast(
-            MONEY_SUM if m in ("ads_spend", "ads_sales_revenue") else "bigint"))
-        j = j.withColumn(f"{m}_allocated",
-                         F.when(F.col("day_revenue") > 0,
-                                dbl(daily) * dbl("revenue") / dbl("day_revenue"))
-                         .otherwise(F.lit(0.0)))
-    return j.withColumn("profit", F.col("profit_before_ads") - F.col("ads_spend_allocated"))
+        daily = F.coalesce(F.col(f"daily_{m}"), F.lit(0)).cast(
+            MONEY_SUM if m in ("ads_spend", "ads_sales_revenue") else "bigint")
+        cols[f"daily_{m}"] = daily
+        cols[f"{m}_allocated"] = F.coalesce(dbl(daily) * share, F.lit(0.0))
+    cols["profit"] = F.col("profit_before_ads") - cols["ads_spend_allocated"]
+    return j.withColumns(cols)
 
 
 def allocate_ads(sales: DataFrame, ads_daily: DataFrame) -> DataFrame:
@@ -117,33 +117,32 @@ def price_insights_wide(allocated: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS
            (F.col("units") >= t.workspace_modeling_min_units) &
            confidence_at_least("days_seen", "_rows", "units", "_units_sq",
                                t.workspace_modeling_min_confidence_pct))
-    out = (g.withColumn("confidence_per_price",
-                        confidence("days_seen", "avg_daily_units", "stddev_daily_units"))
-            .withColumn("revenue_per_day", div("revenue", "days_seen"))
-            .withColumn("profit_per_day", div("profit", "days_seen"))
-            .withColumn("ads_spend_per_day", div("ads_spend", "days_seen"))
-            .withColumn("ads_sales_per_day", div("ads_sales_revenue", "days_seen"))
-            .withColumn("ctr", div("clicks", "impressions"))
-            .withColumn("cpc", div("ads_spend", "clicks"))
-            .withColumn("roas", div("ads_sales_revenue", "ads_spend"))
-            .withColumn("acos", div("ads_spend", "ads_sales_revenue"))
-            .withColumn("tacos", div("ads_spend", "revenue"))
-            .withColumn("orders_per_click", div("orders", "clicks"))
-            .withColumn("is_effective_price_point", eff)
-            .withColumn("is_modeling_price_point", mod)
-            .withColumn("confidence_label",
-                        F.when(mod, "High")
-                        .when((days >= t.workspace_effective_min_days) &
-                              (F.col("units") >= t.workspace_effective_min_units), "Medium")
-                        .when(days >= 2, "Low").otherwise("Very Low")))
+    out = g.withColumns({
+        "confidence_per_price": confidence("days_seen", "avg_daily_units", "stddev_daily_units"),
+        "revenue_per_day": div("revenue", "days_seen"),
+        "profit_per_day": div("profit", "days_seen"),
+        "ads_spend_per_day": div("ads_spend", "days_seen"),
+        "ads_sales_per_day": div("ads_sales_revenue", "days_seen"),
+        "ctr": div("clicks", "impressions"),
+        "cpc": div("ads_spend", "clicks"),
+        "roas": div("ads_sales_revenue", "ads_spend"),
+        "acos": div("ads_spend", "ads_sales_revenue"),
+        "tacos": div("ads_spend", "revenue"),
+        "orders_per_click": div("orders", "clicks"),
+        "is_effective_price_point": eff,
+        "is_modeling_price_point": mod,
+        "confidence_label": (F.when(mod, "High")
+                             .when((days >= t.workspace_effective_min_days) &
+                                   (F.col("units") >= t.workspace_effective_min_units), "Medium")
+                             .when(days >= 2, "Low").otherwise("Very Low")),
+    })
     modeling = F.col("is_modeling_price_point")
-    out = (out.withColumn("profit_rank", _rank("profit_per_day"))
-              .withColumn("revenue_rank", _rank("revenue_per_day"))
-              .withColumn("modeling_profit_rank", F.when(modeling, _rank("profit_per_day", modeling)))
-              .withColumn("modeling_revenue_rank", F.when(modeling, _rank("revenue_per_day", modeling))))
-    for c in ("profit_rank", "revenue_rank", "modeling_profit_rank", "modeling_revenue_rank"):
-        out = out.withColumn(c, F.col(c).cast("int"))
-    return out
+    return out.withColumns({
+        "profit_rank": _rank("profit_per_day").cast("int"),
+        "revenue_rank": _rank("revenue_per_day").cast("int"),
+        "modeling_profit_rank": F.when(modeling, _rank("profit_per_day", modeling)).cast("int"),
+        "modeling_revenue_rank": F.when(modeling, _rank("revenue_per_day", modeling)).cast("int"),
+    })
 
 
 def price_insights(allocated: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -301,25 +300,27 @@ def workspace_summary(insights_wide: DataFrame, allocated: DataFrame,
     days = dbl("period_days")
     m = F.col("modeling_price_points")
     raw = F.col("raw_price_points")
-    return (j.withColumn("best_revenue_per_day", F.col("best_revenue_revenue_per_day"))
-             .withColumn("best_profit_per_day", F.col("best_profit_profit_per_day"))
-             .withColumn("current_revenue_per_day", div("revenue", "period_days"))
-             .withColumn("current_profit_per_day", div("profit", "period_days"))
-             .withColumn("current_ads_spend_per_day", div("ads_spend", "period_days"))
-             .withColumn("revenue_opportunity",
-                         F.greatest(F.coalesce(F.col("best_revenue_per_day"), F.lit(0.0)) * days
-                                    - dbl("revenue"), F.lit(0.0)))
-             .withColumn("profit_opportunity",
-                         F.coalesce(F.greatest(F.coalesce(F.col("best_profit_per_day"), F.lit(0.0)) * days
-                                               - F.col("profit"), F.lit(0.0)), F.lit(0.0)))
-             .withColumn("tacos", div("ads_spend", "revenue"))
-             .withColumn("roas", div("ads_sales_revenue", "ads_spend"))
-             .withColumn("acos", div("ads_spend", "ads_sales_revenue"))
-             .withColumn("workspace_evidence_label",
-                         F.when(m >= 3, "Strong").when(m == 2, "Limited").otherwise("Insufficient"))
-             .withColumn("pricing_activity_label",
-                         F.when(raw <= 2, "Low").when(raw <= 6, "Medium").otherwise("High"))
-             .select(*SUMMARY_COLUMNS))
+    out = j.withColumns({
+        "best_revenue_per_day": F.col("best_revenue_revenue_per_day"),
+        "best_profit_per_day": F.col("best_profit_profit_per_day"),
+        "current_revenue_per_day": div("revenue", "period_days"),
+        "current_profit_per_day": div("profit", "period_days"),
+        "current_ads_spend_per_day": div("ads_spend", "period_days"),
+        "revenue_opportunity": F.greatest(
+            F.coalesce(F.col("best_revenue_revenue_per_day"), F.lit(0.0)) * days - dbl("revenue"),
+            F.lit(0.0)),
+        "profit_opportunity": F.coalesce(F.greatest(
+            F.coalesce(F.col("best_profit_profit_per_day"), F.lit(0.0)) * days - F.col("profit"),
+            F.lit(0.0)), F.lit(0.0)),
+        "tacos": div("ads_spend", "revenue"),
+        "roas": div("ads_sales_revenue", "ads_spend"),
+        "acos": div("ads_spend", "ads_sales_revenue"),
+        "workspace_evidence_label": F.when(m >= 3, "Strong").when(m == 2, "Limited")
+                                     .otherwise("Insufficient"),
+        "pricing_activity_label": F.when(raw <= 2, "Low").when(raw <= 6, "Medium")
+                                   .otherwise("High"),
+    })
+    return out.select(*SUMMARY_COLUMNS)
 
 
 def daily_dynamics(allocated_wide: DataFrame) -> DataFrame:
