@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.config import as_date
-from pricewise.functions.expressions import DOUBLE, div_pos, money_sum, sum_or_zero
+from pricewise.functions.expressions import DOUBLE, div_pos, money_sum
 from pricewise.operators.keys import SKU5, TENANT
 from pricewise.sources.schemas import MONEY_SUM
 

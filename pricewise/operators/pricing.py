@@ -16,7 +16,7 @@ from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions import grid
 from pricewise.functions.expressions import (
     DOUBLE, confidence, confidence_at_least, dbl, div, exact_stddev, money_sum, round6,
-    stable_avg, stable_sum, top_one, unpack,
+    stable_sum, top_one, unpack,
 )
 from pricewise.operators.keys import CONNECTION, SKU, SKU5, TENANT
 from pricewise.sources.schemas import MONEY, MONEY_SUM

@@ -21,10 +21,9 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds, as_date, stamp_after
-from pricewise.operators import facts, optimization, pricing, quality, workspace
+from pricewise.operators import facts, optimization, quality, workspace
 from pricewise.operators.keys import CONNECTION, SKU, TENANT
 from pricewise.plans.run import PricingRun
 from pricewise.session import configure
@@ -53,14 +52,6 @@ def _keeper(root: str):
     return lambda df, name: st.materialize(df, f"{root}/{name}")
 
 
-def _committed(spark: SparkSession, store: str, group: str, version: str) -> bool:
-    """True when ``version`` of a snapshot group has a commit record."""
-    commits = st.read_table_or_none(spark, f"{store.rstrip('/')}/{group}/_commits")
-    if commits is None:
-        return False
-    return commits.filter(F.col("version") == version).limit(1).count() > 0
-
-
 # -- loads ------------------------------------------------------------------
 
 def load_table(spark: SparkSession, source_path: str, name: str, target: str) -> DataFrame:
@@ -92,31 +83,18 @@ def refresh_dashboard_snapshot(spark: SparkSession, inputs: InputTables, store:
                                run: PricingRun | None = None) -> str:
     """Rebuild the stored pricing dashboard; returns the committed version.
 
-    With an explicit ``version`` the job is restartable: an already
-    committed version is left as is, a partly written one is rewritten.
+    The product list is stored sorted by SKU key and the summary by tenant
+    connection key. With an explicit ``version`` the job is restartable.
     """
     configure(spark)
-    version = version or st._new_version()
-    if _committed(spark, store, DASHBOARD, version):
+    version = version or st.new_version()
+    if st.is_committed(spark, store, DASHBOARD, version):
         return version
     work = f"{store.rstrip('/')}/{DASHBOARD}/_work/{version}"
     run = run or PricingRun.from_inputs(inputs, as_of, thresholds=thresholds,
                                         materialize=_keeper(work))
-    root = f"{store.rstrip('/')}/{DASHBOARD}/v={version}"
-    for name, df, keys in (("products", run.products, SKU),
-                           ("summary", run.dashboard, CONNECTION)):
-        out = df.orderBy(*keys)
-        out.write.mode("overwrite").parquet(f"{root}/{name}")
-    _commit(spark, store, DASHBOARD, version, ["products", "summary"])
-    return version
-
-
-def _commit(spark, store, group, version, tables):
-    commit = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc), ",".join(tables))],
-        "version string, committed_at timestamp, tables string")
-    commit.coalesce(1).write.mode("overwrite").parquet(
-        f"{store.rstrip('/')}/{group}/_commits/version={version}")
+    return st.publish_snapshot(spark, store, DASHBOARD, {
+        "products": (run.products, SKU), "summary": (run.dashboard, CONNECTION)}, version)
 
 
 def refresh_workspace_snapshot(spark: SparkSession, inputs: InputTables, store: str, as_of,
@@ -125,20 +103,16 @@ def refresh_workspace_snapshot(spark: SparkSession, inputs: InputTables, store:
                                run: PricingRun | None = None) -> str:
     """Rebuild the stored product workspace; returns the committed version."""
     configure(spark)
-    version = version or st._new_version()
-    if _committed(spark, store, WORKSPACE, version):
+    version = version or st.new_version()
+    if st.is_committed(spark, store, WORKSPACE, version):
         return version
     work = f"{store.rstrip('/')}/{WORKSPACE}/_work/{version}"
     run = run or PricingRun.from_inputs(inputs, as_of, thresholds=thresholds,
                                         materialize=_keeper(work))
-    root = f"{store.rstrip('/')}/{WORKSPACE}/v={version}"
-    for name, df, keys in (
-            ("price_insights", run.insights.select(*workspace.INSIGHT_COLUMNS), SKU + ["price"]),
-            ("summary", run.ws_summary, SKU),
-            ("daily_dynamics", run.dynamics, SKU + ["order_date"])):
-        df.orderBy(*keys).write.mode("overwrite").parquet(f"{root}/{name}")
-    _commit(spark, store, WORKSPACE, version, ["price_insights", "summary", "daily_dynamics"])
-    return version
+    return st.publish_snapshot(spark, store, WORKSPACE, {
+        "price_insights": (run.insights.select(*workspace.INSIGHT_COLUMNS), SKU + ["price"]),
+        "summary": (run.ws_summary, SKU),
+        "daily_dynamics": (run.dynamics, SKU + ["order_date"])}, version)
 
 
 def refresh_ad_opportunities(spark: SparkSession, ads: DataFrame, store: str,
@@ -330,7 +304,7 @@ def incremental_workspace_refresh(spark: SparkSession, inputs: InputTables, stor
     """
     configure(spark)
     as_of = as_date(as_of)
-    version = st._new_version()
+    version = st.new_version()
     root = f"{store.rstrip('/')}/{INCREMENTAL}"
     fresh = tenant_fingerprints(inputs)
     try:
@@ -371,7 +345,7 @@ def incremental_workspace_refresh(spark: SparkSession, inputs: InputTables, stor
     summary.orderBy(*SKU).write.mode("overwrite").parquet(f"{vroot}/summary")
     fresh.write.mode("overwrite").parquet(f"{vroot}/fingerprints")
     spark.createDataFrame([(as_of,)], "as_of date").write.mode("overwrite").parquet(f"{vroot}/state")
-    _commit(spark, store, INCREMENTAL, version, ["summary", "fingerprints", "state"])
+    st.commit_version(spark, store, INCREMENTAL, version, ["summary", "fingerprints", "state"])
     return version
 
 
@@ -396,10 +370,10 @@ def update_experiment_results(spark: SparkSession, inputs: InputTables, store: s
     outcomes = optimization.experiment_outcomes(inputs.experiments, lines,
                                                 facts.daily_ads(inputs.ads), as_of)
     merged = optimization.merge_experiment_results(current, outcomes, at)
-    version = st._new_version()
+    version = st.new_version()
     merged.orderBy("id").write.mode("overwrite").parquet(
         f"{store.rstrip('/')}/experiments/v={version}/table")
-    _commit(spark, store, "experiments", version, ["table"])
+    st.commit_version(spark, store, "experiments", version, ["table"])
     return st.read_snapshot(spark, store, "experiments", "table", version)
 
 
@@ -411,10 +385,10 @@ def merge_order_line_imports(spark: SparkSession, batch: DataFrame, store: str)
     except st.SnapshotMissing:
         current = None
     merged = quality.merge_order_line_imports(current, batch)
-    version = st._new_version()
+    version = st.new_version()
     merged.write.mode("overwrite").parquet(
         f"{store.rstrip('/')}/order_lines_current/v={version}/table")
-    _commit(spark, store, "order_lines_current", version, ["table"])
+    st.commit_version(spark, store, "order_lines_current", version, ["table"])
     return st.read_snapshot(spark, store, "order_lines_current", "table", version)
 
 
@@ -423,12 +397,12 @@ def split_invalid_order_lines(spark: SparkSession, orders: DataFrame, store: str
     clean table; returns the quarantine table as stored."""
     configure(spark)
     tagged = orders.withColumn("reason", quality.invalid_reason())
-    version = st._new_version()
+    version = st.new_version()
     root = f"{store.rstrip('/')}/order_lines_split/v={version}"
     # One pass writes both tables: the reason column decides the folder.
     (tagged.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
      .write.mode("overwrite").partitionBy("part").parquet(f"{root}/all"))
-    _commit(spark, store, "order_lines_split", version, ["all"])
+    st.commit_version(spark, store, "order_lines_split", version, ["all"])
     return (spark.read.parquet(f"{root}/all").filter(F.col("part") == "quarantine")
             .drop("part"))
 

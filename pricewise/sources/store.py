@@ -22,11 +22,37 @@ class SnapshotMissing(RuntimeError):
     """No committed version of a snapshot exists yet."""
 
 
-def _new_version() -> str:
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def version_path(store: str, group: str, version: str) -> str:
+    return f"{store.rstrip('/')}/{group}/v={version}"
+
+
+def commit_version(spark: SparkSession, store: str, group: str, version: str,
+                   tables: list[str]) -> None:
+    """Make ``version`` of a snapshot group visible to readers.
+
+    Written only after every table of the version is complete; rewriting
+    the record of the same version is harmless.
+    """
+    commit = spark.createDataFrame(
+        [(version, _dt.datetime.now(_dt.timezone.utc), ",".join(sorted(tables)))],
+        "version string, committed_at timestamp, tables string")
+    commit.coalesce(1).write.mode("overwrite").parquet(
+        f"{store.rstrip('/')}/{group}/_commits/version={version}")
+
+
+def is_committed(spark: SparkSession, store: str, group: str, version: str) -> bool:
+    commits = read_table_or_none(spark, f"{store.rstrip('/')}/{group}/_commits")
+    if commits is None:
+        return False
+    return commits.filter(F.col("version") == version).limit(1).count() > 0
+
+
 def publish_snapshot(spark: SparkSession, store: str, group: str,
                      tables: dict[str, tuple[DataFrame, list[str]]],
                      version: str | None = None) -> str:
@@ -34,17 +60,18 @@ def publish_snapshot(spark: SparkSession, store: str, group: str,
 
     ``tables`` maps a table name to the frame and its sort key; each table
     is stored range-partitioned and sorted by that key, so readers that
-    look up a tenant or SKU skip files by their min/max statistics.
+    look up a tenant or SKU skip files by their min/max statistics. With an
+    explicit ``version`` the call is restartable: a committed version is
+    left as it is, a partly written one is written again.
     """
-    version = version or _new_version()
-    root = f"{store.rstrip('/')}/{group}"
+    version = version or new_version()
+    if is_committed(spark, store, group, version):
+        return version
+    root = version_path(store, group, version)
     for name, (df, keys) in tables.items():
         out = df.orderBy(*keys) if keys else df
-        out.write.mode("errorifexists").parquet(f"{root}/v={version}/{name}")
-    commit = spark.createDataFrame(
-        [(version, _dt.datetime.now(_dt.timezone.utc), ",".join(sorted(tables)))],
-        "version string, committed_at timestamp, tables string")
-    commit.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_commits/version={version}")
+        out.write.mode("overwrite").parquet(f"{root}/{name}")
+    commit_version(spark, store, group, version, list(tables))
     return version
 
 
@@ -65,7 +92,7 @@ def read_snapshot(spark: SparkSession, store: str, group: str, table: str,
                   version: str | None = None) -> DataFrame:
     """A table of the newest (or the given) committed snapshot version."""
     version = version or latest_version(spark, store, group)
-    return spark.read.parquet(f"{store.rstrip('/')}/{group}/v={version}/{table}")
+    return spark.read.parquet(f"{version_path(store, group, version)}/{table}")
 
 
 def write_run(df: DataFrame, path: str, run_column: str, sort_keys: list[str] | None = None) -> None:

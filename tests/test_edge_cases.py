@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricewise.operators import facts, history, pricing
+from pricewise.operators import facts, history
 from pricewise.plans.run import PricingRun
 from tests.builders import AS_OF, ad, cost, day, frames, golden, golden_ads, golden_orders, order
 

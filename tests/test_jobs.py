@@ -4,8 +4,6 @@ restarts neither duplicate nor lose rows, merges can be repeated."""
 from __future__ import annotations
 
 import datetime as dt
-import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
