@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions import grid
 from pricewise.functions.expressions import (
-    DOUBLE, confidence, confidence_at_least, dbl, div, exact_stddev, money_sum, round6,
+    DOUBLE, confidence, confidence_at_least, dbl, div, exact_avg, exact_stddev, money_sum, round6,
     stable_sum, top_one, unpack,
 )
 from pricewise.operators.keys import CONNECTION, SKU, SKU5, TENANT
@@ -53,9 +53,9 @@ def sku_price_points(day_price: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -
               F.sum("units").cast("bigint").alias("units_at_price"),
               money_sum("revenue").alias("revenue_at_price"),
               F.sum("profit_exact").alias("_profit"),
-              F.avg("units").cast(DOUBLE).alias("avg_daily_units_at_price"),
-              F.avg("revenue").cast(DOUBLE).alias("avg_daily_revenue_at_price"),
-              F.avg("profit_exact").cast(DOUBLE).alias("avg_daily_profit_at_price"),
+              exact_avg("units").alias("avg_daily_units_at_price"),
+              exact_avg("revenue").alias("avg_daily_revenue_at_price"),
+              exact_avg("profit_exact").alias("avg_daily_profit_at_price"),
               F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("_units_sq")))
     g = g.withColumn("stddev_daily_units_at_price",
                      exact_stddev("days_seen", "units_at_price", "_units_sq"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions import grid
 from pricewise.functions.expressions import (
-    DOUBLE, confidence, confidence_at_least, dbl, div, exact_stddev, money_sum, round6,
+    DOUBLE, confidence, confidence_at_least, dbl, div, exact_avg, exact_stddev, money_sum, round6,
     stable_avg, stable_sum, top_one, unpack,
 )
 from pricewise.operators.keys import SKU, SKU5
@@ -102,8 +102,8 @@ def price_insights_wide(allocated: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS
               stable_sum("clicks_allocated").alias("clicks"),
               stable_sum("ads_units_allocated").alias("ads_units"),
               stable_sum("ads_sales_revenue_allocated").alias("ads_sales_revenue"),
-              F.avg("units").cast(DOUBLE).alias("avg_daily_units"),
-              F.avg("revenue").cast(DOUBLE).alias("avg_daily_revenue"),
+              exact_avg("units").alias("avg_daily_units"),
+              exact_avg("revenue").alias("avg_daily_revenue"),
               stable_avg("profit").alias("avg_daily_profit"),
               stable_avg("ads_spend_allocated").alias("avg_daily_ads_spend"),
               F.sum(F.col("units").cast("decimal(38,0)") * F.col("units")).alias("_units_sq")))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds, as_date, stamp_after
 from pricewise.operators import facts, optimization, quality, workspace
 from pricewise.operators.keys import CONNECTION, SKU, TENANT
-from pricewise.plans.run import PricingRun
+from pricewise.plans.run import PricingRun, storing
 from pricewise.session import configure
 from pricewise.sources import store as st
 from pricewise.sources.readers import InputTables, load_inputs
@@ -49,7 +49,7 @@ def _stamp_text(at) -> str:
 
 
 def _keeper(root: str):
-    return lambda df, name: st.materialize(df, f"{root}/{name}")
+    return storing(root)
 
 
 # -- loads ------------------------------------------------------------------
@@ -245,7 +245,8 @@ def dashboard_history_backfill(spark: SparkSession, inputs: InputTables, dates,
     For date ``d`` only order lines and ad reports dated up to ``d`` count,
     costs are taken whole. The lines are reduced to daily rows once and the
     daily sales-and-ads fact built once; each date then filters those. With
-    ``work_dir`` the two shared frames are stored and read back first.
+    ``work_dir`` the two shared frames, and each date's shared frames, are
+    stored and read back, so every frame is computed once.
     """
     configure(spark)
     base = facts.day_price_base(facts.costed_lines(inputs.orders, inputs.costs))
@@ -260,7 +261,8 @@ def dashboard_history_backfill(spark: SparkSession, inputs: InputTables, dates,
                          inputs.ads.filter(F.col("report_date") <= day), inputs.costs, d,
                          thresholds=thresholds,
                          base=base.filter(F.col("order_date") <= day),
-                         fact=fact.filter(F.col("report_date") <= day))
+                         fact=fact.filter(F.col("report_date") <= day),
+                         materialize=storing(f"{work_dir}/{d.isoformat()}") if work_dir else None)
         rows = run.dashboard.withColumn("as_of", day).select(*BACKFILL_COLUMNS)
         out = rows if out is None else out.unionByName(rows)
     return out

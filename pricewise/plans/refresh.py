@@ -111,7 +111,7 @@ def price_point_snapshot(spark: SparkSession, data_dir: str, as_of=None, at=None
     """Append one snapshot to a new history table; returns its rows."""
     configure(spark)
     as_of = as_of or DEFAULT_AS_OF
-    run = PricingRun.from_inputs(load_inputs(spark, data_dir), as_of)
+    run = PricingRun.stored(load_inputs(spark, data_dir), as_of, fresh_dir(spark, "work"))
     return jobs.append_price_point_snapshot(spark, run, fresh_dir(spark, "store"),
                                             at or stamp_after(as_of))
 
@@ -127,7 +127,8 @@ def latest_price_points(spark: SparkSession, data_dir: str, stamps=None) -> Data
     inputs = load_inputs(spark, data_dir)
     for at in stamps:
         as_of = (at - _dt.timedelta(days=1)).date()
-        jobs.append_price_point_snapshot(spark, PricingRun.from_inputs(inputs, as_of), store, at)
+        run = PricingRun.stored(inputs, as_of, fresh_dir(spark, "work"))
+        jobs.append_price_point_snapshot(spark, run, store, at)
     history = spark.read.parquet(f"{store}/price_point_history").drop("snapshot")
     return optimization.latest_records(history, "calculated_at").select(*LATEST_PRICE_POINT_READ)
 
@@ -144,7 +145,7 @@ def plan_recommendations(spark: SparkSession, data_dir: str, as_of=None, at=None
     configure(spark)
     as_of = as_of or DEFAULT_AS_OF
     inputs = load_inputs(spark, data_dir)
-    run = PricingRun.from_inputs(inputs, as_of)
+    run = PricingRun.stored(inputs, as_of, fresh_dir(spark, "work"))
     recs = jobs.append_recommendations(spark, run, inputs.plans, inputs.plan_items,
                                        fresh_dir(spark, "store"), at or stamp_after(as_of))
     return recs.select(*optimization.RECOMMENDATION_COLUMNS)

@@ -13,24 +13,19 @@ from pricewise.config import DEFAULT_AS_OF
 from pricewise.operators import advertising, facts, history, pricing, quality, workspace
 from pricewise.plans.run import PricingRun
 from pricewise.session import configure, fresh_dir
-from pricewise.sources.store import materialize
 from pricewise.sources.readers import load_inputs
 
 
 def _run(spark: SparkSession, data_dir: str, as_of) -> PricingRun:
     """A run whose shared frames are each computed once.
 
-    Each view refers to the shared frames several times; without this the
-    query plan would repeat the whole upstream plan (and re-read the order
-    lines, or the day-by-price reduction) for every reference. Each shared
-    frame is written as parquet to a fresh shared folder and read back:
-    computed once, lineage cut (a lost executor costs a re-read, not a
-    recomputation), and column statistics kept for adaptive join choices.
+    Each view refers to the shared frames several times; without storing
+    them the query plan would repeat the whole upstream plan (and re-read
+    the order lines, or the day-by-price reduction) for every reference.
     """
     configure(spark)
-    work = fresh_dir(spark, "report")
-    return PricingRun.from_inputs(load_inputs(spark, data_dir), as_of or DEFAULT_AS_OF,
-                                  materialize=lambda df, name: materialize(df, f"{work}/{name}"))
+    return PricingRun.stored(load_inputs(spark, data_dir), as_of or DEFAULT_AS_OF,
+                             fresh_dir(spark, "report"))
 
 
 # -- facts -------------------------------------------------------------------

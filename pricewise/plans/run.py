@@ -19,6 +19,12 @@ from pyspark.sql import DataFrame
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds, as_date
 from pricewise.operators import advertising, facts, pricing, workspace
 from pricewise.sources.readers import InputTables
+from pricewise.sources.store import materialize
+
+
+def storing(work_dir: str) -> Callable[[DataFrame, str], DataFrame]:
+    """A ``materialize`` hook writing frames as parquet under ``work_dir``."""
+    return lambda df, name: materialize(df, f"{work_dir.rstrip('/')}/{name}")
 
 
 class PricingRun:
@@ -40,6 +46,13 @@ class PricingRun:
     def from_inputs(cls, inputs: InputTables, as_of, **kw) -> "PricingRun":
         return cls(inputs.orders, inputs.ads, inputs.costs, as_of, **kw)
 
+    @classmethod
+    def stored(cls, inputs: InputTables, as_of, work_dir: str, **kw) -> "PricingRun":
+        """A run that writes each shared frame once under ``work_dir`` (a
+        shared folder) and reads it back: computed once, lineage cut, and
+        column statistics kept for adaptive join choices."""
+        return cls.from_inputs(inputs, as_of, materialize=storing(work_dir), **kw)
+
     # -- facts -------------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
