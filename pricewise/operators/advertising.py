@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions.expressions import DOUBLE, dbl, div_pos, money_sum
-from pricewise.operators.facts import trailing_window
+from pricewise.operators.facts import cents, from_cents, summed_with_text_max, trailing_window
 from pricewise.operators.keys import SKU, TENANT
 from pricewise.sources.schemas import MONEY_SUM
 
@@ -17,15 +17,16 @@ def ads_window_totals(ads: DataFrame, days: int = 60) -> DataFrame:
 
     The window ends at the tenant's latest report date over all its rows
     (account-level rows without a SKU included), with no cap. The rows are
-    first reduced to one per SKU connection and day.
+    first reduced to one per SKU connection and day, in integer money with
+    the asin maximum taken after the hash aggregate.
     """
     tenant_ads = ads.filter(F.col("marketplace").isNotNull())
-    daily = (tenant_ads.filter(F.col("sku").isNotNull())
-             .groupBy("user_id", "seller_connection_id", "marketplace", "sku", "report_date")
-             .agg(F.max("asin").alias("asin"),
-                  F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-                  F.sum("ads_spend").alias("ads_spend"), F.sum("ads_units").alias("ads_units"),
-                  F.sum("ads_sales_revenue").alias("ads_sales_revenue")))
+    daily = summed_with_text_max(
+        tenant_ads.filter(F.col("sku").isNotNull()),
+        ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"], ["asin"],
+        {"impressions": F.col("impressions").cast("long"), "clicks": F.col("clicks").cast("long"),
+         "ads_spend_c": cents("ads_spend"), "ads_units": F.col("ads_units").cast("long"),
+         "ads_sales_c": cents("ads_sales_revenue")})
     anchor = tenant_ads.select(*TENANT, "report_date")
     windowed = trailing_window(daily, "report_date", None, days, anchor=anchor)
     return (windowed.groupBy("user_id", "seller_connection_id", "marketplace", "sku")
@@ -33,9 +34,9 @@ def ads_window_totals(ads: DataFrame, days: int = 60) -> DataFrame:
                  F.countDistinct("report_date").alias("ads_days"),
                  F.sum("impressions").cast("bigint").alias("impressions_60d"),
                  F.sum("clicks").cast("bigint").alias("clicks_60d"),
-                 money_sum("ads_spend").alias("ads_spend_60d"),
+                 from_cents(F.sum("ads_spend_c")).alias("ads_spend_60d"),
                  F.sum("ads_units").cast("bigint").alias("ads_units_60d"),
-                 money_sum("ads_sales_revenue").alias("ads_sales_60d")))
+                 from_cents(F.sum("ads_sales_c")).alias("ads_sales_60d")))
 
 
 SIGNAL_COLUMNS = [
