@@ -22,6 +22,10 @@ class SnapshotMissing(RuntimeError):
     """No committed version of a snapshot exists yet."""
 
 
+# Commit records: the version is text (never inferred as a number).
+COMMIT_SCHEMA = "version string, committed_at timestamp, tables string"
+
+
 def new_version() -> str:
     """A version name that sorts after every earlier one."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
@@ -47,8 +51,9 @@ def commit_version(spark: SparkSession, store: str, group: str, version: str,
 
 
 def is_committed(spark: SparkSession, store: str, group: str, version: str) -> bool:
-    commits = read_table_or_none(spark, f"{store.rstrip('/')}/{group}/_commits")
-    if commits is None:
+    try:
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{store.rstrip('/')}/{group}/_commits")
+    except AnalysisException:
         return False
     return commits.filter(F.col("version") == version).limit(1).count() > 0
 
@@ -79,7 +84,7 @@ def latest_version(spark: SparkSession, store: str, group: str) -> str:
     """Newest committed version of a snapshot group."""
     root = f"{store.rstrip('/')}/{group}"
     try:
-        commits = spark.read.parquet(f"{root}/_commits")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
     except AnalysisException as exc:
         raise SnapshotMissing(f"no committed snapshot under {root}") from exc
     row = commits.agg(F.max("version").alias("v")).first()

@@ -13,6 +13,10 @@ checkpoint folder, so a stopped job resumes where it left off.
   partition instead of adding to it. Readers sum the deltas per key
   (:func:`read_daily_ads`, :func:`read_daily_sku_sales`), which needs no
   state store that grows with every key ever seen.
+* :func:`compact_daily_ads` and :func:`compact_daily_sku_sales` fold all
+  deltas so far into a versioned, committed base; readers then take the
+  newest base plus only the later deltas, so a long-running stream does not
+  make reads slower and no file is rewritten while it may be read.
 """
 
 from __future__ import annotations
@@ -22,8 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricewise.operators import facts
+from pricewise.sources import store as st
 from pricewise.sources.schemas import AD_REPORTS, MONEY_SUM, ORDER_LINES
 
+BASE = "_base"
+
 ECONOMICS_STREAM_COLUMNS = [
     "user_id", "marketplace", "sku", "order_date", "price", "quantity", "revenue",
     "amazon_fee", "profit_before_ads", "has_complete_costs",
@@ -64,14 +71,39 @@ def start_order_economics(spark: SparkSession, landing: str, costs: DataFrame, s
     return _trigger(w, available_now).start()
 
 
+def _deltas(table: str) -> str:
+    return f"{table.rstrip('/')}/deltas"
+
+
 def _delta_writer(table: str, aggregate):
     def write(batch: DataFrame, batch_id: int) -> None:
         (aggregate(batch).withColumn("batch", F.lit(batch_id).cast("long"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(table))
+         .partitionBy("batch").parquet(_deltas(table)))
     return write
 
 
+def _current_rows(spark: SparkSession, table: str) -> DataFrame:
+    """The newest compacted base (tagged with the last batch it covers)
+    plus every delta written after it."""
+    deltas = spark.read.parquet(_deltas(table))
+    try:
+        version = st.latest_version(spark, table, BASE)
+    except st.SnapshotMissing:
+        return deltas
+    covered = int(version.lstrip("b"))
+    base = st.read_snapshot(spark, table, BASE, "rows", version)
+    return base.unionByName(deltas.filter(F.col("batch") > covered))
+
+
+def _compact(spark: SparkSession, table: str, key: list[str], summed: DataFrame) -> str:
+    """Store ``summed`` (all rows up to the newest batch) as the new base."""
+    last = spark.read.parquet(_deltas(table)).agg(F.max("batch")).first()[0]
+    version = f"b{int(last):020d}"
+    rows = summed.withColumn("batch", F.lit(int(last)).cast("long"))
+    return st.publish_snapshot(spark, table, BASE, {"rows": (rows, key)}, version)
+
+
 DAILY_ADS_KEY = ["user_id", "seller_connection_id", "marketplace", "sku", "order_date"]
 
 
@@ -85,8 +117,16 @@ def start_daily_ads(spark: SparkSession, landing: str, table: str, checkpoint: s
 
 
 def read_daily_ads(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily ad totals: the deltas of all batches summed per key."""
-    d = spark.read.parquet(table)
+    """Current daily ad totals: the base and later deltas summed per key."""
+    return _sum_daily_ads(_current_rows(spark, table))
+
+
+def compact_daily_ads(spark: SparkSession, table: str) -> str:
+    """Fold every delta so far into a new committed base; returns its version."""
+    return _compact(spark, table, DAILY_ADS_KEY, _sum_daily_ads(_current_rows(spark, table)))
+
+
+def _sum_daily_ads(d: DataFrame) -> DataFrame:
     return (d.groupBy(*DAILY_ADS_KEY)
             .agg(F.max("asin").alias("asin"),
                  F.sum("ads_spend").cast(MONEY_SUM).alias("ads_spend"),
@@ -125,13 +165,23 @@ def start_daily_sku_sales(spark: SparkSession, landing: str, costs: DataFrame, t
     return _trigger(w, available_now).start()
 
 
-def read_daily_sku_sales(spark: SparkSession, table: str) -> DataFrame:
-    """Current daily sales: the deltas of all batches summed per key."""
-    d = spark.read.parquet(table)
+def _sum_sales(d: DataFrame) -> DataFrame:
     return (d.groupBy(*SALES_KEY)
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("units").cast("bigint").alias("units"),
                  F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
-                 F.sum("profit_exact").alias("_p"), F.sum("profit_known").alias("_k"))
-            .select(*SALES_KEY, "lines", "units", "revenue",
-                    F.when(F.col("_k") > 0, F.col("_p").cast("double")).alias("profit_before_ads")))
+                 F.sum("profit_exact").alias("profit_exact"),
+                 F.sum("profit_known").cast("bigint").alias("profit_known")))
+
+
+def read_daily_sku_sales(spark: SparkSession, table: str) -> DataFrame:
+    """Current daily sales: the base and later deltas summed per key."""
+    d = _sum_sales(_current_rows(spark, table))
+    return d.select(*SALES_KEY, "lines", "units", "revenue",
+                    F.when(F.col("profit_known") > 0, F.col("profit_exact").cast("double"))
+                    .alias("profit_before_ads"))
+
+
+def compact_daily_sku_sales(spark: SparkSession, table: str) -> str:
+    """Fold every delta so far into a new committed base; returns its version."""
+    return _compact(spark, table, SALES_KEY, _sum_sales(_current_rows(spark, table)))
