@@ -11,11 +11,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import language, packing, quality, subword_lm, toxicity, warc
+from pricewise.llm import language, licenses, mixing, packing, quality, shingle_join, subword_lm, toxicity, warc
 from pricewise.llm.textops import fold, stored
 from pricewise.session import fresh_dir
 
 
+# Powers that token shares are raised to when sources are mixed: 1 keeps them, 0 evens them out.
+MIXING_POWERS = {"source": 0.5, "lang": 0.7, "topic": 0.7}
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -69,3 +73,19 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.join(labels, "doc_id").filter(~held_out))
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                                               (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of every document by shared 5-word shingles."""
+    return shingle_join.similar_groups(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License notices found in every document."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.size("licenses").alias("n_notices"), "licenses")
+
+
+def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling weight of every document for flatter shares of sources, languages and topics."""
+    return mixing.mix_to_targets(_table(spark, folder, "documents"), MIXING_POWERS)

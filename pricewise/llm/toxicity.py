@@ -154,11 +154,12 @@ class Network:
                 back = back * (1 - update * live) + to_held * reset + to_gates @ p["g" + d].T
         return g
 
-    def fit(self, x: np.ndarray, length: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.02) -> None:
-        """Adam over shuffled batches, at least 300 steps."""
+    def fit(self, x: np.ndarray, length: np.ndarray, y: np.ndarray, epochs: int = 12, batch: int = 256, rate: float = 0.02,
+            least: int = 300, decay: float = 0.2) -> None:
+        """Adam with weight decay over shuffled batches, at least ``least`` steps."""
         r = np.random.default_rng(2)
         m, v = ({k: np.zeros_like(a) for k, a in self.p.items()} for _ in range(2))
-        step, steps = 0, max(300, epochs * len(y) // batch)
+        step, steps = 0, max(least, epochs * len(y) // batch)
         while step < steps:
             order = r.permutation(len(y))
             for at in range(0, len(y), batch):
@@ -167,7 +168,7 @@ class Network:
                 for k, grad in self.gradients(x[own], length[own], y[own]).items():
                     m[k] = 0.9 * m[k] + 0.1 * grad
                     v[k] = 0.99 * v[k] + 0.01 * grad ** 2
-                    self.p[k] -= (rate * (1 - step / (steps + len(y) / batch + 1)) * (m[k] / (1 - 0.9 ** step))
+                    self.p[k] -= (decay * rate * self.p[k] + rate * (1 - step / (steps + len(y) / batch + 1)) * (m[k] / (1 - 0.9 ** step))
                                   / (np.sqrt(v[k] / (1 - 0.99 ** step)) + 1e-6)).astype(np.float32)
 
 
@@ -183,7 +184,7 @@ def _log_odds(counts: np.ndarray, toxic: float, clean: float) -> np.ndarray:
     """Smoothed log-odds by bucket; 0 for buckets never seen, small for rarely seen ones."""
     seen = counts.sum(-1)
     odds = np.log((counts[..., 1] + 0.2) / (toxic + 0.4)) - np.log((counts[..., 0] + 0.2) / (clean + 0.4))
-    odds = (odds * seen / (seen + 2)).astype(np.float32)
+    odds = (odds * seen / (seen + 8)).astype(np.float32)
     odds[:, 0] = 0
     return odds
 
