@@ -135,3 +135,10 @@ def exact_stddev(n, s, q) -> Column:
     n_, s_, q_ = col(n).cast(EXACT), col(s).cast(EXACT), col(q).cast(EXACT)
     var = (n_ * q_ - s_ * s_).cast(DOUBLE) / (n_ * (n_ - 1)).cast(DOUBLE)
     return F.when(col(n) >= 2, F.sqrt(F.greatest(var, F.lit(0.0))))
+
+
+def exact_ratio4(a: str, b: str) -> Column:
+    """Decimal ``a / b`` rounded half away from zero to 4 places; NULL on 0."""
+    num = F.col(a).cast("decimal(24,6)")
+    den = F.col(b).cast("decimal(24,6)")
+    return F.when(den != 0, F.round(num / den, 4).cast(DOUBLE))

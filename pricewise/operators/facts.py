@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.config import as_date
-from pricewise.functions.expressions import DOUBLE, div_pos, money_sum
+from pricewise.functions.expressions import DOUBLE, exact_ratio4, money_sum
 from pricewise.operators.keys import SKU5, TENANT
 from pricewise.sources.schemas import MONEY_SUM
 
@@ -252,8 +252,8 @@ def contribution_totals(fact: DataFrame) -> DataFrame:
         "user_id", "seller_connection_id", "marketplace", "sku", "asin", "currency_code",
         "revenue", "units_sold", "ads_spend", "ads_units", "ads_sales_revenue",
         (F.col("revenue") - F.col("ads_spend")).cast(MONEY_SUM).alias("contribution_after_ads"),
-        F.round(div_pos("ads_spend", "revenue"), 4).alias("tacos"),
-        F.round(div_pos("ads_spend", "ads_sales_revenue"), 4).alias("acos"))
+        F.when(F.col("revenue") > 0, exact_ratio4("ads_spend", "revenue")).alias("tacos"),
+        F.when(F.col("ads_sales_revenue") > 0, exact_ratio4("ads_spend", "ads_sales_revenue")).alias("acos"))
 
 
 def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricewise.functions.expressions import DOUBLE, dbl, div
+from pricewise.functions.expressions import DOUBLE, dbl, div, exact_ratio4
 from pricewise.sources.schemas import MONEY_SUM
 
 DAY = ["user_id", "marketplace", "sku", "order_date"]
@@ -88,7 +88,7 @@ def orders_enriched(orders: DataFrame, ads: DataFrame, costs: DataFrame) -> Data
         F.col("fee_exact").cast(DOUBLE).alias("amazon_fee"), "ads_spend", "clicks",
         "impressions", F.col("profit_exact").cast(DOUBLE).alias("row_profit"),
         F.when(F.col("revenue") != 0,
-               (F.col("profit_exact") / F.col("revenue")).cast(DOUBLE)).alias("row_margin"),
+               F.col("profit_exact").cast(DOUBLE) / F.col("revenue").cast(DOUBLE)).alias("row_margin"),
         "currency_code")
 
 
@@ -110,18 +110,11 @@ def daily_sku(enriched: DataFrame) -> DataFrame:
         F.round("_avg_price", 2).cast(DOUBLE).alias("avg_price"),
         F.round("_revenue", 2).cast(DOUBLE).alias("revenue"),
         F.round("_profit", 2).cast(DOUBLE).alias("total_profit"),
-        _exact_ratio4("_profit", "_revenue").alias("profit_margin"),
+        exact_ratio4("_profit", "_revenue").alias("profit_margin"),
         F.round("_ads", 2).cast(DOUBLE).alias("ads_spend"), "clicks", "impressions",
         _ratio4("clicks", "impressions").alias("ctr"))
 
 
-def _exact_ratio4(a: str, b: str) -> Column:
-    """Decimal ``a / b`` rounded half away from zero to 4 places; NULL on 0."""
-    num = F.col(a).cast("decimal(24,6)")
-    den = F.col(b).cast("decimal(24,6)")
-    return F.when(den != 0, F.round(num / den, 4).cast(DOUBLE))
-
-
 def lifetime_price_points(enriched: DataFrame) -> DataFrame:
     """All-time performance of each positive selling price of each SKU."""
     g = (enriched.filter(F.col("price") > 0)
@@ -143,10 +136,10 @@ def lifetime_price_points(enriched: DataFrame) -> DataFrame:
          .alias("avg_daily_units"),
         F.round("_revenue", 2).cast(DOUBLE).alias("total_revenue"),
         F.round("_profit", 2).cast(DOUBLE).alias("total_profit"),
-        _exact_ratio4("_profit", "_revenue").alias("profit_margin"),
+        exact_ratio4("_profit", "_revenue").alias("profit_margin"),
         F.round("_avg_price", 2).cast(DOUBLE).alias("avg_price"),
         F.round("_ads", 2).cast(DOUBLE).alias("ads_spend"), "clicks", "impressions",
         _ratio4("clicks", "impressions").alias("ctr"),
-        _exact_ratio4("_ads", "_revenue").alias("tacos"),
+        exact_ratio4("_ads", "_revenue").alias("tacos"),
         F.when(F.col("_mean") != 0, F.round(F.lit(1.0) - F.col("_sd") / F.col("_mean"), 4))
          .alias("price_performance"))

@@ -9,6 +9,9 @@ price-level rows, which are few per SKU.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -220,7 +223,10 @@ def price_candidates(points: DataFrame, curves: DataFrame, grid_prices: DataFram
         "candidate_type": F.lit("observed"), "source_observed_price": F.col("candidate_price")})
     units = F.greatest(F.col("demand_intercept") + F.col("demand_slope") * dbl("candidate_price"),
                        F.lit(0.0))
-    modeled = grid_prices.select(*SKU5, "candidate_price").join(c, SKU5, "inner").withColumns({
+    # Connections and marketplace ids may be NULL and still belong together.
+    g = grid_prices.select(*[F.col(k).alias(f"_{k}") for k in SKU5], "candidate_price")
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SKU5))
+    modeled = c.join(g, same, "inner").drop(*[f"_{k}" for k in SKU5]).withColumns({
         "candidate_type": F.lit("modeled"), "expected_daily_units": units,
         "expected_daily_revenue": dbl("candidate_price") * units,
         "expected_daily_profit": F.lit(None).cast(DOUBLE),
@@ -237,6 +243,14 @@ def price_candidates(points: DataFrame, curves: DataFrame, grid_prices: DataFram
         "source_observed_price", *CURVE_COLUMNS)
 
 
+def _mean_evidence() -> Column:
+    """Mean evidence score, rounded half up to 2 places in integers: every
+    score is a whole number of fifteenths, which doubles cannot hold."""
+    total = F.sum(F.round(dbl("pricing_evidence_score") * 15).cast("bigint"))
+    parts = 15 * F.count("pricing_evidence_score")
+    return F.when(parts > 0, F.floor((200 * total + parts) / (2 * parts)).cast(DOUBLE) / 100)
+
+
 def _modeled_first(type_col: str = "candidate_type") -> Column:
     return F.when(F.col(type_col) == "modeled", F.lit(1)).otherwise(F.lit(0))
 
@@ -438,7 +452,7 @@ def dashboard_summary(best_wide: DataFrame, profit: DataFrame) -> DataFrame:
                  money_sum("current_revenue_60d").alias("qualified_revenue_60d"),
                  stable_sum(F.coalesce(F.col("_p_current_profit"), F.lit(0.0))).alias("qualified_profit_60d"),
                  F.round(F.avg(dbl("pricing_activity_score")), 2).alias("avg_pricing_activity_score"),
-                 F.round(F.avg("pricing_evidence_score"), 2).alias("avg_pricing_evidence_score"),
+                 _mean_evidence().alias("avg_pricing_evidence_score"),
                  F.count_if(act == "Very Low").alias("very_low_activity_skus"),
                  F.count_if(act == "Low").alias("low_activity_skus"),
                  F.count_if(act == "Medium").alias("medium_activity_skus"),

@@ -137,7 +137,7 @@ def append_price_point_snapshot(spark: SparkSession, run: PricingRun, store: str
     """
     snap = optimization.price_point_snapshot(run.points, run.sales, at)
     path = f"{store.rstrip('/')}/price_point_history"
-    st.write_run(snap.withColumn("snapshot", F.lit(_stamp_text(at))), path, "snapshot", SKU)
+    st.write_run(snap, path, "snapshot", _stamp_text(at), SKU)
     return (spark.read.parquet(path).filter(F.col("snapshot") == _stamp_text(at))
             .select(*optimization.SNAPSHOT_COLUMNS))
 
@@ -149,7 +149,7 @@ def append_recommendations(spark: SparkSession, run: PricingRun, plans: DataFram
                                              run.best_wide, run.profit_wide)
     recs = recs.withColumn("created_at", F.lit(at).cast("timestamp"))
     path = f"{store.rstrip('/')}/recommendations"
-    st.write_run(recs.withColumn("run", F.lit(_stamp_text(at))), path, "run", ["plan_item_id"])
+    st.write_run(recs, path, "run", _stamp_text(at), ["plan_item_id"])
     return spark.read.parquet(path).filter(F.col("run") == _stamp_text(at)).drop("run")
 
 
@@ -281,7 +281,8 @@ def tenant_fingerprints(inputs: InputTables) -> DataFrame:
     """
     parts = []
     for name, df in (("orders", inputs.orders), ("ads", inputs.ads), ("costs", inputs.costs)):
-        h = F.xxhash64(*[F.col(c) for c in df.columns])
+        # A hash skips NULLs, so each column adds whether it is one.
+        h = F.xxhash64(*[x for c in df.columns for x in (F.col(c), F.col(c).isNull())])
         parts.append(df.groupBy(*TENANT).agg(
             F.count(F.lit(1)).alias(f"{name}_rows"),
             F.sum(h.cast("decimal(38,0)")).alias(f"{name}_hash")))
@@ -357,15 +358,20 @@ def update_experiment_results(spark: SparkSession, inputs: InputTables, store: s
                               at=None) -> DataFrame:
     """Merge measured outcomes into the stored experiments table by id.
 
-    The table lives under ``<store>/experiments`` as committed versions;
-    the first run starts from the input table. Rows whose measured values
-    did not change keep their ``updated_at``, so a repeated run changes
-    nothing.
+    The table lives under ``<store>/experiments`` as committed versions. Each
+    run takes the experiments from the input table, new ones included, and
+    their earlier measurements from the stored one; stored experiments that
+    the input no longer has are kept. Rows whose measured values did not change
+    keep their ``updated_at``, so a repeated run changes nothing.
     """
     configure(spark)
     at = at or stamp_after(as_of)
     try:
-        current = st.read_snapshot(spark, store, "experiments", "table")
+        stored = st.read_snapshot(spark, store, "experiments", "table")
+        measured = stored.select("id", F.col("updated_at").alias("_measured_at"), *optimization.MEASURED_COLUMNS)
+        current = (inputs.experiments.join(measured, "id", "left")
+                   .withColumn("updated_at", F.greatest("updated_at", "_measured_at")).drop("_measured_at")
+                   .unionByName(stored.join(inputs.experiments.select("id"), "id", "left_anti")))
     except st.SnapshotMissing:
         current = inputs.experiments
     lines = facts.costed_lines(inputs.orders, inputs.costs)

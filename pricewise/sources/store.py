@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,13 +82,13 @@ def publish_snapshot(spark: SparkSession, store: str, group: str,
 
 
 def latest_version(spark: SparkSession, store: str, group: str) -> str:
-    """Newest committed version of a snapshot group."""
+    """The version of a snapshot group that was committed last, whatever its name."""
     root = f"{store.rstrip('/')}/{group}"
     try:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
     except AnalysisException as exc:
         raise SnapshotMissing(f"no committed snapshot under {root}") from exc
-    row = commits.agg(F.max("version").alias("v")).first()
+    row = commits.agg(F.max_by("version", F.struct("committed_at", "version")).alias("v")).first()
     if row is None or row["v"] is None:
         raise SnapshotMissing(f"no committed snapshot under {root}")
     return row["v"]
@@ -100,16 +101,17 @@ def read_snapshot(spark: SparkSession, store: str, group: str, table: str,
     return spark.read.parquet(f"{version_path(store, group, version)}/{table}")
 
 
-def write_run(df: DataFrame, path: str, run_column: str, sort_keys: list[str] | None = None) -> None:
+def write_run(df: DataFrame, path: str, run_column: str, run: str,
+              sort_keys: list[str] | None = None) -> None:
     """Replace one run's rows of an append-only table, leaving other runs.
 
-    ``df`` must carry ``run_column``; with dynamic partition overwrite only
-    the partitions present in ``df`` are replaced, so re-running a run
-    rewrites its own rows and never duplicates them.
+    The table is partitioned by ``run_column`` and only the partition ``run``
+    is written, so a repeated run replaces its own rows and never duplicates
+    them. A run without rows leaves an empty partition, which clears what it
+    held before and gives a new table its schema.
     """
     out = df.sortWithinPartitions(*sort_keys) if sort_keys else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_column).parquet(path))
+    out.write.mode("overwrite").parquet(f"{path}/{run_column}={quote(run, safe='')}")
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -21,6 +21,8 @@ checkpoint folder, so a stopped job resumes where it left off.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -83,10 +85,12 @@ def _delta_writer(table: str, aggregate):
     return write
 
 
-def _current_rows(spark: SparkSession, table: str) -> DataFrame:
+def _current_rows(spark: SparkSession, table: str, last: int | None = None) -> DataFrame:
     """The newest compacted base (tagged with the last batch it covers)
-    plus every delta written after it."""
+    plus every delta written after it, up to batch ``last`` if given."""
     deltas = spark.read.parquet(_deltas(table))
+    if last is not None:
+        deltas = deltas.filter(F.col("batch") <= last)
     try:
         version = st.latest_version(spark, table, BASE)
     except st.SnapshotMissing:
@@ -96,9 +100,15 @@ def _current_rows(spark: SparkSession, table: str) -> DataFrame:
     return base.unionByName(deltas.filter(F.col("batch") > covered))
 
 
-def _compact(spark: SparkSession, table: str, key: list[str], summed: DataFrame) -> str:
-    """Store ``summed`` (all rows up to the newest batch) as the new base."""
+def _compact(spark: SparkSession, table: str, key: list[str],
+             total: Callable[[DataFrame], DataFrame]) -> str:
+    """Store the totals of all rows up to the newest batch as the new base.
+
+    The newest batch is read first and bounds the sum, so a batch that lands
+    meanwhile stays a delta of its own.
+    """
     last = spark.read.parquet(_deltas(table)).agg(F.max("batch")).first()[0]
+    summed = total(_current_rows(spark, table, int(last)))
     version = f"b{int(last):020d}"
     rows = summed.withColumn("batch", F.lit(int(last)).cast("long"))
     return st.publish_snapshot(spark, table, BASE, {"rows": (rows, key)}, version)
@@ -123,7 +133,7 @@ def read_daily_ads(spark: SparkSession, table: str) -> DataFrame:
 
 def compact_daily_ads(spark: SparkSession, table: str) -> str:
     """Fold every delta so far into a new committed base; returns its version."""
-    return _compact(spark, table, DAILY_ADS_KEY, _sum_daily_ads(_current_rows(spark, table)))
+    return _compact(spark, table, DAILY_ADS_KEY, _sum_daily_ads)
 
 
 def _sum_daily_ads(d: DataFrame) -> DataFrame:
@@ -184,4 +194,4 @@ def read_daily_sku_sales(spark: SparkSession, table: str) -> DataFrame:
 
 def compact_daily_sku_sales(spark: SparkSession, table: str) -> str:
     """Fold every delta so far into a new committed base; returns its version."""
-    return _compact(spark, table, SALES_KEY, _sum_sales(_current_rows(spark, table)))
+    return _compact(spark, table, SALES_KEY, _sum_sales)

@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, the test-data folders and a
-comparison of a Spark result with the reference SQL run in DuckDB."""
+comparison of two results."""
 
 from __future__ import annotations
 
@@ -9,13 +9,9 @@ import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["order_lines", "ad_reports", "product_costs", "optimization_plans",
-          "optimization_plan_items", "price_recommendations", "price_experiments"]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -49,16 +45,6 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 def _norm(v):
     if v is None:
         return None
@@ -83,23 +69,16 @@ def rows_of_spark(df, columns):
     return [tuple(_norm(r[c]) for c in columns) for r in df.collect()]
 
 
-def rows_of_duck(con, sql, columns):
-    rel = con.sql(sql)
-    names = rel.columns
-    idx = [names.index(c) for c in columns]
-    return [tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()]
-
-
 def _close(a, b) -> bool:
     if a == b:
         return True
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-4)
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-9)
     return False
 
 
 def assert_same_rows(got, want, columns, label=""):
-    assert len(got) == len(want), f"{label}: {len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{label}: {len(got)} rows, expected {len(want)}"
     g = sorted(got, key=_key)
     w = sorted(want, key=_key)
     bad = []
