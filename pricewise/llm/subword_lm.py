@@ -25,8 +25,8 @@ from pricewise.llm.textops import SLICE_BYTES, split_words, stored, text_slices
 
 CHUNK_BYTES = 16 * SLICE_BYTES
 
-_POSTINGS = "chunk long, word binary, rows array<int>, training long, ids array<long>"
-_POSTINGS_ARROW = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("rows", pa.list_(pa.int32())),
+_POSTINGS = "chunk long, word binary, rows binary, training long, ids array<long>"
+_POSTINGS_ARROW = pa.schema([("chunk", pa.int64()), ("word", pa.binary()), ("rows", pa.binary()),
                              ("training", pa.int64()), ("ids", pa.list_(pa.int64()))])
 
 
@@ -34,14 +34,14 @@ def word_postings(docs: DataFrame, training: Column, text: str = "text", key: st
     """Words of each chunk of documents, lower-cased, with the rows that hold them.
 
     A chunk is a run of about :data:`CHUNK_BYTES` of text. One row per chunk and
-    distinct word lists the chunk's rows it occurs in, once per occurrence, and
-    counts the occurrences in rows where ``training`` holds. The row with an
+    distinct word lists the chunk's rows it occurs in, once per occurrence (as
+    unsigned 16-bit numbers, since a chunk has at most 65,536 rows), and counts the occurrences in rows where ``training`` holds. The row with an
     empty word lists the documents' keys and counts the training ones.
     """
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << 32
-        for batch in batches:
+        for batch in (b.slice(k, 1 << 16) for b in batches for k in range(0, b.num_rows, 1 << 16)):
             at = 0
             for part in text_slices(batch.column(1), CHUNK_BYTES):
                 taught = np.array(batch.column(2).slice(at, len(part)).to_pylist(), bool)
@@ -51,13 +51,16 @@ def word_postings(docs: DataFrame, training: Column, text: str = "text", key: st
                 order = np.argsort(w.code, kind="stable")
                 code = w.code[order]
                 first = np.flatnonzero(np.concatenate([[True], code[1:] != code[:-1]])) if len(code) else np.zeros(0, int)
-                rows = w.row[order].astype(np.int32)
+                rows = w.row[order].astype("<u2")
                 data = w.data.tobytes()
                 words = [data[a:b] for a, b in zip(w.start[order[first]].tolist(), w.end[order[first]].tolist())]
                 counts = np.add.reduceat(taught[rows].astype(np.int64), first) if len(first) else np.zeros(0, np.int64)
+                edges = 2 * np.concatenate([[0, 0], first[1:], [len(rows)]]).astype(np.int32)
+                if not len(first):
+                    edges = np.zeros(2, np.int32)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(first) + 1, chunk)), pa.array([b"", *words], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate([[0], first, [len(rows)]]).astype(np.int32)), pa.array(rows)),
+                    pa.Array.from_buffers(pa.binary(), len(first) + 1, [None, pa.py_buffer(edges), pa.py_buffer(rows)]),
                     pa.array(np.concatenate([[taught.sum()], counts]).astype(np.int64)),
                     pa.array([ids.to_pylist()] + [None] * len(first), pa.list_(pa.int64()))], schema=_POSTINGS_ARROW)
                 chunk += 1
@@ -201,8 +204,8 @@ def score_documents(docs: DataFrame, training: Column, tokenizer: str, text: str
         chunk = chunk.combine_chunks()
         header = chunk.filter(pa.compute.is_valid(chunk["ids"]))["ids"].combine_chunks().flatten()
         chunk = chunk.filter(pa.compute.is_null(chunk["ids"]))
-        lists = chunk["rows"].combine_chunks()
-        rows, sizes = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+        lists = chunk["rows"].to_pylist()
+        rows, sizes = np.frombuffer(b"".join(lists), "<u2"), np.fromiter(map(len, lists), np.int64, len(lists)) // 2
         n = chunk["n"].to_numpy().astype(float)
 
         def total_of(value: np.ndarray) -> np.ndarray:
