@@ -42,16 +42,6 @@ def money_sum(c) -> Column:
     return F.sum(col(c)).cast(MONEY_SUM)
 
 
-def zero_if_null(c) -> Column:
-    return F.coalesce(col(c), F.lit(0))
-
-
-def sum_or_zero(c, dtype=None) -> Column:
-    """Sum with NULLs counted as 0 (0 for an all-NULL group)."""
-    s = F.coalesce(F.sum(col(c)), F.lit(0))
-    return s.cast(dtype) if dtype is not None else s
-
-
 def confidence(n_days, mean_units, stddev_units) -> Column:
     """Demand stability of one price: 1 − stddev / mean, clamped to [0, 1].
 

@@ -116,10 +116,10 @@ def trailing_window(df: DataFrame, date_col: str, as_of=None, days: int = 60,
     ``anchor`` when given, else over ``df``), or at ``as_of`` if that is
     earlier. Rows with a NULL key or date drop out. Adds ``end_col``.
 
-    The per-tenant bounds are a small aggregate (one row per tenant, combined
-    map-side); adaptive execution broadcasts it once its measured size is
-    below the broadcast threshold and otherwise keeps a skew-split sort-merge
-    join, so one very large tenant never lands in a single task.
+    The bounds are a small aggregate (combined map-side) with one row per
+    tenant and day of its window, so the join's keys spread a very large
+    tenant over as many groups as the window has days. Adaptive execution
+    broadcasts the bounds once their measured size is below the threshold.
     """
     keys = keys or TENANT
     source = anchor if anchor is not None else df
@@ -128,10 +128,9 @@ def trailing_window(df: DataFrame, date_col: str, as_of=None, days: int = 60,
     end = F.col("_last")
     if as_of is not None:
         end = F.least(end, F.lit(as_of_date(as_of)))
-    bounds = bounds.select(*keys, end.alias(end_col))
-    return (df.join(bounds, keys, "inner")
-              .filter(F.col(date_col).between(F.date_sub(F.col(end_col), days - 1),
-                                              F.col(end_col))))
+    bounds = (bounds.select(*keys, end.alias(end_col))
+              .withColumn(date_col, F.explode(F.sequence(F.date_sub(end_col, days - 1), F.col(end_col)))))
+    return df.join(bounds, [*keys, date_col], "inner")
 
 
 def as_of_date(value) -> _dt.date:
@@ -140,7 +139,8 @@ def as_of_date(value) -> _dt.date:
 
 def window_order_lines(orders: DataFrame, costs: DataFrame, as_of, days: int = 60) -> DataFrame:
     """Cleaned order lines of each tenant's trailing window, plus ``window_end``."""
-    win = trailing_window(order_economics(orders, costs), "order_date", as_of, days)
+    win = trailing_window(order_economics(orders, costs), "order_date", as_of, days,
+                          anchor=kept_lines(orders))
     return win.select(*ECONOMICS_COLUMNS, "window_end")
 
 
@@ -196,6 +196,21 @@ def _valid_ads(ads: DataFrame) -> DataFrame:
                       F.col("sku").isNotNull() & F.col("report_date").isNotNull())
 
 
+def _sales_days(orders: DataFrame) -> DataFrame:
+    return summed_with_text_max(
+        _valid_sales(orders),
+        ["user_id", "seller_connection_id", "marketplace", "marketplace_id", "sku",
+         F.col("order_date").alias("report_date")], ["asin", "currency_code"],
+        {"units_sold": F.col("quantity").cast("long"),
+         "_revenue_c": cents("price") * F.col("quantity")})
+
+
+def _ad_days(ads: DataFrame) -> DataFrame:
+    return summed_with_text_max(
+        _valid_ads(ads), ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"],
+        ["asin"], _ad_sums())
+
+
 def daily_sku_fact(orders: DataFrame, ads: DataFrame) -> DataFrame:
     """Daily sales and ads per SKU and connection, side by side.
 
@@ -204,15 +219,10 @@ def daily_sku_fact(orders: DataFrame, ads: DataFrame) -> DataFrame:
     string. Each side is aggregated before the join, so the join sees one
     row per SKU and day on each side.
     """
-    sales = summed_with_text_max(
-        _valid_sales(orders),
-        ["user_id", "seller_connection_id", "marketplace", "marketplace_id", "sku",
-         F.col("order_date").alias("report_date")], ["asin", "currency_code"],
-        {"units_sold": F.col("quantity").cast("long"),
-         "_revenue_c": cents("price") * F.col("quantity")})
-    adv = summed_with_text_max(
-        _valid_ads(ads), ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"],
-        ["asin"], _ad_sums())
+    return _side_by_side(_sales_days(orders), _ad_days(ads))
+
+
+def _side_by_side(sales: DataFrame, adv: DataFrame) -> DataFrame:
     s, a = sales.alias("s"), adv.alias("a")
     cond = ((F.col("s.user_id") == F.col("a.user_id")) &
             (F.coalesce(F.col("s.seller_connection_id"), F.lit("")) ==
@@ -268,52 +278,64 @@ def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:
 
 
 def sku_contribution_from_inputs(orders: DataFrame, ads: DataFrame, days: int = 60) -> DataFrame:
-    """:func:`sku_contribution` with the window applied to the inputs first.
+    """:func:`sku_contribution` straight from the inputs.
 
-    A tenant's window ends at its latest sales or ad date; both inputs are
-    cut to the window before they are aggregated and joined, so older
-    history is never aggregated. Equal to windowing the full fact table,
-    because a joined sales and ads day always shares one date.
+    A tenant's window ends at its latest sales or ad date, found in a narrow
+    pass. Both inputs are reduced to daily rows and cut to the window before
+    they are joined. Equal to windowing the full fact table, because a joined
+    sales and ads day always shares one date.
     """
-    sales, adv = _valid_sales(orders), _valid_ads(ads)
-    dates = (sales.select(*TENANT, F.col("order_date").alias("report_date"))
-             .unionByName(adv.select(*TENANT, "report_date"))
+    dates = (_valid_sales(orders).select(*TENANT, F.col("order_date").alias("report_date"))
+             .unionByName(_valid_ads(ads).select(*TENANT, "report_date"))
              .filter(F.col("marketplace").isNotNull()))
-    sales_w = trailing_window(sales, "order_date", None, days, anchor=dates.withColumnRenamed(
-        "report_date", "order_date"))
-    ads_w = trailing_window(adv, "report_date", None, days, anchor=dates)
-    return contribution_totals(daily_sku_fact(sales_w.drop("window_end"), ads_w.drop("window_end")))
+    sales, adv = (trailing_window(side, "report_date", None, days, anchor=dates).drop("window_end")
+                  for side in (_sales_days(orders), _ad_days(ads)))
+    return contribution_totals(_side_by_side(sales, adv))
 
 
-def day_price_base(lines: DataFrame) -> DataFrame:
-    """Reduce costed lines to one row per SKU connection, day and price.
+def _day_prices(orders: DataFrame) -> DataFrame:
+    """Kept lines reduced to one row per SKU connection, day and price."""
+    return summed_with_text_max(kept_lines(orders), [*SKU5, "order_date", "price"],
+                                ["asin", "currency_code"],
+                                {"lines": F.lit(1).cast("long"), "units": F.col("quantity").cast("long")})
 
-    Every trailing-window report (marketplace, SKU, price-point and
-    workspace views) is derived from this grain, so the order lines are
-    scanned and shuffled once. The first aggregate is a hash aggregate on
-    integer money, combined map-side, so a very large SKU is reduced before
-    the shuffle and raw lines are never sorted; the text maxima (asin,
-    currency) are taken in a second step over the already reduced rows.
+
+def _with_costs(day_prices: DataFrame, costs: DataFrame) -> DataFrame:
+    """Add revenue, profit and cost completeness to day and price rows.
+
+    Profit is linear in units and revenue, so a SKU's cost rows are totalled
+    first and each sales row meets one row at most. A SKU with several cost
+    rows counts once for each of them, as its lines do in
+    :func:`order_economics`.
+    """
+    complete = (F.col("cogs").isNotNull() & F.col("fba_fee").isNotNull() &
+                F.col("amazon_fee_percent").isNotNull())
+    per_sku = costs.groupBy("user_id", "marketplace", "sku").agg(
+        F.count(F.lit(1)).alias("_rows"), F.count_if(complete).alias("_complete"),
+        F.sum(F.when(complete, cents("cogs") + cents("fba_fee"))).alias("_unit_c"),
+        F.sum(F.when(complete, cents("amazon_fee_percent"))).alias("_percent_c"))
+    rows, done = F.coalesce("_rows", F.lit(1)), F.coalesce("_complete", F.lit(0))
+    revenue = cents("price") * F.col("units")
+    # In millionths: revenue, less units x unit costs, less revenue x percent / 100.
+    profit = (revenue * 10000 * done - F.col("units") * F.col("_unit_c") * 10000
+              - revenue * F.col("_percent_c"))
+    return (day_prices.join(per_sku, ["user_id", "marketplace", "sku"], "left")
+            .select(*SKU5, "order_date", "price", (F.col("lines") * rows).alias("lines"),
+                    (F.col("units") * rows).alias("units"), (done == rows).alias("complete_all"),
+                    (done > 0).alias("complete_any"), "asin", "currency_code",
+                    from_cents(revenue * rows).alias("revenue"),
+                    from_micros(F.when(done > 0, profit)).alias("profit_exact")))
+
+
+def day_price_base(orders: DataFrame, costs: DataFrame) -> DataFrame:
+    """Costed sales per SKU connection, day and price.
+
+    Every trailing-window report (marketplace, SKU, price-point and workspace
+    views) is derived from this grain. The order lines are reduced first, in a
+    hash aggregate combined map-side, and only the much smaller result is
+    joined: no raw line is shuffled by SKU or tenant alone.
     """
-    first = (lines.groupBy(*SKU5, "order_date", "price", "asin", "currency_code")
-             .agg(F.count(F.lit(1)).alias("lines"),
-                  F.sum("quantity").alias("units"),
-                  F.sum("revenue_cents").alias("revenue_cents"),
-                  F.sum("profit_micros").alias("profit_micros"),
-                  F.bool_and("has_complete_costs").alias("complete_all"),
-                  F.bool_or("has_complete_costs").alias("complete_any")))
-    second = (first.groupBy(*SKU5, "order_date", "price")
-              .agg(F.sum("lines").alias("lines"),
-                   F.sum("units").cast("bigint").alias("units"),
-                   F.sum("revenue_cents").alias("revenue_cents"),
-                   F.sum("profit_micros").alias("profit_micros"),
-                   F.bool_and("complete_all").alias("complete_all"),
-                   F.bool_or("complete_any").alias("complete_any"),
-                   F.max("asin").alias("asin"),
-                   F.max("currency_code").alias("currency_code")))
-    return (second.withColumns({"revenue": from_cents("revenue_cents"),
-                                "profit_exact": from_micros("profit_micros")})
-                  .drop("revenue_cents", "profit_micros"))
+    return _with_costs(_day_prices(orders), costs)
 
 
 def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 60) -> DataFrame:
@@ -322,11 +344,9 @@ def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 6
     The window bounds come from a narrow pass over the cleaned lines (the
     tenant's latest date counts even when it lies after ``as_of``); lines
     after ``as_of`` are cut by a static filter that reaches the scan, and
-    the rest by the bounds, before anything is aggregated.
+    the rest by the bounds once the lines are reduced.
     """
-    lines = costed_lines(orders, costs)
     day = as_date(as_of)
-    recent = lines.filter(F.col("order_date") <= F.lit(day))
-    # The anchor needs only the kept lines' tenant and date: no cost join.
+    recent = _day_prices(orders.filter(F.col("order_date") <= F.lit(day)))
     win = trailing_window(recent, "order_date", day, days, anchor=kept_lines(orders))
-    return day_price_base(win)
+    return _with_costs(win, costs)

@@ -28,8 +28,8 @@ def _charged_lines(orders: DataFrame, ads: DataFrame) -> DataFrame:
     first line of each SKU-day that had ads (NULL on the others).
 
     The first line's key is found with an aggregate over the day (combined
-    map-side, so a huge SKU-day is never sorted whole); only lines tied on
-    that key are numbered, to charge exactly one of identical rows.
+    map-side) and joined once. Lines are numbered only among those with the
+    same key, to charge exactly one of identical rows.
     """
     day_ads = (ads.filter(F.col("sku").isNotNull())
                .groupBy("user_id", "marketplace", "sku", F.col("report_date").alias("order_date"))
@@ -44,16 +44,13 @@ def _charged_lines(orders: DataFrame, ads: DataFrame) -> DataFrame:
               .groupBy(*DAY).agg(F.min("_key").alias("_first"))
               .join(day_ads, DAY, "inner"))
     j = lines.join(firsts, DAY, "left")
-    is_first = F.coalesce(F.col("_key") == F.col("_first"), F.lit(False))
-    rest = j.filter(~is_first).withColumn("_charged", F.lit(False))
-    tied = j.filter(is_first).withColumn(
-        "_charged", F.row_number().over(Window.partitionBy(*DAY).orderBy(*_order_key())) == 1)
-    both = rest.unionByName(tied)
-    charged = F.col("_charged")
-    return (both.withColumn("ads_spend", F.when(charged, F.col("_ads_spend")).cast(MONEY_SUM))
-                .withColumn("clicks", F.when(charged, F.col("_clicks")).cast("bigint"))
-                .withColumn("impressions", F.when(charged, F.col("_impressions")).cast("bigint"))
-                .drop("_key", "_first", "_ads_spend", "_clicks", "_impressions", "_charged"))
+    copy = F.row_number().over(Window.partitionBy(*DAY, "_key").orderBy(*_order_key()))
+    charged = (F.col("_key") == F.col("_first")) & (copy == 1)
+    return (j.withColumn("_charged", charged)
+             .withColumns({"ads_spend": F.when(F.col("_charged"), F.col("_ads_spend")).cast(MONEY_SUM),
+                           "clicks": F.when(F.col("_charged"), F.col("_clicks")).cast("bigint"),
+                           "impressions": F.when(F.col("_charged"), F.col("_impressions")).cast("bigint")})
+             .drop("_key", "_first", "_ads_spend", "_clicks", "_impressions", "_charged"))
 
 
 def enriched_exact(orders: DataFrame, ads: DataFrame, costs: DataFrame) -> DataFrame:

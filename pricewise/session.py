@@ -41,24 +41,18 @@ def build_session(master: str | None = None, app_name: str = "pricewise",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and stored results.
 
-    This is the folder the cluster names in ``spark.checkpoint.dir``; without
-    it, the session's warehouse folder. Both are shared by all executors.
+    This is the folder the cluster names in ``spark.checkpoint.dir``. A local
+    session without one uses its warehouse folder. On a cluster that folder may
+    be each machine's own, so there the setting is required.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not folder and spark.sparkContext.master.startswith("local"):
         folder = spark.conf.get("spark.sql.warehouse.dir")
+    if not folder:
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     return folder.rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under :func:`shared_dir` for one run's output."""
     return f"{shared_dir(spark)}/pricewise-runs/{name}-{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write to the shared folder."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/pricewise-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
