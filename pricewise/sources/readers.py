@@ -2,18 +2,25 @@
 
 Source files may spell columns in camelCase (``userId``); the readers map
 every spelling onto the snake_case schema. A column whose stored type cannot
-be read as the declared type fails the job at read time: the file's own
-schema is checked against the declaration before any row is read.
+be read as the declared type fails the job at read time: the stored schema is
+checked against the declaration before any row is read. In a folder of several
+files, each file's footer is checked, since Spark reads a column that one file
+lacks as NULL.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+from pyarrow import fs
+from pyarrow import parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from pricewise.sources import schemas
 
@@ -44,33 +51,58 @@ def _widens(stored: T.DataType, declared: T.DataType) -> bool:
     return False
 
 
+def _problems(stored: dict[str, T.DataType], schema: T.StructType, spelled: dict[str, str]) -> list[str]:
+    """What keeps columns stored as ``stored`` from being read as ``schema``."""
+    found = []
+    for want in schema.fields:
+        name = spelled.get(want.name, want.name)
+        if name not in stored:
+            found.append(f"missing column {name}")
+        elif not _widens(stored[name], want.dataType):
+            found.append(f"{name}: stored {stored[name].simpleString()}, declared {want.dataType.simpleString()}")
+    return found
+
+
+def _check_files(files: DataFrame, schema: T.StructType, spelled: dict[str, str]) -> None:
+    """Fail if the footer of one of ``files`` does not fit; footers are read on the executors."""
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for file in batch["file"]:
+                system, path = fs.FileSystem.from_uri(file)
+                stored = {f.name: from_arrow_type(f.type) for f in pq.read_schema(path, filesystem=system)}
+                # Partition columns stand in the path.
+                own = T.StructType([f for f in schema.fields if f"/{spelled.get(f.name, f.name)}=" not in file])
+                found += [(file, problem) for problem in _problems(stored, own, spelled)]
+            yield pd.DataFrame(found, columns=["file", "problem"])
+
+    bad = files.mapInPandas(check, "file string, problem string").first()
+    if bad:
+        raise SchemaMismatch(f"{bad['file']}: {bad['problem']}")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read parquet at ``path`` as ``schema``: rename to snake_case, check, cast.
 
-    Only the file footers are consulted for the check; rows are read lazily,
+    Only file footers are consulted for the check; rows are read lazily,
     so column pruning and filter pushdown still reach the scan.
     """
     raw = spark.read.parquet(path)
-    by_snake = {}
-    for field in raw.schema.fields:
-        by_snake.setdefault(_snake(field.name), field)
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+    spelled: dict[str, str] = {}
+    for name in stored:
+        spelled.setdefault(_snake(name), name)
+    files = raw.inputFiles()
+    if len(files) > 1:
+        _check_files(spark.createDataFrame([(f,) for f in files], "file string"), schema, spelled)
+    if problems := _problems(stored, schema, spelled):
+        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
     columns = []
-    problems = []
     for want in schema.fields:
-        have = by_snake.get(want.name)
-        if have is None:
-            problems.append(f"missing column {want.name}")
-            continue
-        if not _widens(have.dataType, want.dataType):
-            problems.append(f"{have.name}: stored {have.dataType.simpleString()}, "
-                            f"declared {want.dataType.simpleString()}")
-            continue
-        col = F.col(f"`{have.name}`")
-        if have.dataType != want.dataType:
-            col = col.cast(want.dataType)
-        columns.append(col.alias(want.name))
-    if problems:
-        raise SchemaMismatch(f"{path}: " + "; ".join(problems))
+        name = spelled[want.name]
+        col = F.col(f"`{name}`")
+        columns.append((col if stored[name] == want.dataType else col.cast(want.dataType)).alias(want.name))
     return raw.select(*columns)
 
 
