@@ -187,6 +187,41 @@ def demand_curves(points: DataFrame, skus: DataFrame, markets: DataFrame,
                         t.grid_min_step, t.grid_step_fraction).alias("price_step"))
 
 
+def backtest_curves(curves: DataFrame, points: DataFrame, sales: DataFrame) -> DataFrame:
+    """How well each demand curve predicts later daily sales.
+
+    ``sales`` are daily sales by price (see ``facts.day_price_base``) from after
+    the dates that ``curves`` and ``points`` were made from. The flat error is
+    that of one prediction for every price: the mean over the modeling points.
+    """
+    def matched(a: DataFrame, b: DataFrame, how: str) -> DataFrame:
+        same = [a[k].eqNullSafe(b[k]) for k in SKU5]
+        return a.join(b, same, how).select(a["*"], *[b[c] for c in b.columns if c not in SKU5])
+
+    flat = (points.filter(F.col("is_modeling_price_point")).groupBy(*SKU5)
+            .agg((F.sum("units_at_price") / F.sum("days_seen")).alias("_flat")))
+    tested = sales.filter(F.col("price") > 0).select(*SKU5, "price", "units")
+    line = ["demand_slope", "demand_intercept", "min_modeling_price", "max_modeling_price"]
+    j = matched(matched(curves.select(*SKU5, *line), flat, "left"), tested, "left")
+    fitted = F.col("demand_intercept") + F.col("demand_slope") * dbl("price")
+    predicted = F.when(fitted.isNotNull(), F.greatest(fitted, F.lit(0.0)))
+    outside = (F.col("price") < F.col("min_modeling_price")) | (F.col("price") > F.col("max_modeling_price"))
+
+    def total(c):
+        return F.sum(c.cast("decimal(28,9)")).cast(DOUBLE)
+
+    g = j.groupBy(*SKU5, *line).agg(
+        F.count("price").alias("test_price_days"), F.count_if(outside).alias("outside_range_days"),
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("actual_units"), total(predicted).alias("_predicted"),
+        total(F.abs(predicted - F.col("units"))).alias("_error"), total(F.abs(F.col("_flat") - F.col("units"))).alias("_flat_error"))
+    days = F.col("test_price_days")
+    return g.select(
+        *SKU5, "demand_slope", "demand_intercept", "test_price_days", "outside_range_days", "actual_units",
+        F.when(F.col("demand_slope").isNotNull(), F.coalesce("_predicted", F.lit(0.0))).alias("predicted_units"),
+        F.when(days > 0, F.col("_error") / days).alias("mean_abs_error"),
+        F.when(days > 0, F.col("_flat_error") / days).alias("flat_abs_error"))
+
+
 def price_grid(curves: DataFrame) -> DataFrame:
     """Distinct positive trial prices per fitted SKU, with their range."""
     lo, hi, best = F.col("min_modeling_price"), F.col("max_modeling_price"), F.col("best_observed_price")

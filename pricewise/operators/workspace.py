@@ -334,3 +334,21 @@ def daily_dynamics(allocated_wide: DataFrame) -> DataFrame:
     return g.select(*SKU, "order_date", "currency_code", "revenue", "profit", "ads_spend",
                     F.when(F.col("_units") != 0, dbl("revenue") / dbl("_units"))
                      .otherwise(F.lit(0.0)).alias("price"))
+
+
+def summary_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Changes of each SKU between two workspace summaries.
+
+    The advice was followed if the price moved strictly nearer to the earlier
+    best revenue price.
+    """
+    read = {"current_price": "price", "current_revenue_per_day": "revenue_per_day",
+            "current_profit_per_day": "profit_per_day", "best_revenue_price": "best_revenue_price"}
+    old = before.select(*SKU, F.lit(True).alias("_old"), *[F.col(c).alias(f"previous_{n}") for c, n in read.items()])
+    new = after.select(*SKU, F.lit(True).alias("_new"), *[F.col(c).alias(n) for c, n in read.items()])
+    advice = F.col("previous_best_revenue_price")
+    return old.join(new, SKU, "full").select(
+        *SKU, F.when(F.col("_old").isNull(), "new").when(F.col("_new").isNull(), "gone").otherwise("kept").alias("change"),
+        "previous_price", F.col("price").alias("current_price"), "previous_revenue_per_day", "revenue_per_day",
+        "previous_profit_per_day", "profit_per_day", "previous_best_revenue_price", "best_revenue_price",
+        (F.abs(F.col("price") - advice) < F.abs(F.col("previous_price") - advice)).alias("followed_advice"))

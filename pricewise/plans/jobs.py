@@ -18,6 +18,7 @@ executor costs a re-read rather than a recomputation.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -249,7 +250,7 @@ def dashboard_history_backfill(spark: SparkSession, inputs: InputTables, dates,
     stored and read back, so every frame is computed once.
     """
     configure(spark)
-    base = facts.day_price_base(facts.costed_lines(inputs.orders, inputs.costs))
+    base = facts.day_price_base(inputs.orders, inputs.costs)
     fact = facts.daily_sku_fact(inputs.orders, inputs.ads)
     if work_dir:
         base = st.materialize(base, f"{work_dir}/base")
@@ -374,8 +375,8 @@ def update_experiment_results(spark: SparkSession, inputs: InputTables, store: s
                    .unionByName(stored.join(inputs.experiments.select("id"), "id", "left_anti")))
     except st.SnapshotMissing:
         current = inputs.experiments
-    lines = facts.costed_lines(inputs.orders, inputs.costs)
-    outcomes = optimization.experiment_outcomes(inputs.experiments, lines,
+    sales = facts.day_price_base(inputs.orders, inputs.costs)
+    outcomes = optimization.experiment_outcomes(current, sales,
                                                 facts.daily_ads(inputs.ads), as_of)
     merged = optimization.merge_experiment_results(current, outcomes, at)
     version = st.new_version()
@@ -420,3 +421,50 @@ def read_clean_order_lines(spark: SparkSession, store: str) -> DataFrame:
     v = st.latest_version(spark, store, "order_lines_split")
     return (spark.read.parquet(f"{store.rstrip('/')}/order_lines_split/v={v}/all")
             .filter(F.col("part") == "clean").drop("part", "reason"))
+
+
+def start_price_experiments(spark: SparkSession, inputs: InputTables, store: str, at) -> DataFrame:
+    """Open experiments for untested applied recommendations; returns those started.
+
+    They are added to the versions that :func:`update_experiment_results`
+    keeps under ``<store>/experiments``. A repeated run starts none.
+    """
+    configure(spark)
+    current = optimization.with_measured_columns(inputs.experiments)
+    try:
+        stored = st.read_snapshot(spark, store, "experiments", "table")
+        current = stored.unionByName(current.join(stored.select("id"), "id", "left_anti"))
+    except st.SnapshotMissing:
+        pass
+    version = st.new_version()
+    path = st.version_path(store, "experiments", version)
+    new = st.materialize(optimization.started_experiments(inputs.recommendations, current, at), f"{path}/started")
+    current.unionByName(optimization.with_measured_columns(new)).write.parquet(f"{path}/table")
+    st.commit_version(spark, store, "experiments", version, ["table", "started"])
+    return new
+
+
+def repair_plan_references(spark: SparkSession, inputs: InputTables, store: str) -> DataFrame:
+    """Store plan tables whose references all hold; returns what became of each row.
+
+    Items without a plan, and recommendations and experiments without an item,
+    are removed; an experiment's link to a missing recommendation is cleared.
+    """
+    configure(spark)
+    version = st.new_version()
+
+    def keep(df: DataFrame, name: str) -> DataFrame:
+        return st.materialize(df, f"{st.version_path(store, 'plan_repairs', version)}/{name}")
+
+    items = keep(optimization.mark_orphans(inputs.plan_items, "plan_id", inputs.plans), "optimization_plan_items")
+    owners = items.filter(F.col("action") == "kept")
+    recs = keep(optimization.mark_orphans(inputs.recommendations, "plan_item_id", owners), "price_recommendations")
+    tests = optimization.mark_orphans(inputs.experiments, "plan_item_id", owners)
+    tests = keep(optimization.clear_links(tests, "recommendation_id", recs.filter(F.col("action") == "kept")), "price_experiments")
+    marked = {"optimization_plans": inputs.plans.withColumn("action", F.lit("kept")), "optimization_plan_items": items,
+              "price_recommendations": recs, "price_experiments": tests}
+    st.publish_snapshot(spark, store, "plan_tables", {
+        name: (df.filter(F.col("action") != "removed").drop("action"), ["id"]) for name, df in marked.items()}, version)
+    out = [df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "action")
+           for name, df in marked.items()]
+    return reduce(DataFrame.unionByName, out)

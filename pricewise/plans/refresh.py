@@ -1,6 +1,6 @@
 """Runnable jobs: each takes a session and the folder holding the input
 tables, runs the job against a new store folder under the cluster's shared
-folder (``spark.checkpoint.dir``, else the warehouse), and returns what the
+folder (``spark.checkpoint.dir``), and returns what the
 job stored, read back.
 """
 
@@ -169,3 +169,14 @@ def split_invalid_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     return jobs.split_invalid_order_lines(spark, load_inputs(spark, data_dir).orders,
                                           fresh_dir(spark, "store"))
+
+
+def start_price_experiments(spark: SparkSession, data_dir: str, at=None) -> DataFrame:
+    """Open experiments for applied recommendations that nothing tests yet."""
+    return jobs.start_price_experiments(spark, load_inputs(spark, data_dir), fresh_dir(spark, "store"),
+                                        at or stamp_after(DEFAULT_AS_OF))
+
+
+def repair_plan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store plan tables without orphaned references; one row per input row."""
+    return jobs.repair_plan_references(spark, load_inputs(spark, data_dir), fresh_dir(spark, "store"))

@@ -7,11 +7,14 @@ Nothing is collected: the caller decides how to act on the result.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricewise.config import DEFAULT_AS_OF
-from pricewise.operators import advertising, facts, history, pricing, quality, workspace
-from pricewise.plans.run import PricingRun
+from pricewise.config import DEFAULT_AS_OF, as_date
+from pricewise.operators import advertising, facts, history, optimization, pricing, quality, workspace
+from pricewise.plans.run import PricingRun, storing
 from pricewise.session import configure, fresh_dir
 from pricewise.sources.readers import load_inputs
 
@@ -28,6 +31,14 @@ def _run(spark: SparkSession, data_dir: str, as_of) -> PricingRun:
                              fresh_dir(spark, "report"))
 
 
+def _run_at(spark: SparkSession, data_dir: str, day: _dt.date) -> PricingRun:
+    """A run as it would have been on ``day``: later sales and ads are unknown."""
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    return PricingRun(t.orders.filter(F.col("order_date") <= F.lit(day)), t.ads.filter(F.col("report_date") <= F.lit(day)),
+                      t.costs, day, materialize=storing(fresh_dir(spark, "report")))
+
+
 # -- facts -------------------------------------------------------------------
 
 def order_economics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,10 +210,16 @@ def skus_missing_costs(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 def experiment_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     configure(spark)
     t = load_inputs(spark, data_dir)
-    from pricewise.operators import optimization
-    lines = facts.costed_lines(t.orders, t.costs)
-    return optimization.experiment_outcomes(t.experiments, lines, facts.daily_ads(t.ads),
-                                            as_of or DEFAULT_AS_OF)
+    return optimization.experiment_outcomes(t.experiments, facts.day_price_base(t.orders, t.costs),
+                                            facts.daily_ads(t.ads), as_of or DEFAULT_AS_OF)
+
+
+def experiment_outcomes_by_connection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each experiment's results apart for every seller connection."""
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    return optimization.experiment_outcomes_by_connection(
+        t.experiments, facts.day_price_base(t.orders, t.costs), facts.daily_ads(t.ads), as_of or DEFAULT_AS_OF)
 
 
 RECOMMENDATION_READ_COLUMNS = [
@@ -220,7 +237,6 @@ EXPERIMENT_READ_COLUMNS = [
 def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest recommendation rows of each SKU (ties all kept)."""
     configure(spark)
-    from pricewise.operators import optimization
     recs = load_inputs(spark, data_dir).recommendations
     return optimization.latest_records(recs, "created_at").select(*RECOMMENDATION_READ_COLUMNS)
 
@@ -228,14 +244,29 @@ def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently started experiment rows of each SKU (ties all kept)."""
     configure(spark)
-    from pricewise.operators import optimization
     exps = load_inputs(spark, data_dir).experiments
     return optimization.latest_records(exps, "started_at").select(*EXPERIMENT_READ_COLUMNS)
 
 
 def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    from pricewise.operators import optimization
     t = load_inputs(spark, data_dir)
     return optimization.integrity_audit(t.plans, t.plan_items, t.recommendations,
                                         t.experiments, t.costs, t.orders)
+
+
+# -- looking back ---------------------------------------------------------------
+
+def workspace_changes(spark: SparkSession, data_dir: str, earlier=_dt.date(2025, 11, 30), later=None) -> DataFrame:
+    """What changed for each SKU between two dates, and whether its price followed the earlier advice."""
+    before, after = (_run_at(spark, data_dir, as_date(d)).ws_summary for d in (earlier, later or DEFAULT_AS_OF))
+    return workspace.summary_changes(before, after)
+
+
+def demand_model_backtest(spark: SparkSession, data_dir: str, cutoff=_dt.date(2025, 11, 30), days: int = 30) -> DataFrame:
+    """Demand curves from sales up to ``cutoff``, held against the sales of the following days."""
+    day = as_date(cutoff)
+    run = _run_at(spark, data_dir, day)
+    t = load_inputs(spark, data_dir)
+    later = t.orders.filter(F.col("order_date").between(F.lit(day + _dt.timedelta(days=1)), F.lit(day + _dt.timedelta(days=days))))
+    return pricing.backtest_curves(run.curves, run.points, facts.day_price_base(later, t.costs))
