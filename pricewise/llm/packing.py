@@ -265,7 +265,9 @@ def pack(pieces: DataFrame, capacity: int = 2048, block: int = 4096) -> DataFram
 
     schema = StructType([f for f in pieces.schema if f.name != "place"]
                         + [StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return (pieces.withColumn("block", F.pmod(F.xxhash64("place"), F.lit(blocks)))
+    # A stated number of partitions keeps Spark from merging these small but slow blocks into one task.
+    tasks = min(blocks, max(int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks // 64))
+    return (pieces.withColumn("block", F.pmod(F.xxhash64("place"), F.lit(blocks))).repartition(tasks, "block")
             .groupBy("block").applyInPandas(lay, schema))
 
 
