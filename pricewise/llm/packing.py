@@ -142,44 +142,45 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(stock: np.ndarray, room: int, spare: int) -> Iterator[tuple[int, ...]]:
+def _fillings(stock: np.ndarray, room: int) -> Iterator[list[int]]:
     """Ways to fill ``room`` from the lengths in stock, least waste first.
 
-    One or two lengths, or three with the largest that fits among them; a way
-    that leaves more room than another of fewer, larger lengths is dominated and
-    not listed. Waste above ``spare`` is not tried.
+    The largest lengths are taken while two more of them would still fit. For the
+    rest, each length is tried with the largest partner that fits beside it: any
+    smaller partner is dominated. Whatever room is left takes the largest
+    lengths that fit, so no filling could hold one more.
     """
-    have = stock > 0
-    found = False
-    for waste in range(min(room, spare) + 1):
-        target = room - waste
-        if target == 0:
-            if not found:
-                yield ()
-            return
-        if have[target]:
-            yield (target,)
-            found = True
-        low = np.flatnonzero(have[1:target // 2 + 1] & have[target - 1:(target - 1) // 2:-1][:target // 2]) + 1
-        for a in low[:4]:
-            if 2 * a != target or stock[a] > 1:
-                yield int(target - a), int(a)
-                found = True
-        if not found:
-            top = np.flatnonzero(have[1:target]) + 1
-            for a in top[::-1][:4]:
-                rest = int(target - a)
-                small = np.flatnonzero(have[1:rest // 2 + 1] & have[rest - 1:(rest - 1) // 2:-1][:rest // 2]) + 1
-                for b in small[:2]:
-                    used = sorted((int(a), rest - int(b), int(b)), reverse=True)
-                    if all(used.count(x) <= stock[x] for x in used):
-                        yield tuple(used)
-                        found = True
-        if found and waste:
-            return
-
-
-def complete_bins(lengths: list[int], capacity: int, max_nodes: int = 20_000) -> list[list[int]]:
+    stock, head = stock.copy(), []
+    largest = len(stock) - 1 - int((stock[::-1] > 0).argmax())
+    while stock[largest] and room > 2 * largest:
+        head.append(largest)
+        stock[largest] -= 1
+        room -= largest
+        if not stock[largest]:
+            largest = len(stock) - 1 - int((stock[::-1] > 0).argmax())
+    lengths = np.arange(room + 1)
+    fitting = np.maximum.accumulate(np.where(stock[:room + 1] > 0, lengths, 0))
+    first = np.flatnonzero(stock[:room + 1])
+    if not len(first):
+        yield head
+        return
+    partner = fitting[np.minimum(room - first, first)]
+    partner = np.where((partner == first) & (stock[first] < 2), fitting[first - 1], partner)
+    waste = room - first - partner
+    for i in np.argsort(waste, kind="stable"):
+        way, left = [int(first[i])] + [int(partner[i])] * bool(partner[i]), int(waste[i])
+        while left and fitting[left]:
+            n = int(fitting[left])
+            while n and way.count(n) >= stock[n]:
+                n = int(fitting[n - 1])
+            if not n:
+                break
+            way.append(n)
+            left -= n
+        yield head + way
+
+
+def complete_bins(lengths: list[int], capacity: int, max_nodes: int = 5_000) -> list[list[int]]:
     """Bin completion: few bins of ``capacity`` for the lengths, by branch and bound.
 
     Each level takes the largest length left and tries the undominated fillings
@@ -190,48 +191,44 @@ def complete_bins(lengths: list[int], capacity: int, max_nodes: int = 20_000) ->
     best = _best_fit(lengths, capacity)
     total = sum(lengths)
     least = -(-total // capacity)
-    if len(best) <= least:
-        return best
     stock = np.bincount(lengths, minlength=capacity + 1)
     left = len(lengths)
-    path: list[tuple[list[int], int, Iterator[tuple[int, ...]]]] = []
-
-    def branch() -> None:
-        largest = capacity - int((stock[::-1] > 0).argmax())
-        stock[largest] -= 1
-        spare = (len(best) - 1) * capacity - total - sum_waste[-1]
-        path.append(([largest], largest, _fillings(stock.copy(), capacity - largest, spare)))
-
-    sum_waste = [0]
-    left -= 1
-    branch()
+    path: list[tuple[list[int], Iterator[list[int]]]] = []
+    wasted = [0]
     for _ in range(max_nodes):
-        taken, largest, options = path[-1]
-        for n in taken[1:]:
-            stock[n] += 1
-        left += len(taken) - 1
-        del taken[1:]
-        way = next(options, None)
-        if way is None or sum_waste[-1] + capacity - largest - sum(way) > (len(best) - 1) * capacity - total:
-            stock[largest] += 1
-            left += 1
+        if len(best) <= least:
+            break
+        if len(path) < len(wasted):
+            largest = capacity - int((stock[::-1] > 0).argmax())
+            stock[largest] -= 1
+            left -= 1
+            path.append(([largest], _fillings(stock, capacity - largest)))
+        taken, ways = path[-1]
+        way = next(ways, None)
+        waste = wasted[-1] + capacity - taken[0] - sum(way or ())
+        if way is None or waste > (len(best) - 1) * capacity - total:
+            # Fillings come least waste first: give back this bin, and the filling of the one before.
             path.pop()
+            wasted.pop()
+            stock[taken[0]] += 1
+            left += 1
             if not path:
                 break
-            sum_waste.pop()
+            taken = path[-1][0]
+            np.add.at(stock, taken[1:], 1)
+            left += len(taken) - 1
+            del taken[1:]
             continue
         taken += way
-        for n in way:
-            stock[n] -= 1
+        np.subtract.at(stock, way, 1)
         left -= len(way)
         if left:
-            sum_waste.append(sum_waste[-1] + capacity - sum(taken))
-            left -= 1
-            branch()
+            wasted.append(waste)
         else:
-            best = [list(t) for t, _, _ in path]
-            if len(best) <= least:
-                break
+            best = [list(t) for t, _ in path]
+            np.add.at(stock, way, 1)
+            left += len(way)
+            del taken[1:]
     return best
 
 
