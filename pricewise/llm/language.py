@@ -89,7 +89,7 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
     languages = sorted(docs)
     counts = np.zeros((len(languages), 1 << bits))
     found = (rows.select(F.col(text), F.col(lang).cast("string")).mapInArrow(count, "lang string, gram long, n long")
-             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
+             .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas())
     if len(found):
         counts[found["lang"].map(languages.index), found["gram"]] = found["n"]
     counts += smoothing

@@ -45,7 +45,7 @@ def topic_centres(docs: DataFrame, text: str = "text", key: str = "doc_id", topi
                 found = _word_shares(part)[1].astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float32()))], ["vector"])
 
-    found = bounded_sample(docs, key, max_rows).select(text).mapInArrow(vectors, "vector array<float>").toPandas()["vector"]
+    found = bounded_sample(docs, key, max_rows).select(text).mapInArrow(vectors, "vector array<float>").toArrow().to_pandas()["vector"]
     if not len(found):
         return np.zeros((topics, _WORD_BUCKETS), np.float32)
     x = np.stack(found)
@@ -143,7 +143,7 @@ def fit_mixture(docs: DataFrame, targets: Targets, tokens: str = "tokens") -> Mi
     There are at most as many combinations as the product of the targets' sizes.
     """
     cells = (docs.groupBy(*[_pooled(c, shares).alias(c) for c, shares in targets.items()])
-             .agg(F.sum(tokens).alias("tokens")).orderBy(*targets).toPandas())
+             .agg(F.sum(tokens).alias("tokens")).orderBy(*targets).toArrow().to_pandas())
     return Mixture(cells.assign(weight=rake(cells, targets)), targets)
 
 

@@ -111,7 +111,7 @@ def _common_shingles(docs: DataFrame, text: str, key: str, sample: int = 4_000,
                 yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(part)[1].view(np.int64))], ["code"])
 
     found = (bounded_sample(docs, key, sample).select(text).mapInArrow(spread, "code long")
-             .groupBy("code").count().filter(F.col("count") >= least).select("code").toPandas())
+             .groupBy("code").count().filter(F.col("count") >= least).select("code").toArrow().to_pandas())
     return np.sort(found["code"].to_numpy(np.int64).view(np.uint64))
 
 

@@ -224,7 +224,7 @@ def train(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
         docs[r["fold"], r["label"]] = r["count"]
     if not docs.sum(0).all():
         return ToxicityModel(np.zeros((2, BUCKETS), np.float32), None)
-    found = rows.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = rows.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = np.zeros(FOLDS * 2 * BUCKETS * 2)
     counts[found["bucket"]] = found["n"]
     counts = counts.reshape(FOLDS, 2, BUCKETS, 2)
@@ -246,7 +246,7 @@ def train(labelled: DataFrame, label: str = "toxic", text: str = "text", key: st
                         yield pd.DataFrame({"label": label, "length": length[best],
                                             "inputs": [a.ravel() for a in laid[best]]})
 
-    chosen = rows.mapInPandas(choose, "label int, length int, inputs array<float>").toPandas()
+    chosen = rows.mapInPandas(choose, "label int, length int, inputs array<float>").toArrow().to_pandas()
     network = Network()
     if len(chosen):
         x = np.stack(chosen["inputs"]).reshape(-1, WINDOW, INPUTS).astype(np.float32)
