@@ -46,6 +46,18 @@ class Thresholds:
     target_tacos: float = 0.08
     roas_cap: float = 5.0
     roas_haircut: float = 0.5
+    # Advertising signals: efficient enough to scale, on some evidence (any of the three) ...
+    scale_min_roas: float = 5.0
+    scale_max_tacos: float = 0.05
+    scale_min_spend: float = 50.0
+    scale_min_clicks: int = 20
+    scale_min_units: int = 3
+    # ... inefficient at a noticeable spend ...
+    inefficient_max_roas: float = 2.0
+    inefficient_min_spend: float = 100.0
+    # ... or healthy; more spend is advised from this ROAS on, too.
+    healthy_min_roas: float = 3.0
+    healthy_max_tacos: float = 0.10
 
     def __post_init__(self) -> None:
         if self.window_days < 1:

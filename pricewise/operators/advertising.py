@@ -47,15 +47,15 @@ SIGNAL_COLUMNS = [
 ]
 
 
-def ad_signals(products: DataFrame, totals: DataFrame) -> DataFrame:
+def ad_signals(products: DataFrame, totals: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Classify each product's advertising efficiency; the first rule wins.
 
     ``products`` is the product opportunity list, live or as stored; missing
     ad totals count as 0.
     """
-    t = totals.select(*SKU, "ads_days", "impressions_60d", "clicks_60d", "ads_spend_60d",
-                      "ads_units_60d", "ads_sales_60d")
-    j = products.join(t, SKU, "left")
+    spent = totals.select(*SKU, "ads_days", "impressions_60d", "clicks_60d", "ads_spend_60d",
+                          "ads_units_60d", "ads_sales_60d")
+    j = products.join(spent, SKU, "left")
     zero = F.lit(0)
     spend_c = F.coalesce("ads_spend_60d", zero).cast(MONEY_SUM)
     clicks_c = F.coalesce("clicks_60d", zero).cast("bigint")
@@ -70,10 +70,11 @@ def ad_signals(products: DataFrame, totals: DataFrame) -> DataFrame:
         "roas": div_pos(sales_c, spend_c), "tacos": div_pos(spend_c, "current_revenue_60d")})
     spend, roas, tacos = F.col("ads_spend_60d"), F.col("roas"), F.col("tacos")
     no_ads = spend == 0
-    under = ((roas >= 5) & (tacos <= 0.05) &
-             ((spend >= 50) | (F.col("clicks_60d") >= 20) | (F.col("ads_units_60d") >= 3)))
-    ineff = (roas < 2) & (spend >= 100)
-    healthy = (roas >= 3) & (tacos <= 0.10)
+    under = ((roas >= t.scale_min_roas) & (tacos <= t.scale_max_tacos) &
+             ((spend >= t.scale_min_spend) | (F.col("clicks_60d") >= t.scale_min_clicks) |
+              (F.col("ads_units_60d") >= t.scale_min_units)))
+    ineff = (roas < t.inefficient_max_roas) & (spend >= t.inefficient_min_spend)
+    healthy = (roas >= t.healthy_min_roas) & (tacos <= t.healthy_max_tacos)
 
     def rule(values):
         return (F.when(no_ads, values[0]).when(under, values[1]).when(ineff, values[2])
@@ -109,7 +110,7 @@ def ad_opportunities(signals: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) ->
     conservative = F.when(roas.isNotNull(), F.least(roas, F.lit(t.roas_cap)) * t.roas_haircut)
     target_spend = F.when(rev > 0, rev * target).otherwise(F.lit(0.0))
     additional = F.greatest(F.lit(0.0), target_spend - spend)
-    passes = F.coalesce((roas >= 3) & (tacos < target) & (spend > 0) & (rev > 0), F.lit(False))
+    passes = F.coalesce((roas >= t.healthy_min_roas) & (tacos < target) & (spend > 0) & (rev > 0), F.lit(False))
     expands = passes & (additional > 0)
     j = signals.withColumnRenamed("revenue_opportunity_60d", "pricing_revenue_opportunity_60d") \
         .withColumns({

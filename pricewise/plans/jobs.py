@@ -126,7 +126,7 @@ def refresh_ad_opportunities(spark: SparkSession, ads: DataFrame, store: str,
     from pricewise.operators import advertising
     products = st.read_snapshot(spark, store, DASHBOARD, "products")
     totals = advertising.ads_window_totals(ads, thresholds.window_days)
-    return advertising.ad_opportunities(advertising.ad_signals(products, totals), thresholds)
+    return advertising.ad_opportunities(advertising.ad_signals(products, totals, thresholds), thresholds)
 
 
 # -- append-only history tables ---------------------------------------------

@@ -172,7 +172,7 @@ class PricingRun:
 
     def signals(self, products: DataFrame | None = None) -> DataFrame:
         return advertising.ad_signals(self.products if products is None else products,
-                                      self.ad_totals)
+                                      self.ad_totals, self.t)
 
     def ad_opportunities(self, products: DataFrame | None = None) -> DataFrame:
         return advertising.ad_opportunities(self.signals(products), self.t)
