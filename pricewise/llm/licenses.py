@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +28,78 @@ NOTICES = {
                  "provided that the following conditions are met",
 }
 
-_WORD = re.compile(r"\w+")
+_GNU = ("it under the terms of the GNU {} License as published by the Free Software Foundation; either version {} of the "
+        "License, or (at your option) any later version")
+_CREATIVE = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+             "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+             "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def known_notices() -> list[tuple[str, str]]:
+    """SPDX identifier and text of every known notice: short lines, standard headers and full texts.
+
+    The GNU Affero, Eclipse and Creative Commons Attribution licenses are known by
+    their headers and opening words, not by their full texts.
+    """
+    found = list(NOTICES.items())
+    found.append(("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except '
+                                "in compliance with the License. You may obtain a copy of the License at"))
+    for short, name, versions in (("GPL", "General Public", "1 2 3"), ("LGPL", "Library General Public", "2"),
+                                  ("LGPL", "Lesser General Public", "2.1 3"), ("AGPL", "Affero General Public", "3")):
+        for version in versions.split():
+            spdx = f"{short}-{version if '.' in version else version + '.0'}"
+            found += [(spdx, _GNU.format(name, version)),
+                      (spdx, _GNU.format(name, version).replace("either version", "version").split(", or")[0]),
+                      (spdx, f"This work is licensed under the GNU {name} License, version {version}.")]
+    found += [("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+              ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution"),
+              ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0 which is available at"),
+              ("EPL-1.0", "Eclipse Public License - v 1.0"), ("EPL-2.0", "Eclipse Public License - v 2.0"),
+              ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to "
+                          "this work under CC0 1.0"),
+              ("CC0-1.0", "Licensed under CC0 1.0.")]
+    for short, name in _CREATIVE.items():
+        for version, reach in (("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")):
+            found += [(f"CC-{short}-{version}", f"Licensed under CC {short} {version}."),
+                      (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {reach} License."),
+                      (f"CC-{short}-{version}", f"the terms and conditions of this Creative Commons {name} {version} {reach} Public License")]
+    texts = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return list(dict.fromkeys(found + [(path.stem, path.read_text("utf-8")) for path in texts]))
+
+
+_PLAIN = re.compile(r"\w+")
+_WORD = re.compile(r"v?\d+(?:\.\d+)*(?!\w)|non[- ]?commercial|share[- ]?alike|no[- ]?deriv(?:ative)?s|\w+", re.IGNORECASE)
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)*")
+
+# Words that tell one license from another; version numbers do too.
+_TELLING = frozenset(
+    "apache mit gnu general lesser affero gpl lgpl agpl documentation mozilla mpl eclipse epl artistic boost bsd isc python "
+    "creative cc cc0 noncommercial nc sharealike sa noderivatives nd endorse advertising appear included unencumbered "
+    "misrepresented".split())
+# In longer texts, only the title tells: sections and appendices name other licenses.
+_LONG, _TITLE = 400, 8
+
+
+def _split(text: str) -> tuple[list[str], list[tuple[int, int]], list[bool]]:
+    """Words in lower case with versions in one form (``v2.0`` is ``2``), their places, and whether each tells licenses apart."""
+    words, spans, telling = [], [], []
+    for m in _WORD.finditer(text):
+        word = m.group().lower()
+        version = _VERSION.fullmatch(word)
+        if version:
+            before = words[-1] if words else ""
+            telling.append("." in word or word[0] == "v" or before in _TELLING or before in ("version", "v", "by"))
+            word = version.group(1)
+        else:
+            if word[:2] in ("no", "sh"):
+                word = re.sub("[- ]", "", word).replace("noderivs", "noderivatives")
+            telling.append(word in _TELLING)
+            if word == "general" and words and words[-1] == "library":
+                telling[-2] = True
+        words.append(word)
+        spans.append(m.span())
+    return words, spans, telling
+
 
 FOUND = ArrayType(StructType([StructField("license", StringType()), StructField("coverage", DoubleType()),
                               StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -78,51 +151,67 @@ def patience_align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
 
 class _Notice:
     def __init__(self, name: str, text: str, least: float):
-        self.name, self.words = name, _WORD.findall(text.lower())
+        self.name = name
+        self.words, _, telling = _split(text)
         self.missing = int((1 - least) * len(self.words) + 1e-9)
+        self.head = len(self.words) if len(self.words) <= _LONG else _TITLE
+        self.telling = {w for w, t in zip(self.words[:self.head], telling) if t}
+        self.known = set(self.words)
         common = Counter(self.words)
-        # So many words that a match of enough coverage has at least one of them.
-        self.keys, spare = [], 0
-        for word in sorted(common, key=lambda w: (-len(w), w)):
-            if spare <= self.missing:
-                self.keys.append(word)
-                spare += common[word]
-
-    def find(self, words: list[str]) -> list[tuple[float, int, int]]:
-        """Coverage, first and last word of each place that matches, left to right."""
+        self.plain = {w: n for w, n in common.items() if w.isalpha() and w not in ("noncommercial", "sharealike", "noderivatives")}
+        self.needed = self.telling & self.plain.keys()
+        # Every match has one of the keys: a word it must have, or so many words that enough coverage includes one.
+        self.keys, spare = {max(self.needed, key=lambda w: (-common[w], len(w), w))} if self.needed else set(), 0
+        if not self.needed:
+            for word in sorted(common, key=lambda w: (-len(w), w)):
+                if spare <= self.missing:
+                    self.keys.add(word)
+                    spare += common[word]
+
+    def likely(self, bag: set[str], size: int) -> bool:
+        """Whether a text of ``size`` words, all in ``bag``, can have this notice."""
+        return (self.needed <= bag and size >= len(self.words) - self.missing
+                and sum(n for w, n in self.plain.items() if w not in bag) <= self.missing)
+
+    def find(self, words: list[str], telling: list[bool]) -> list[tuple[int, int, int]]:
+        """Matching words, first and last word of each place that matches, left to right."""
         n, found, done = len(self.words), [], 0
-        keys = set(self.keys)
+        shared = [0, *accumulate(w in self.known for w in words)]
         for i, word in enumerate(words):
-            if i < done or word not in keys:
+            if i < done or word not in self.keys:
                 continue
             at = self.words.index(word)
-            low = max(done, i - at - self.missing - 1)
-            matched = patience_align(words[low:i - at + n + self.missing + 1], self.words)
+            low, high = max(done, i - at - self.missing - 1), min(len(words), i - at + n + self.missing + 1)
+            if shared[high] - shared[low] < n - self.missing:
+                continue
+            matched = patience_align(words[low:high], self.words)
             if len(matched) >= n - self.missing:
-                found.append((len(matched) / n, low + matched[0][0], low + matched[-1][0]))
+                found.append((len(matched), low + matched[0][0], low + matched[-1][0]))
                 done = found[-1][2] + 1
         return found
 
 
-def scan_licenses(docs: DataFrame, text: str = "text", notices: dict[str, str] = NOTICES, least: float = 0.8) -> DataFrame:
+def scan_licenses(docs: DataFrame, text: str = "text", notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """Add ``licenses``: every notice found in each whole text.
 
     A notice is found where at least ``least`` of its words align, in order and
-    in any case. Each has its name, the share of its words present, and the
-    characters from ``start`` to ``end``. Where two notices overlap, the one with
-    more matching words counts. A text that is null, empty or without notices has
-    an empty list.
+    in any case. Each notice has its name, the share of its words present, and the characters from
+    ``start`` to ``end``. Where two notices overlap, the one with more matching
+    words counts. A text that is null, empty or without notices has an empty
+    list. Without ``notices``, all of :func:`known_notices` are looked for.
     """
+    table = known_notices() if notices is None else list(notices.items())
+    shared = docs.sparkSession.sparkContext.broadcast([_Notice(name, body, least) for name, body in table])
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        known, rows = [_Notice(k, v, least) for k, v in notices.items()], []
+        rows = []
         for value in batch.column(text):
             body = value.as_py() or ""
-            lowered = body.lower()
-            likely = [n for n in known if any(k in lowered for k in n.keys)]
-            spans = [m.span() for m in _WORD.finditer(body)] if likely else []
-            words = [body[a:b].lower() for a, b in spans]
-            hits = [(share * len(n.words), n.name, share, a, b) for n in likely for share, a, b in n.find(words)]
+            plain = _PLAIN.findall(body.lower())
+            bag = set(plain)
+            likely = [n for n in shared.value if n.likely(bag, len(plain))]
+            words, spans, telling = _split(body) if likely else ([], [], [])
+            hits = [(same, n.name, same / len(n.words), a, b) for n in likely for same, a, b in n.find(words, telling)]
             kept: list[tuple] = []
             for hit in sorted(hits, key=lambda h: (-h[0], -h[2], h[3])):
                 if all(hit[4] < k[3] or hit[3] > k[4] for k in kept):

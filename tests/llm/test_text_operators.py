@@ -263,6 +263,27 @@ def test_licenses_are_found_where_they_stand(documents, odd):
     assert {len(r["licenses"]) for r in licenses.scan_licenses(odd).collect()} == {0}
 
 
+def found_licenses(documents, texts):
+    found = by_id(licenses.scan_licenses(documents(texts)))
+    return [[x["license"] for x in found[i + 1]["licenses"]] for i in range(len(texts))]
+
+
+def test_standard_headers_and_full_texts_are_known(documents):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} License as "
+              "published by\n# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        header.format("General Public", 3): "GPL-3.0",
+        header.format("Lesser General Public", "2.1"): "LGPL-2.1",
+        header.format("Affero General Public", 3): "AGPL-3.0",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided "
+        "that the above copyright notice and this permission notice appear in all copies. " + dict(licenses.known_notices())["ISC"][200:]: "ISC",
+        "To the extent possible under law, Ann has waived all copyright and related or neighboring rights to this work under CC0 1.0": "CC0-1.0",
+        dict(licenses.known_notices())["Unlicense"].replace("For more information", "More"): "Unlicense",
+        "Preface\n" + dict(licenses.known_notices())["GPL-2.0"].replace("Boston", "Cambridge"): "GPL-2.0",
+    }
+    assert found_licenses(documents, list(texts)) == [[name] for name in texts.values()]
+
+
 # -- mixing --------------------------------------------------------------------
 
 
