@@ -185,17 +185,27 @@ class _Notice:
             if shared[high] - shared[low] < n - self.missing:
                 continue
             matched = patience_align(words[low:high], self.words)
-            if len(matched) >= n - self.missing:
+            if len(matched) >= n - self.missing and self._same(words, telling, low, matched):
                 found.append((len(matched), low + matched[0][0], low + matched[-1][0]))
                 done = found[-1][2] + 1
         return found
 
+    def _same(self, words: list[str], telling: list[bool], low: int, matched: list[tuple[int, int]]) -> bool:
+        """Whether the place has all words that tell this license from others, and none of another license."""
+        head = [(a, b) for a, b in matched if b < self.head]
+        if not head:
+            return not self.telling
+        place = range(low + head[0][0], low + head[-1][0] + 1)
+        return self.telling <= {self.words[b] for _, b in head} and all(words[i] in self.telling for i in place if telling[i])
+
 
 def scan_licenses(docs: DataFrame, text: str = "text", notices: dict[str, str] | None = None, least: float = 0.8) -> DataFrame:
     """Add ``licenses``: every notice found in each whole text.
 
     A notice is found where at least ``least`` of its words align, in order and
-    in any case. Each notice has its name, the share of its words present, and the characters from
+    in any case. Words that tell licenses apart, such as names, versions and
+    ``NC``, must all be there, and none of another license between them. Each
+    notice has its name, the share of its words present, and the characters from
     ``start`` to ``end``. Where two notices overlap, the one with more matching
     words counts. A text that is null, empty or without notices has an empty
     list. Without ``notices``, all of :func:`known_notices` are looked for.

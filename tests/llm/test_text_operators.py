@@ -284,6 +284,19 @@ def test_standard_headers_and_full_texts_are_known(documents):
     assert found_licenses(documents, list(texts)) == [[name] for name in texts.values()]
 
 
+def test_words_that_tell_licenses_apart_must_match(documents):
+    texts = {
+        "Licensed under CC BY 4.0.": ["CC-BY-4.0"],
+        "This work is licensed under the GNU General Public License, version 2.": ["GPL-2.0"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA-4.0"],
+        "This work is licensed under the GNU General Public License, version 9.": [],
+        "Licensed under the Apache License, v2.0": ["Apache-2.0"],
+    }
+    assert found_licenses(documents, list(texts)) == list(texts.values())
+    only = {"CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0."}
+    assert licenses.scan_licenses(documents(["Licensed under CC BY 4.0."]), notices=only).first()["licenses"] == []
+
+
 # -- mixing --------------------------------------------------------------------
 
 
