@@ -7,8 +7,6 @@ weights.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -80,19 +78,23 @@ def with_topics(docs: DataFrame, centres: np.ndarray, text: str = "text") -> Dat
     return add_columns(docs, compute, [StructField("tokens", LongType()), StructField("topic", LongType())])
 
 
-def tempered_targets(docs: DataFrame, powers: dict[str, float], tokens: str = "tokens", largest: int = 1_000) -> Targets:
-    """Target shares for each column: its share of tokens to a power, scaled to one.
+def _label(column: str) -> Column:
+    """The column's value as text that also tells null from every value, so that plain joins match it."""
+    return F.coalesce(F.concat(F.lit("="), F.col(column).cast("string")), F.lit(""))
+
 
-    A power under 1 raises small values and lowers large ones. The ``largest``
-    values of a column have shares of their own; the others, and nulls, share one.
+def tempered_targets(docs: DataFrame, powers: dict[str, float], tokens: str = "tokens") -> dict[str, DataFrame]:
+    """Table of ``value`` and target ``share`` for each column: its share of tokens to a power, scaled to one.
+
+    A power under 1 raises small values and lowers large ones. Every value with
+    tokens has a share of its own, and so has null.
     """
-    targets: Targets = {}
+    targets = {}
     for column, power in powers.items():
-        totals = docs.filter(F.col(column).isNotNull()).groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(tokens).alias("n"))
-        top = {r["value"]: float(r["n"]) for r in totals.orderBy(F.desc("n"), "value").limit(largest).collect() if r["n"]}
-        rest = float(docs.agg(F.sum(tokens)).first()[0] or 0) - sum(top.values())
-        shares = {v: n ** power for v, n in top.items()} | ({None: rest ** power} if rest > 0 else {})
-        targets[column] = {v: n / sum(shares.values()) for v, n in shares.items()}
+        totals = docs.groupBy(F.col(column).cast("string").alias("value")).agg(F.sum(tokens).alias("n")).filter("n > 0")
+        raised = stored(totals.select("value", F.pow("n", F.lit(float(power))).alias("share")), "mixing-targets")
+        total = raised.agg(F.sum("share")).first()[0] or 1.0
+        targets[column] = raised.withColumn("share", F.col("share") / F.lit(total))
     return targets
 
 
@@ -123,60 +125,98 @@ def rake(cells: pd.DataFrame, targets: Targets, rounds: int = 200, tolerance: fl
     return factor
 
 
-@dataclass
-class Mixture:
-    """Factor of each combination of values, and the targets it was raked to."""
-
-    cells: pd.DataFrame
-    targets: Targets
+def _rake_tables(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = 200, tolerance: float = 1e-6) -> DataFrame:
+    """:func:`rake` for any number of cells: adds ``weight``, the product of one factor for each value.
 
+    Factors stay in tables. Each step sums the cells by one column, with the
+    factors of the others joined to them, and sets that column's factors anew.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0
+    factors, goals = {}, {}
+    for column, shares in targets.items():
+        there = cells.groupBy(column).agg(F.sum("tokens").alias("n")).filter("n > 0").join(shares, column, "left").fillna(0.0, ["share"])
+        there = stored(there.select(column, "share"), "mixing-goals")
+        scale = total / max(there.agg(F.sum("share")).first()[0] or 0.0, 1e-300)
+        goals[column] = there.select(column, (F.col("share") * F.lit(scale)).alias("goal"))
+        factors[column] = there.select(column, F.lit(1.0).alias(f"_{column}"))
+
+    def weighted() -> DataFrame:
+        found = cells
+        for column, factor in factors.items():
+            found = found.join(factor, column, "left")
+        return found.fillna(1.0, [f"_{c}" for c in factors])
 
-def _pooled(column: str, shares: dict[str | None, float]) -> Column:
-    """The column's value as text if it has a target of its own, else null."""
-    value = F.col(column).cast("string")
-    return F.when(value.isin([v for v in shares if v is not None]), value)
+    for _ in range(rounds):
+        off = 0.0
+        for column in targets:
+            own, others = F.col(f"_{column}"), F.col("tokens").cast("double")
+            for other in targets:
+                others = others * F.col(f"_{other}") if other != column else others
+            now = weighted().groupBy(column).agg(F.sum(others).alias("now"), F.max(own).alias("old"))
+            new = F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(F.col("old"))
+            step = stored(now.join(goals[column], column).select(column, new.alias(f"_{column}"), "old"), "mixing-factors")
+            moved = step.filter("old > 0").agg(F.max(F.abs(own / F.col("old") - 1))).first()[0]
+            off, factors[column] = max(off, moved or 0.0), step.drop("old")
+        if off < tolerance:
+            break
+    weight = F.lit(1.0)
+    for column in targets:
+        weight = weight * F.col(f"_{column}")
+    return weighted().select(*cells.columns, weight.alias("weight"))
 
 
-def fit_mixture(docs: DataFrame, targets: Targets, tokens: str = "tokens") -> Mixture:
-    """Total tokens by combination on the executors and rake the totals.
+def fit_mixture(docs: DataFrame, targets: dict[str, DataFrame], tokens: str = "tokens", local: int = 200_000) -> DataFrame:
+    """Total tokens by combination of values and rake the totals to the targets.
 
-    There are at most as many combinations as the product of the targets' sizes.
+    Returns a row for each combination: its values as labels, ``tokens`` and
+    ``weight``. Up to ``local`` combinations are raked in memory, which takes
+    seconds; more are raked as tables.
     """
-    cells = (docs.groupBy(*[_pooled(c, shares).alias(c) for c, shares in targets.items()])
-             .agg(F.sum(tokens).alias("tokens")).orderBy(*targets).toArrow().to_pandas())
-    return Mixture(cells.assign(weight=rake(cells, targets)), targets)
-
-
-def calibrated(cells: pd.DataFrame, share: float) -> np.ndarray:
-    """Probabilities in proportion to the cells' weights, at most 1, that keep ``share`` of all tokens."""
-    tokens, weight = cells["tokens"].to_numpy(float), cells["weight"].to_numpy(float)
-    low, high = 0.0, 1 / max(weight[weight > 0].min(initial=1.0), 1e-9)
-    for _ in range(100):
-        scale = (low + high) / 2
-        low, high = (scale, high) if (tokens * np.minimum(1, scale * weight)).sum() < share * tokens.sum() else (low, scale)
-    return np.minimum(1, high * weight)
+    spark = docs.sparkSession
+    cells = stored(docs.groupBy(*[_label(c).alias(c) for c in targets]).agg(F.coalesce(F.sum(tokens), F.lit(0)).alias("tokens")), "mixing-cells")
+    labelled = {c: t.select(_label("value").alias(c), "share") for c, t in targets.items()}
+    if cells.count() > local:
+        return stored(_rake_tables(cells, labelled), "mixing-weights")
+    found = cells.toArrow().to_pandas().sort_values(list(targets), ignore_index=True)
+    # Only values that occur matter, and there are no more of them than cells.
+    shares = {c: t.join(cells.select(c).distinct(), c, "left_semi").toArrow().to_pydict() for c, t in labelled.items()}
+    weight = rake(found, {c: dict(zip(t[c], t["share"])) for c, t in shares.items()})
+    table = pa.Table.from_pandas(found.assign(weight=weight), preserve_index=False)
+    return spark.createDataFrame(table) if len(found) else cells.withColumn("weight", F.lit(1.0))
+
+
+def calibrated(cells: DataFrame, share: float) -> float:
+    """Scale at which probabilities ``min(1, scale * weight)`` keep ``share`` of all tokens.
+
+    Starts as if no probability reached 1, then takes the cells that do as kept
+    whole and scales the others for the rest, until no more cells reach 1.
+    """
+    scale = 0.0
+    while True:
+        whole = F.col("weight") * F.lit(scale) >= 1
+        total, kept, rest = cells.agg(F.sum("tokens"), F.sum(F.when(whole, F.col("tokens")).otherwise(0)),
+                                      F.sum(F.when(whole, 0.0).otherwise(F.col("tokens") * F.col("weight")))).first()
+        if not rest or (share * total - kept) / rest <= scale * (1 + 1e-12):
+            return scale
+        scale = (share * total - kept) / rest
 
 
-def sample_documents(docs: DataFrame, mixture: Mixture, share: float = 0.5, key: str = "doc_id", seed: int = 0) -> DataFrame:
+def sample_documents(docs: DataFrame, mixture: DataFrame, share: float = 0.5, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``weight``, ``probability`` and ``kept``; about ``share`` of all tokens are kept.
 
-    Probabilities are in proportion to the weights, so kept tokens have the
-    target shares, except that a combination too scarce for its target is kept
-    whole. The choice depends on ``key`` and ``seed`` only: a rerun, or a repeated
-    row, gets the same answer.
+    ``mixture`` is the result of :func:`fit_mixture`. Probabilities are in
+    proportion to the weights, so kept tokens have the target shares, except that
+    a combination too scarce for its target is kept whole. The choice depends on
+    ``key`` and ``seed`` only: a rerun, or a repeated row, gets the same answer.
     """
-    spark = docs.sparkSession
-    cells = mixture.cells.assign(probability=calibrated(mixture.cells, share))
-    names = [f"_{c}" for c in mixture.targets]
-    table = spark.createDataFrame(
-        [(*(None if pd.isna(v) else v for v in row[:-2]), *map(float, row[-2:])) for row in cells[[*mixture.targets, "weight", "probability"]].itertuples(index=False)],
-        ", ".join(f"{n} string" for n in names) + ", _weight double, _probability double")
-    match = [_pooled(c, shares).eqNullSafe(F.col(n)) for (c, shares), n in zip(mixture.targets.items(), names)]
+    columns = [c for c in mixture.columns if c not in ("tokens", "weight")]
+    scale = calibrated(mixture, share)
+    table = mixture.select(*[F.col(c).alias(f"_{c}") for c in columns], F.col("weight").alias("_weight"))
     chance = F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     kept = docs.drop("weight", "probability", "kept")
-    return (kept.join(table, on=match, how="left")
-            .select(*[kept[c] for c in kept.columns], F.coalesce("_weight", F.lit(0.0)).alias("weight"),
-                    F.coalesce("_probability", F.lit(0.0)).alias("probability"))
+    return (kept.join(table, on=[_label(c) == F.col(f"_{c}") for c in columns], how="left")
+            .select(*[kept[c] for c in kept.columns], F.coalesce("_weight", F.lit(0.0)).alias("weight"))
+            .withColumn("probability", F.least(F.lit(1.0), F.col("weight") * F.lit(scale)))
             .withColumn("kept", chance < F.col("probability")))
 
 

@@ -313,6 +313,22 @@ def test_raked_shares_match_targets(documents, odd):
     assert mixing.mix_to_targets(odd.filter("false"), {"source": 0.5}).count() == 0
 
 
+def test_every_source_has_its_own_target(spark):
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('s', id % 1500) AS source", "if(id % 2 = 0, 'x', 'y') AS lang", "10L AS tokens")
+    found = mixing.fit_mixture(docs, mixing.tempered_targets(docs, {"source": 0.5})).toArrow()["weight"].to_pylist()
+    assert len(found) == 1500 and found == pytest.approx([1.0] * 1500)
+
+
+def test_tables_are_raked_like_cells_in_memory(spark):
+    rows = [(i, None if i % 5 == 0 else f"s{i % 5}", "xyz"[i % 7 % 3], 1 + i * i % 50) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, tokens long")
+    targets = mixing.tempered_targets(docs, {"source": 0.5, "lang": 0.7})
+    weights = [{(r["source"], r["lang"]): r["weight"] for r in mixing.fit_mixture(docs, targets, local=n).collect()} for n in (0, 1_000)]
+    assert weights[0] == pytest.approx(weights[1], rel=1e-4)
+    sampled = mixing.sample_documents(docs, mixing.fit_mixture(docs, targets), 0.5).collect()
+    assert sum(r["tokens"] * r["probability"] for r in sampled) == pytest.approx(sum(r["tokens"] for r in sampled) / 2)
+
+
 # -- pipeline ------------------------------------------------------------------
 
 
