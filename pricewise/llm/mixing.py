@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField
+from pyspark.sql.types import BinaryType, LongType, StructField
 
 from pricewise.llm.textops import add_columns, bounded_sample, split_words, stored, text_slices
 
@@ -21,61 +21,87 @@ Targets = dict[str, dict[str | None, float]]
 _WORD_BUCKETS = 512
 
 
-def _word_shares(part: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word counts of the texts of a slice, and their unit vectors over hashed words."""
-    w = split_words(part, lower=True)
-    bucket = (w.code % np.uint64(_WORD_BUCKETS)).astype(np.int64)
-    counts = np.bincount(w.row * _WORD_BUCKETS + bucket, minlength=len(part) * _WORD_BUCKETS).reshape(len(part), -1)
-    vectors = np.sqrt(counts)
-    return w.counts(), vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Add ``tokens`` (words of the whole text) and ``words``, their counts by hashed word as 32-bit integers."""
 
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        tokens, words = [], []
+        for part in text_slices(batch.column(text)):
+            w = split_words(part, lower=True)
+            bucket = (w.code % np.uint64(_WORD_BUCKETS)).astype(np.int64)
+            counts = np.bincount(w.row * _WORD_BUCKETS + bucket, minlength=len(part) * _WORD_BUCKETS).reshape(len(part), -1)
+            tokens.append(w.counts())
+            words += [row.tobytes() for row in counts.astype(np.uint32)]
+        return {"tokens": pa.array(np.concatenate(tokens)), "words": pa.array(words, pa.binary())}
 
-def topic_centres(docs: DataFrame, text: str = "text", key: str = "doc_id", topics: int = 8, max_rows: int = 4_000) -> np.ndarray:
-    """Centres of ``topics`` clusters of word use (spherical k-means).
+    return add_columns(docs, compute, [StructField("tokens", LongType()), StructField("words", BinaryType())])
 
-    Fitted on about ``max_rows`` rows, chosen by a hash of ``key``; only their
-    word vectors reach the caller.
-    """
 
-    def vectors(batches):
-        for batch in batches:
-            for part in text_slices(batch.column(0)):
-                found = _word_shares(part)[1].astype(np.float32)
-                yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.list_(pa.float32()))], ["vector"])
+def _vectors(words: pa.Array) -> np.ndarray:
+    """Unit vectors of the square roots of word counts."""
+    counts = np.frombuffer(b"".join(words.to_pylist()), np.uint32).reshape(len(words), _WORD_BUCKETS)
+    return _unit(np.sqrt(counts))
+
 
-    found = bounded_sample(docs, key, max_rows).select(text).mapInArrow(vectors, "vector array<float>").toArrow().to_pandas()["vector"]
+def _unit(x: np.ndarray) -> np.ndarray:
+    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+
+
+def _first_centres(docs: DataFrame, key: str, topics: int, max_rows: int = 4_000) -> np.ndarray:
+    """Documents far from each other, out of about ``max_rows``, for the rounds over all documents to start from."""
+    found = bounded_sample(docs, key, max_rows).select("words").toArrow()["words"].combine_chunks()
     if not len(found):
-        return np.zeros((topics, _WORD_BUCKETS), np.float32)
-    x = np.stack(found)
+        return np.zeros((topics, _WORD_BUCKETS))
+    x = _vectors(found)
     x = x[np.lexsort(x.T[:4])]
     centres = x[[0]]
     while len(centres) < topics:
         centres = np.vstack([centres, x[(x @ centres.T).max(1).argmin()]])
-    for _ in range(20):
-        nearest = (x @ centres.T).argmax(1)
-        for k in range(topics):
-            if (nearest == k).any():
-                centres[k] = x[nearest == k].sum(0)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
     return centres
 
 
-def with_topics(docs: DataFrame, centres: np.ndarray, text: str = "text") -> DataFrame:
-    """Add ``tokens`` (words of the whole text) and ``topic``, the number of the nearest centre.
+def topic_centres(docs: DataFrame, key: str = "doc_id", topics: int = 8, rounds: int = 20) -> np.ndarray:
+    """Centres of ``topics`` clusters of word use (spherical k-means) over all documents.
+
+    ``docs`` has the columns of :func:`with_word_counts`. Each round sums the
+    vectors nearest to each centre on the executors; only the sums reach the caller.
+    """
+    centres = _first_centres(docs, key, topics)
+    for _ in range(rounds):
+        shared = docs.sparkSession.sparkContext.broadcast(centres)
+
+        def sums(batches, shared=shared):
+            total = np.zeros((topics, _WORD_BUCKETS))
+            for batch in batches:
+                x = _vectors(batch.column(0))
+                nearest = (x @ shared.value.T).argmax(1)
+                for k in range(topics):
+                    total[k] += x[nearest == k].sum(0)
+            yield pa.RecordBatch.from_arrays([pa.array(range(topics)), pa.array(list(total))], ["topic", "total"])
+
+        parts = docs.select("words").mapInArrow(sums, "topic long, total array<double>")
+        added = parts.select("topic", F.posexplode("total")).groupBy("topic", "pos").agg(F.sum("col").alias("total")).toArrow()
+        total = np.zeros((topics, _WORD_BUCKETS))
+        total[added["topic"].to_numpy(), added["pos"].to_numpy()] = added["total"].to_numpy()
+        # Rounded, so that the order of the sums does not show.
+        moved = np.where(total.any(1, keepdims=True), _unit(total), centres).round(9)
+        settled, centres = np.abs(moved - centres).max() < 1e-8, moved
+        if settled:
+            break
+    return centres
+
+
+def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``topic``, the number of the nearest centre, to documents with word counts.
 
-    A null or empty text has no tokens and topic 0.
+    A null or empty text has topic 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(centres)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tokens, topic = [], []
-        for part in text_slices(batch.column(text)):
-            n, vectors = _word_shares(part)
-            tokens.append(n)
-            topic.append((vectors @ shared.value.T).argmax(1))
-        return {"tokens": pa.array(np.concatenate(tokens)), "topic": pa.array(np.concatenate(topic))}
+        return {"topic": pa.array((_vectors(batch.column("words")) @ shared.value.T).argmax(1))}
 
-    return add_columns(docs, compute, [StructField("tokens", LongType()), StructField("topic", LongType())])
+    return add_columns(docs, compute, [StructField("topic", LongType())])
 
 
 def _label(column: str) -> Column:
@@ -228,5 +254,6 @@ def mix_to_targets(docs: DataFrame, powers: dict[str, float], share: float = 0.5
     ``probability`` and ``kept``. An empty table gives an empty one.
     """
     chosen = docs.select(key, text, *[c for c in powers if c != "topic"])
-    facts = stored(with_topics(chosen, topic_centres(chosen, text, key), text).drop(text), "mixing-facts")
+    counted = stored(with_word_counts(chosen, text).drop(text), "mixing-words")
+    facts = stored(with_topics(counted, topic_centres(counted, key)).drop("words"), "mixing-facts")
     return sample_documents(facts, fit_mixture(facts, tempered_targets(facts, powers)), share, key)

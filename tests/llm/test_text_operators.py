@@ -329,6 +329,17 @@ def test_tables_are_raked_like_cells_in_memory(spark):
     assert sum(r["tokens"] * r["probability"] for r in sampled) == pytest.approx(sum(r["tokens"] for r in sampled) / 2)
 
 
+def test_topic_centres_are_means_of_all_documents(spark):
+    docs = spark.range(9_000).selectExpr("id AS doc_id", "concat_ws(' ', if(id % 2 = 0, 'cat dog', 'tax law'), id % 977) AS text")
+    counted = mixing.with_word_counts(docs).cache()
+    centres = mixing.topic_centres(counted, topics=2)
+    found = mixing.with_topics(counted, centres).toArrow()
+    x = mixing._vectors(found["words"].combine_chunks())
+    for k in (0, 1):
+        total = x[found["topic"].to_numpy() == k].sum(0)
+        assert centres[k] == pytest.approx(total / np.linalg.norm(total), abs=1e-6)
+
+
 # -- pipeline ------------------------------------------------------------------
 
 
