@@ -17,8 +17,13 @@ from pricewise.llm.textops import fold, stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no text, or no letter in it."""
+    """Drop documents whose language cannot be told: no text, or no letter in it.
+
+    If no document has a ``lang`` to learn from, those with a letter are kept all the same.
+    """
     model = language.train(docs.filter(fold("doc_id", 5) != 0))
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs.select("doc_id", "text", "lang", "source", "n_chars"), model)
     return found.filter(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 
@@ -31,16 +36,16 @@ def harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def unlike(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = shingle_join.similar_groups(docs)
+    """Keep the document with the smallest id of each group of near duplicates, and all without an id."""
+    groups = shingle_join.similar_groups(docs.filter("doc_id IS NOT NULL"))
     first = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionAll(docs.filter("doc_id IS NULL"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents so that sources, languages and topics have flatter shares."""
-    kept = mixing.mix_to_targets(docs, MIXING_POWERS).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Sample documents so that sources, languages and topics have flatter shares; keep all without an id."""
+    kept = mixing.mix_to_targets(docs.filter("doc_id IS NOT NULL"), MIXING_POWERS).filter("kept").select("doc_id").distinct()
+    return docs.join(kept, "doc_id", "left_semi").unionAll(docs.filter("doc_id IS NULL"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -353,3 +353,14 @@ def test_pipeline_stages_keep_columns(spark, odd, sf0001):
         if k < len(corpus_pipeline.STAGES) - 1:
             assert out.columns == docs.columns
         assert stage(spark, docs.filter("false"), sf0001).count() == 0
+
+
+def test_pipeline_keeps_documents_without_language_or_id(spark):
+    import corpus_pipeline
+
+    rows = [(1, "some plain words", None, "web", 16), (None, "other words here", None, "web", 16), (3, "12 !?", None, "web", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.identified(spark, docs, "")
+    assert {r["doc_id"] for r in kept.collect()} == {1, None}
+    for stage in (corpus_pipeline.unlike, corpus_pipeline.mixed):
+        assert None in {r["doc_id"] for r in stage(spark, kept, "").collect()}
