@@ -82,7 +82,7 @@ class _Encoder(dict):
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
+def token_encoder(definition: str) -> _Encoder:
     return _Encoder(definition)
 
 
@@ -103,7 +103,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, sepa
     names = ["piece", "start", "length", "ids_crc32", "place"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = token_encoder(definition.value)
         place = count(TaskContext.get().partitionId() << 40)
         for batch in batches:
             rows, source = [], []

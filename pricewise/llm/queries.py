@@ -1,7 +1,7 @@
 """The operators of this package applied to whole tables of a folder.
 
 Each function takes the session and a folder that holds ``documents``,
-``labels`` and ``pages`` as Parquet, and returns one row per document, piece or page.
+``labels`` and ``pages`` as Parquet, and returns one row per document, piece, page or phrase.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import language, licenses, mixing, packing, quality, shingle_join, subword_lm, toxicity, warc
+from pricewise.llm import (collocations, language, licenses, mixing, online_packing, packing, quality, shingle_join, subword_lm,
+                           toxicity, warc)
 from pricewise.llm.textops import fold, stored
 from pricewise.session import fresh_dir
 
@@ -89,3 +90,14 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling weight of every document for flatter shares of sources, languages and topics."""
     return mixing.mix_to_targets(_table(spark, folder, "documents"), MIXING_POWERS)
+
+
+def streamed_sequences(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document laid into full sequences of 2048 tokens in one pass; one row per piece."""
+    path = tokenizer or f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    return online_packing.pack_online(_table(spark, folder, "documents"), path).drop("ids")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most exclusively."""
+    return collocations.collocations(_table(spark, folder, "documents"))
