@@ -3,24 +3,28 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.llm.textops import Words, mix, split_words, stored, text_slices
 
 MAX_WORDS = 4
-# Bits of the filter of frequent words and pairs: 16 MB, whatever the table's size. When very many are
-# frequent it lets more of the others through; these are then counted as well, and dropped.
-FILTER_BITS = 27
+# Bits of the filter of frequent phrases: 32 MB, whatever the table's size. When very many are frequent
+# it lets more of the others through; these are then counted as well, and dropped.
+FILTER_BITS = 28
 # Hashes that a task gathers before it writes them out as sorted runs.
 RUN_HASHES = 4_000_000
 # Phrases a container holds before it bursts, and a task's trie before it writes out its largest subtrees.
 BURST, TRIE_PHRASES = 4096, 1_000_000
+# Bytes of text in which equal phrases are found at once.
+SLICE = 4 << 20
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _PLAIN = np.arange(256, dtype=np.uint8)
@@ -44,7 +48,7 @@ def _pieces(texts: pa.Array) -> tuple[Words, np.ndarray]:
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, Words, np.ndarray]]:
     """For each slice of a batch: the languages of its rows, their hash at each word, its words and which have a successor."""
     at, groups = 0, batch.column(0).to_pylist()
-    for texts in text_slices(batch.column(1)):
+    for texts in text_slices(batch.column(1), SLICE):
         own = groups[at:at + len(texts)]
         at += len(texts)
         seeds = {g: int.from_bytes(hashlib.blake2b(g.encode(), digest_size=8).digest(), "little") for g in set(own)}
@@ -52,10 +56,51 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list, np.ndarray, Words, np
         yield own, np.array([seeds[g] for g in own], np.uint64)[words.row], words, joined
 
 
-def _hashes(seed: np.ndarray, words: Words, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of each word in its language, and of each pair of words that follow one another."""
-    single = mix(words.code ^ seed)
-    return single, mix(single[:-1] * _STEP + words.code[1:])
+def _longer(hashes: np.ndarray, words: Words, at: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the phrases of ``n`` words at some places, from those of their first n-1 words."""
+    return mix(hashes * _STEP + words.code[at + n - 1])
+
+
+def _wanted(single: np.ndarray) -> np.ndarray:
+    """Hashes under which words are marked that are part of a frequent pair."""
+    return mix(single + _STEP)
+
+
+class Filter:
+    """Tells which hashes may be those of frequent phrases: a bit for each hash prefix."""
+
+    def __init__(self, bits: bytes):
+        self.bits = np.frombuffer(bits, np.uint8)
+
+    def __call__(self, hashes: np.ndarray) -> np.ndarray:
+        bit = hashes >> np.uint64(64 - FILTER_BITS)
+        return self.bits[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
+
+
+Counted = tuple[list[np.ndarray], list[np.ndarray]]
+
+
+def words_and_pairs(seed: np.ndarray, words: Words, joined: np.ndarray) -> Counted:
+    """Hashes of all words and pairs of a slice, to be counted."""
+    single, at = mix(words.code ^ seed), np.flatnonzero(joined)
+    return [single, _longer(single[at], words, at, 2)], []
+
+
+def longer_phrases(frequent: Filter, seed: np.ndarray, words: Words, joined: np.ndarray) -> Counted:
+    """Hashes of phrases made of frequent pairs, to be counted, and of the words in those pairs, to be marked."""
+    single, at = mix(words.code ^ seed), np.flatnonzero(joined)
+    hashes = _longer(single[at], words, at, 2)
+    passed = frequent(hashes)
+    at, hashes = at[passed], hashes[passed]
+    follows = np.zeros(len(single) + MAX_WORDS, bool)
+    follows[at] = True
+    marked, counted = np.unique(_wanted(single[np.concatenate([at, at + 1])])), []
+    for n in range(3, MAX_WORDS + 1):
+        on = follows[at + n - 2]
+        at, hashes = at[on], hashes[on]
+        hashes = _longer(hashes, words, at, n)
+        counted.append(hashes)
+    return counted, [marked]
 
 
 def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -66,11 +111,26 @@ def _merged(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def frequent_filter(texts: DataFrame, least: int) -> bytes:
-    """A bit for each of 2**27 hash prefixes, set if a word or pair that occurs ``least`` times has it.
+def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[list[pa.Scalar]]]:
+    """Rows with equal first ``keys`` columns, from batches that are sorted by them."""
+    held = []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = [column[i] for column in batch.columns]
+            if held and row[:keys] != held[0][:keys]:
+                yield held
+                held = []
+            held.append(row)
+    if held:
+        yield held
+
+
+def frequent_filter(texts: DataFrame, least: int, hashes: Callable[[np.ndarray, Words, np.ndarray], Counted]) -> bytes:
+    """A bit for each of 2**28 hash prefixes, set if a hash that occurs ``least`` times has it.
 
-    ``texts`` has a language and a text. Hashes are counted as sorted runs, each
-    of one range of hash prefixes, and merged range by range.
+    ``texts`` has a language and a text; ``hashes`` gives those to count in a slice,
+    and others to mark however often they occur. They are counted as sorted runs,
+    each of one range of hash prefixes, and merged range by range.
     """
     size = texts.agg(F.sum(F.octet_length(texts.columns[1]))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -79,7 +139,10 @@ def frequent_filter(texts: DataFrame, least: int) -> bytes:
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def written() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
+            keys, counts = np.unique(np.concatenate(counted), return_counts=True)
+            if marked:
+                more = np.unique(np.concatenate(marked))
+                keys, counts = _merged(np.concatenate([keys, more]), np.concatenate([counts, np.full(len(more), least)]))
             edges = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
             parts = [p for p in range(1 << bits) if edges[p] < edges[p + 1]]
             counts = counts.astype(np.uint32)
@@ -87,35 +150,25 @@ def frequent_filter(texts: DataFrame, least: int) -> bytes:
                 [pa.array(parts, pa.int32()), *(pa.array([a[edges[p]:edges[p + 1]].tobytes() for p in parts], pa.binary())
                                                 for a in (keys, counts))], ["part", "keys", "counts"])
 
-        held = []
+        counted, marked = [], []
         for batch in batches:
             for _, seed, words, joined in _slices(batch):
-                single, pair = _hashes(seed, words, joined)
-                held += [single, pair[joined]]
-                if sum(map(len, held)) > RUN_HASHES:
+                found = hashes(seed, words, joined)
+                counted += found[0]
+                marked += found[1]
+                if sum(map(len, counted)) > RUN_HASHES:
                     yield written()
-                    held = []
-        if held:
+                    counted, marked = [], []
+        if counted:
             yield written()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def bitmap() -> pa.RecordBatch:
-            keys, counts = _merged(np.frombuffer(b"".join(held[0]), np.uint64), np.frombuffer(b"".join(held[1]), np.uint32).astype(np.int64))
+        for rows in _groups(batches, 1):
+            keys, counts = (np.frombuffer(b"".join(r[i].as_py() for r in rows), kind) for i, kind in ((1, np.uint64), (2, np.uint32)))
+            keys, counts = _merged(keys, counts.astype(np.int64))
             flags = np.zeros(1 << (FILTER_BITS - bits), bool)
             flags[(keys[counts >= least] >> np.uint64(64 - FILTER_BITS)).astype(np.int64) & (len(flags) - 1)] = True
-            return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(flags).tobytes()])], ["part", "bits"])
-
-        part, held = None, ([], [])
-        for batch in batches:
-            for key, *run in zip(*(batch.column(n).to_pylist() for n in ("part", "keys", "counts"))):
-                if key != part and held[0]:
-                    yield bitmap()
-                    held = ([], [])
-                part = key
-                held[0].append(run[0])
-                held[1].append(run[1])
-        if held[0]:
-            yield bitmap()
+            yield pa.RecordBatch.from_arrays([pa.array([rows[0][0].as_py()], pa.int32()), pa.array([np.packbits(flags).tobytes()])], ["part", "bits"])
 
     found = (texts.mapInArrow(runs, "part int, keys binary, counts binary").repartition(tasks, "part").sortWithinPartitions("part")
              .mapInArrow(merge, "part int, bits binary").toArrow())
@@ -151,6 +204,7 @@ class PhraseTrie:
         parent, node, at = None, self.top, 0
         while type(node) is Branch:
             if at == len(phrase):
+                self.size += not node.here
                 node.here += count
                 return
             parent, node = node, node.get(phrase[at])
@@ -189,51 +243,62 @@ def _phrases(node: Branch | Container, start: tuple) -> Iterator[tuple[tuple, in
         yield from _phrases(below, (*start, word))
 
 
-def _slice_phrases(seed: np.ndarray, words: Words, joined: np.ndarray, frequent: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Distinct phrases of one slice whose words and pairs all pass the filter: length, a place of each, and counts.
+def _slice_phrases(seed: np.ndarray, words: Words, joined: np.ndarray, frequent: Filter) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Distinct phrases of one slice that pass the filter: their length, a place of each, and their counts.
 
-    Phrases get numbers level by level: one of k words is the number of its
-    first k-1 words and that of its last.
+    Phrases get numbers level by level: one of n words is known by the number of
+    its first n-1 words and that of its last.
     """
-    def passes(keys: np.ndarray) -> np.ndarray:
-        bit = keys >> np.uint64(64 - FILTER_BITS)
-        return frequent[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8) & 1 > 0
-
-    single, pair = _hashes(seed, words, joined)
-    known = passes(single)
-    follows = joined & passes(pair) & known[1:] & known[:-1]
-    at = np.flatnonzero(known)
-    number = np.zeros(len(single), np.int64)
-    _, first, number[at], counts = np.unique(single[at], return_index=True, return_inverse=True, return_counts=True)
+    single = mix(words.code ^ seed)
+    at = np.flatnonzero(frequent(_wanted(single)))
+    known = np.zeros(len(single) + 1, bool)
+    known[at] = True
+    follows = np.append(joined, False) & known[1:]
+    number, hashes = np.zeros(len(single), np.int64), single[at]
+    _, first, number[at], counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     yield 1, at[first], counts
-    word = number.copy()
+    last = number.copy()
     for n in range(2, MAX_WORDS + 1):
-        at = at[at < len(single) - n + 1]
-        at = at[follows[at + n - 2]]
-        _, first, number[at], counts = np.unique(number[at] << 32 | word[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
+        on = at + n - 2 < len(follows)
+        on[on] = follows[at[on] + n - 2]
+        at, hashes = at[on], hashes[on]
+        hashes = _longer(hashes, words, at, n)
+        on = frequent(hashes)
+        at, hashes = at[on], hashes[on]
+        _, first, number[at], counts = np.unique(number[at] << 32 | last[at + n - 1], return_index=True, return_inverse=True, return_counts=True)
         yield n, at[first], counts
 
 
 def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
-    """Words and phrases of up to four words that occur ``least`` times in a language, with exact counts.
+    """Phrases of up to four words that occur ``least`` times in a language, and the words in them, with exact counts.
 
     ``texts`` has a language and a text. One row per language has a NULL phrase and counts all its words.
     """
+    pairs = frequent_filter(texts, least, words_and_pairs)
     context = texts.sparkSession.sparkContext
-    bits = context.broadcast(frequent_filter(texts, least))
+    known = context.broadcast(pairs)
+    phrases = frequent_filter(texts, least, lambda *slice_: longer_phrases(Filter(known.value), *slice_))
+    bits = context.broadcast((np.frombuffer(pairs, np.uint8) | np.frombuffer(phrases, np.uint8)).tobytes())
+
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 8 * tasks
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.frombuffer(bits.value, np.uint8)
+        schema = pa.schema([("part", pa.int32()), ("lang", pa.string()), ("phrases", pa.list_(pa.string())), ("counts", pa.list_(pa.int64()))])
+        frequent = Filter(bits.value)
         trie, text_of, totals = PhraseTrie(), {}, {}
 
-        def written(runs: Iterator[list]) -> Iterator[tuple]:
-            for run in runs:
-                yield from sorted((language, " ".join(text_of[c] for c in (code, *rest)), n) for ((language, code), *rest), n in run)
+        def written(keep: int = 0) -> pa.RecordBatch:
+            runs = defaultdict(list)
+            for subtree in trie.spill(keep):
+                for ((language, code), *rest), n in subtree:
+                    phrase = " ".join(text_of[c] for c in (code, *rest))
+                    runs[crc32(phrase.encode()) % parts, language].append((phrase, n))
+            return batched(runs)
 
-        def batched(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-            while chunk := list(islice(rows, 50_000)):
-                columns = [pa.array(c, t) for c, t in zip(zip(*chunk), (pa.string(), pa.string(), pa.int64()))]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+        def batched(runs: dict[tuple[int, str], list]) -> pa.RecordBatch:
+            columns = zip(*((part, language, *zip(*sorted(run))) for (part, language), run in runs.items()))
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in batches:
             for languages, seed, words, joined in _slices(batch):
@@ -248,12 +313,22 @@ def phrase_counts(texts: DataFrame, least: int) -> DataFrame:
                     for row, phrase, n in zip(words.row[at].tolist(), codes, counts.tolist()):
                         trie.add(((languages[row], phrase[0]), *phrase[1:]), n)
             if trie.size > TRIE_PHRASES:
-                yield from batched(written(trie.spill(TRIE_PHRASES // 2)))
-        yield from batched(written(trie.spill()))
-        yield from batched(iter([(language, None, n) for language, n in totals.items()]))
+                yield written(TRIE_PHRASES // 2)
+        if trie.size:
+            yield written()
+        if totals:
+            yield batched({(0, language): [(None, n)] for language, n in totals.items()})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _groups(batches, 2):
+            run = pa.table([pa.concat_arrays([r[i].values for r in rows]) for i in (2, 3)], ["phrase", "n"])
+            run = run.group_by("phrase").aggregate([("n", "sum")])
+            run = run.filter(pc.or_(pc.greater_equal(run["n_sum"], least), pc.is_null(run["phrase"])))
+            language = pa.repeat(rows[0][1], len(run))
+            yield from pa.table([language, run["phrase"], run["n_sum"]], ["lang", "phrase", "n"]).to_batches()
 
-    return (texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .filter((F.col("n") >= least) | F.col("phrase").isNull()))
+    return (texts.mapInArrow(count, "part int, lang string, phrases array<string>, counts array<long>").repartition(tasks, "part")
+            .sortWithinPartitions("part", "lang").mapInArrow(merge, "lang string, phrase string, n long"))
 
 
 def _wide(name: str) -> Column:
@@ -271,10 +346,10 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, contained: i
     of 2,000,000 * a / (l + r) at the cut where that is lowest. Phrases that occur
     within a longer one in ``contained`` percent of their places are left out.
 
-    A first pass over the texts marks frequent words and pairs in a filter of fixed
-    size. A second one counts only phrases made of these, in a trie for each task
-    that writes out sorted runs, which meet by their whole phrase: a very frequent
-    first word does not fall to one task.
+    Two passes over the texts mark frequent pairs, then longer phrases made of them,
+    in a filter of fixed size. A third one counts only these, in a trie for each
+    task that writes out sorted runs, which meet by their whole phrase: a very
+    frequent first word does not fall to one task.
 
     Returns ``lang`` (``und`` if NULL), ``rank``, ``phrase``, ``a``, ``l``, ``r``,
     ``n`` (all words of the language) and ``score``. NULL and empty texts have no

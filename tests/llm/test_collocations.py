@@ -31,8 +31,7 @@ def expected(rows, least, top):
 
 
 def test_equal_to_brute_force(documents, monkeypatch):
-    monkeypatch.setattr(module, "BURST", 3)  # containers burst, and runs are written more than once
-    monkeypatch.setattr(module, "TRIE_PHRASES", 20)
+    monkeypatch.setattr(module, "TRIE_PHRASES", 20)  # runs are written more than once
     monkeypatch.setattr(module, "RUN_HASHES", 500)
     r = random.Random(4)
     words, gaps = ["the", "New", "york", "TIMES", "é", "of", " ", "a-b", "#"], [" "] * 12 + ["  ", "\t", ", ", ".", "\n", "? ", "\r"]
@@ -48,3 +47,20 @@ def test_equal_to_brute_force(documents, monkeypatch):
 def test_tables_without_phrases(odd):
     assert collocations(odd.filter("false")).count() == 0
     assert collocations(odd.filter("doc_id < 6")).count() == 0
+
+
+def test_containers_burst_and_keep_their_counts(monkeypatch):
+    monkeypatch.setattr(module, "BURST", 3)
+    r, trie, counts, spilled = random.Random(5), module.PhraseTrie(), Counter(), Counter()
+    for _ in range(3000):
+        phrase = tuple(r.randint(1, 6) for _ in range(r.randint(1, 4)))
+        trie.add(phrase, 2)
+        counts[phrase] += 2
+        if r.random() < 0.01:
+            for run in trie.spill(20):
+                assert len({p[0] for p, _ in run}) == 1
+                spilled.update(dict(run))
+            assert trie.size <= 20
+    for run in trie.spill():
+        spilled.update(dict(run))
+    assert spilled == counts and trie.size == 0
