@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions.expressions import DOUBLE, dbl, div_pos, money_sum
-from pricewise.operators.facts import cents, from_cents, summed_with_text_max, trailing_window
-from pricewise.operators.keys import SKU, TENANT
+from pricewise.operators.facts import cents, find_windows, from_cents, summed_with_text_max
+from pricewise.operators.keys import SKU
 from pricewise.sources.schemas import MONEY_SUM
 
 
@@ -17,18 +17,18 @@ def ads_window_totals(ads: DataFrame, days: int = 60) -> DataFrame:
 
     The window ends at the tenant's latest report date over all its rows
     (account-level rows without a SKU included), with no cap. The rows are
-    first reduced to one per SKU connection and day, in integer money with
-    the asin maximum taken after the hash aggregate.
+    cut to it and reduced to one per SKU connection and day, in integer money
+    with the asin maximum taken after the hash aggregate.
     """
-    tenant_ads = ads.filter(F.col("marketplace").isNotNull())
-    daily = summed_with_text_max(
-        tenant_ads.filter(F.col("sku").isNotNull()),
-        ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"], ["asin"],
-        {"impressions": F.col("impressions").cast("long"), "clicks": F.col("clicks").cast("long"),
-         "ads_spend_c": cents("ads_spend"), "ads_units": F.col("ads_units").cast("long"),
-         "ads_sales_c": cents("ads_sales_revenue")})
-    anchor = tenant_ads.select(*TENANT, "report_date")
-    windowed = trailing_window(daily, "report_date", None, days, anchor=anchor)
+    def daily(rows: DataFrame) -> DataFrame:
+        return summed_with_text_max(
+            rows.filter(F.col("sku").isNotNull()),
+            ["user_id", "seller_connection_id", "marketplace", "sku", "report_date"], ["asin"],
+            {"impressions": F.col("impressions").cast("long"), "clicks": F.col("clicks").cast("long"),
+             "ads_spend_c": cents("ads_spend"), "ads_units": F.col("ads_units").cast("long"),
+             "ads_sales_c": cents("ads_sales_revenue")})
+
+    windowed = find_windows(ads, "report_date", None, days).reduced(ads, "report_date", daily)
     return (windowed.groupBy("user_id", "seller_connection_id", "marketplace", "sku")
             .agg(F.max("asin").alias("asin"),
                  F.countDistinct("report_date").alias("ads_days"),

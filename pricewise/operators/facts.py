@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,11 +91,12 @@ def costed_lines(orders: DataFrame, costs: DataFrame) -> DataFrame:
         "profit_micros": F.when(complete, profit_u)})
 
 
-def order_economics(orders: DataFrame, costs: DataFrame) -> DataFrame:
+def order_economics(orders: DataFrame, costs: DataFrame, *more: str) -> DataFrame:
     """Cleaned order lines with revenue, marketplace fee and profit before ads.
 
     One row per kept line and matching cost row. ``profit`` equals
-    ``profit_before_ads``: advertising is charged later, per day.
+    ``profit_before_ads``: advertising is charged later, per day. ``more`` names
+    further columns of the lines to keep.
     """
     lines = costed_lines(orders, costs)
     return lines.select(
@@ -103,7 +106,7 @@ def order_economics(orders: DataFrame, costs: DataFrame) -> DataFrame:
         F.col("fee_exact").cast(DOUBLE).alias("amazon_fee"),
         F.col("profit_exact").cast(DOUBLE).alias("profit_before_ads"),
         F.col("profit_exact").cast(DOUBLE).alias("profit"),
-        "has_complete_costs",
+        "has_complete_costs", *more,
     )
 
 
@@ -137,10 +140,70 @@ def as_of_date(value) -> _dt.date:
     return as_date(value)
 
 
+# Tenants whose window bounds go to every task, at about 100 bytes each. With more
+# of them, rows are first reduced and then joined to their bounds.
+BROADCAST_TENANTS = 200_000
+
+
+@dataclass(frozen=True)
+class Windows:
+    """Each tenant's trailing window, known before the rows themselves are read."""
+
+    bounds: DataFrame
+    first: _dt.date | None
+    last: _dt.date | None
+    days: int
+    few: bool
+
+    def _near(self, df: DataFrame, date_col: str) -> DataFrame:
+        """Rows between the first day and the last of all windows: a condition that the scan applies."""
+        return df.filter(F.col(date_col).between(F.lit(self.first), F.lit(self.last)))
+
+    def rows(self, df: DataFrame, date_col: str) -> DataFrame:
+        """The rows within their tenant's window, with its ``window_end``."""
+        near = self._near(df, date_col)
+        if not self.few:
+            by_day = self.bounds.withColumn(date_col, F.explode(F.sequence(F.date_sub("window_end", self.days - 1), F.col("window_end"))))
+            return near.join(by_day, [*TENANT, date_col])
+        bounds = F.broadcast(self.bounds.select(*[F.col(k).alias(f"_{k}") for k in TENANT], "window_end"))
+        inside = F.col(date_col).between(F.date_sub("window_end", self.days - 1), F.col("window_end"))
+        for k in TENANT:
+            inside &= F.col(k) == F.col(f"_{k}")
+        return near.join(bounds, inside).drop(*[f"_{k}" for k in TENANT])
+
+    def reduced(self, df: DataFrame, date_col: str, reduce: Callable[[DataFrame], DataFrame],
+                reduced_date: str | None = None) -> DataFrame:
+        """``reduce`` applied to the rows within the windows; it must keep the tenant and the day.
+
+        Older rows are dropped where they are read, so they are neither reduced
+        nor shuffled. Only with very many tenants is the exact cut made afterwards.
+        """
+        if self.few:
+            return reduce(self.rows(df, date_col))
+        return self.rows(reduce(self._near(df, date_col)), reduced_date or date_col).drop("window_end")
+
+
+def find_windows(dates: DataFrame, date_col: str, as_of=None, days: int = 60,
+                 keep: Callable[[DataFrame, str], DataFrame] | None = None) -> Windows:
+    """The windows of ``days`` days up to each tenant's latest date, or up to ``as_of`` if that is earlier.
+
+    Reads only the tenant and the date. ``keep`` may store the bounds, which are read twice.
+    """
+    last = F.max(date_col)
+    end = last if as_of is None else F.least(last, F.lit(as_of_date(as_of)))
+    known = F.col(date_col).isNotNull()
+    for key in TENANT:
+        known &= F.col(key).isNotNull()
+    bounds = dates.filter(known).groupBy(*TENANT).agg(end.alias("window_end"))
+    bounds = keep(bounds, "windows") if keep else bounds
+    tenants, first, latest = bounds.agg(F.count("*"), F.min(F.date_sub("window_end", days - 1)), F.max("window_end")).first()
+    return Windows(bounds, first, latest, days, tenants <= BROADCAST_TENANTS)
+
+
 def window_order_lines(orders: DataFrame, costs: DataFrame, as_of, days: int = 60) -> DataFrame:
     """Cleaned order lines of each tenant's trailing window, plus ``window_end``."""
-    win = trailing_window(order_economics(orders, costs), "order_date", as_of, days,
-                          anchor=kept_lines(orders))
+    recent = find_windows(kept_lines(orders), "order_date", as_of, days).rows(orders, "order_date")
+    win = order_economics(recent, costs, "window_end")
     return win.select(*ECONOMICS_COLUMNS, "window_end")
 
 
@@ -277,20 +340,20 @@ def sku_contribution(fact: DataFrame, days: int = 60) -> DataFrame:
     return contribution_totals(windowed)
 
 
-def sku_contribution_from_inputs(orders: DataFrame, ads: DataFrame, days: int = 60) -> DataFrame:
+def sku_contribution_from_inputs(orders: DataFrame, ads: DataFrame, days: int = 60,
+                                 keep: Callable[[DataFrame, str], DataFrame] | None = None) -> DataFrame:
     """:func:`sku_contribution` straight from the inputs.
 
     A tenant's window ends at its latest sales or ad date, found in a narrow
-    pass. Both inputs are reduced to daily rows and cut to the window before
-    they are joined. Equal to windowing the full fact table, because a joined
-    sales and ads day always shares one date.
+    pass. Both inputs are cut to it before they are reduced to daily rows and
+    joined. Equal to windowing the full fact table, because a joined sales and
+    ads day always shares one date.
     """
     dates = (_valid_sales(orders).select(*TENANT, F.col("order_date").alias("report_date"))
-             .unionByName(_valid_ads(ads).select(*TENANT, "report_date"))
-             .filter(F.col("marketplace").isNotNull()))
-    sales, adv = (trailing_window(side, "report_date", None, days, anchor=dates).drop("window_end")
-                  for side in (_sales_days(orders), _ad_days(ads)))
-    return contribution_totals(_side_by_side(sales, adv))
+             .unionByName(_valid_ads(ads).select(*TENANT, "report_date")))
+    windows = find_windows(dates, "report_date", None, days, keep)
+    return contribution_totals(_side_by_side(windows.reduced(orders, "order_date", _sales_days, "report_date"),
+                                             windows.reduced(ads, "report_date", _ad_days)))
 
 
 def _day_prices(orders: DataFrame) -> DataFrame:
@@ -338,15 +401,12 @@ def day_price_base(orders: DataFrame, costs: DataFrame) -> DataFrame:
     return _with_costs(_day_prices(orders), costs)
 
 
-def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 60) -> DataFrame:
+def windowed_day_price(orders: DataFrame, costs: DataFrame, as_of, days: int = 60,
+                       windows: Windows | None = None) -> DataFrame:
     """:func:`day_price_base` over each tenant's trailing window only.
 
-    The window bounds come from a narrow pass over the cleaned lines (the
-    tenant's latest date counts even when it lies after ``as_of``); lines
-    after ``as_of`` are cut by a static filter that reaches the scan, and
-    the rest by the bounds once the lines are reduced.
+    The tenant's latest date counts even when it lies after ``as_of``.
+    ``windows`` may be given when they are already known.
     """
-    day = as_date(as_of)
-    recent = _day_prices(orders.filter(F.col("order_date") <= F.lit(day)))
-    win = trailing_window(recent, "order_date", day, days, anchor=kept_lines(orders))
-    return _with_costs(win, costs)
+    windows = windows or find_windows(kept_lines(orders), "order_date", as_of, days)
+    return _with_costs(windows.reduced(orders, "order_date", _day_prices), costs)

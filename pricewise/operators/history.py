@@ -28,13 +28,13 @@ def _charged_lines(orders: DataFrame, ads: DataFrame) -> DataFrame:
     first line of each SKU-day that had ads (NULL on the others).
 
     The first line's key is found with an aggregate over the day (combined
-    map-side) and joined once. Lines are numbered only among those with the
-    same key, to charge exactly one of identical rows.
+    map-side) and joined. Only lines with that key are numbered, to charge
+    exactly one of identical rows; all others pass by unsorted.
     """
     day_ads = (ads.filter(F.col("sku").isNotNull())
                .groupBy("user_id", "marketplace", "sku", F.col("report_date").alias("order_date"))
-               .agg(F.sum("ads_spend").alias("_ads_spend"), F.sum("clicks").alias("_clicks"),
-                    F.sum("impressions").alias("_impressions")))
+               .agg(F.sum("ads_spend").cast(MONEY_SUM).alias("ads_spend"), F.sum("clicks").cast("bigint").alias("clicks"),
+                    F.sum("impressions").cast("bigint").alias("impressions")))
     # min over (NULL-price flag, −price, −quantity, id) is the first line's key.
     key = F.struct(F.col("price").isNotNull().alias("k0"), (-F.col("price")).alias("k1"),
                    F.col("quantity").isNull().alias("k2"), (-F.col("quantity")).alias("k3"),
@@ -43,14 +43,11 @@ def _charged_lines(orders: DataFrame, ads: DataFrame) -> DataFrame:
     firsts = (lines.filter(F.col("sku").isNotNull())
               .groupBy(*DAY).agg(F.min("_key").alias("_first"))
               .join(day_ads, DAY, "inner"))
-    j = lines.join(firsts, DAY, "left")
-    copy = F.row_number().over(Window.partitionBy(*DAY, "_key").orderBy(*_order_key()))
-    charged = (F.col("_key") == F.col("_first")) & (copy == 1)
-    return (j.withColumn("_charged", charged)
-             .withColumns({"ads_spend": F.when(F.col("_charged"), F.col("_ads_spend")).cast(MONEY_SUM),
-                           "clicks": F.when(F.col("_charged"), F.col("_clicks")).cast("bigint"),
-                           "impressions": F.when(F.col("_charged"), F.col("_impressions")).cast("bigint")})
-             .drop("_key", "_first", "_ads_spend", "_clicks", "_impressions", "_charged"))
+    joined = lines.join(firsts, DAY, "left").withColumn("_tied", F.coalesce(F.col("_key") == F.col("_first"), F.lit(False)))
+    copy = F.row_number().over(Window.partitionBy(*DAY).orderBy(*_order_key()))
+    tied = joined.filter("_tied").withColumn("_tied", copy == 1)
+    charges = {c: F.when(F.col("_tied"), F.col(c)) for c in ("ads_spend", "clicks", "impressions")}
+    return tied.unionByName(joined.filter("NOT _tied")).withColumns(charges).drop("_key", "_first", "_tied")
 
 
 def enriched_exact(orders: DataFrame, ads: DataFrame, costs: DataFrame) -> DataFrame:
@@ -97,14 +94,16 @@ def daily_sku(enriched: DataFrame) -> DataFrame:
     """All-history daily profit and loss per SKU (money at 2 places, ratios 4)."""
     g = (enriched.groupBy("user_id", "order_date", "marketplace", "sku")
          .agg(F.sum("quantity").cast("bigint").alias("units_sold"),
-              F.avg("price").alias("_avg_price"),
+              F.sum("price").alias("_price"), F.count("price").alias("_priced"),
               F.sum("revenue").alias("_revenue"), F.sum("profit_exact").alias("_profit"),
               F.sum(F.coalesce(F.col("ads_spend"), F.lit(0))).alias("_ads"),
               F.sum(F.coalesce(F.col("clicks"), F.lit(0))).cast("bigint").alias("clicks"),
               F.sum(F.coalesce(F.col("impressions"), F.lit(0))).cast("bigint").alias("impressions")))
     return g.select(
         "user_id", "order_date", "marketplace", "sku", "units_sold",
-        F.round("_avg_price", 2).cast(DOUBLE).alias("avg_price"),
+        # One division, rounded once: Spark's decimal mean would be rounded to 6 places first.
+        F.when(F.col("_priced") > 0, F.round(F.col("_price").cast("decimal(28,2)") / F.greatest("_priced", F.lit(1)).cast("decimal(10,0)"), 2))
+         .cast(DOUBLE).alias("avg_price"),
         F.round("_revenue", 2).cast(DOUBLE).alias("revenue"),
         F.round("_profit", 2).cast(DOUBLE).alias("total_profit"),
         exact_ratio4("_profit", "_revenue").alias("profit_margin"),

@@ -362,28 +362,36 @@ def _complete(prefix: str = "") -> Column:
             F.col(f"{prefix}amazon_fee_percent").isNotNull())
 
 
-def best_profit_candidates(scenarios: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per SKU cost scenario (costs and ad spend): the most profitable candidate.
+COST_SCENARIO = ["cogs", "fba_fee", "amazon_fee_percent", "ads_spend_60d"]
+
+
+def profit_scored(scenarios: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Every candidate price of a SKU with ``_profit``, its highest profit over the SKU's cost rows.
 
     ``scenarios`` holds SKU keys with ``cogs``, ``fba_fee``,
-    ``amazon_fee_percent`` and ``ads_spend_60d``. Profit is compared at 6
-    places, NULLs last, then modeled first, then the lower price.
+    ``amazon_fee_percent`` and ``ads_spend_60d``; a key may have several rows.
+    The profit is NULL if no row has complete costs.
+    """
+    profit = F.when(_complete(), window_profit("expected_revenue_60d", "expected_units_60d", "cogs", "fba_fee",
+                                               "amazon_fee_percent", "ads_spend_60d"))
+    known = scenarios.select(*SKU, *COST_SCENARIO).distinct()
+    offers = ["candidate_type", "candidate_price", "expected_revenue_60d", "expected_units_60d"]
+    return (candidates.select(*SKU, *offers).join(known, SKU, "left").groupBy(*SKU, *offers)
+            .agg(F.max(profit).alias("_profit")))
+
+
+def best_profit_candidates(scenarios: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Per SKU: the candidate with the highest profit over all its cost rows.
+
+    Profit is compared at 6 places, NULLs last, then modeled first, then the lower price.
     """
-    scen_cols = ["cogs", "fba_fee", "amazon_fee_percent", "ads_spend_60d"]
-    distinct = scenarios.select(*SKU, *scen_cols).distinct()
-    cand = candidates.select(*SKU, "candidate_type", "candidate_price",
-                             "expected_revenue_60d", "expected_units_60d")
-    scored = distinct.join(cand, SKU, "inner").withColumn(
-        "_profit", F.when(_complete(), window_profit(
-            "expected_revenue_60d", "expected_units_60d", "cogs", "fba_fee",
-            "amazon_fee_percent", "ads_spend_60d")))
     agg, names = top_one(
         [round6("_profit"), _modeled_first(), -F.col("candidate_price")],
         {"best_profit_candidate_type": F.col("candidate_type"),
          "best_profit_price": F.col("candidate_price"),
          "best_modeled_profit_60d": F.col("_profit")})
-    return (scored.groupBy(*SKU, *scen_cols).agg(agg.alias("_top"))
-            .select(*SKU, *scen_cols, *unpack("_top", names)))
+    return (profit_scored(scenarios, candidates).groupBy(*SKU).agg(agg.alias("_top"))
+            .select(*SKU, *unpack("_top", names)))
 
 
 def profit_opportunities_wide(best_wide: DataFrame, candidates: DataFrame, costs: DataFrame,
@@ -410,11 +418,7 @@ def profit_opportunities_wide(best_wide: DataFrame, candidates: DataFrame, costs
         "has_complete_cost_data": complete,
         "current_profit_60d": F.when(complete, exact_profit.cast(DOUBLE))})
     best = best_profit_candidates(base, candidates)
-    scen = ["cogs", "fba_fee", "amazon_fee_percent", "ads_spend_60d"]
-    cond = [base[k] == best[k] for k in SKU] + [base[k].eqNullSafe(best[k]) for k in scen]
-    j = base.join(best, cond, "left").select(
-        base["*"], best["best_profit_candidate_type"], best["best_profit_price"],
-        best["best_modeled_profit_60d"])
+    j = base.join(best, SKU, "left")
     p = dbl("actual_revenue_60d") / dbl("actual_units_60d")
     margin = (p - dbl("cogs") - dbl("fba_fee") - p * dbl("amazon_fee_percent") / 100.0) / p
     fallback_ok = (F.col("has_complete_cost_data") & F.col("current_profit_60d").isNotNull() &

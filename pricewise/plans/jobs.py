@@ -146,9 +146,8 @@ def append_price_point_snapshot(spark: SparkSession, run: PricingRun, store: str
 def append_recommendations(spark: SparkSession, run: PricingRun, plans: DataFrame,
                            items: DataFrame, store: str, at) -> DataFrame:
     """Append this run's plan recommendations, stamped ``at`` (idempotent)."""
-    recs = optimization.plan_recommendations(plans, items, run.current, run.candidates,
-                                             run.best_wide, run.profit_wide)
-    recs = recs.withColumn("created_at", F.lit(at).cast("timestamp"))
+    recs = optimization.plan_recommendations(plans, items, run.current, run.candidates, run.skus,
+                                             run.best_wide, run.profit_wide, at)
     path = f"{store.rstrip('/')}/recommendations"
     st.write_run(recs, path, "run", _stamp_text(at), ["plan_item_id"])
     return spark.read.parquet(path).filter(F.col("run") == _stamp_text(at)).drop("run")

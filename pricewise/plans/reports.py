@@ -16,7 +16,7 @@ from pricewise.config import DEFAULT_AS_OF, as_date
 from pricewise.operators import advertising, facts, history, optimization, pricing, quality, workspace
 from pricewise.plans.run import PricingRun, storing
 from pricewise.session import configure, fresh_dir
-from pricewise.sources.readers import load_inputs
+from pricewise.sources.readers import InputTables, load_inputs
 
 
 def _run(spark: SparkSession, data_dir: str, as_of) -> PricingRun:
@@ -207,11 +207,17 @@ def skus_missing_costs(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
 # -- price optimization -------------------------------------------------------
 
+def _tested_days(t: InputTables, as_of) -> tuple[DataFrame, DataFrame]:
+    """Costed sales and daily ads of SKUs under test, on the days of their tests."""
+    lines, ads = (optimization.tested_rows(df, day, t.experiments, as_of)
+                  for df, day in ((t.orders, "order_date"), (t.ads, "report_date")))
+    return facts.day_price_base(lines, t.costs), facts.daily_ads(ads)
+
+
 def experiment_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     configure(spark)
     t = load_inputs(spark, data_dir)
-    return optimization.experiment_outcomes(t.experiments, facts.day_price_base(t.orders, t.costs),
-                                            facts.daily_ads(t.ads), as_of or DEFAULT_AS_OF)
+    return optimization.experiment_outcomes(t.experiments, *_tested_days(t, as_of or DEFAULT_AS_OF), as_of or DEFAULT_AS_OF)
 
 
 def experiment_outcomes_by_connection(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -219,7 +225,7 @@ def experiment_outcomes_by_connection(spark: SparkSession, data_dir: str, as_of=
     configure(spark)
     t = load_inputs(spark, data_dir)
     return optimization.experiment_outcomes_by_connection(
-        t.experiments, facts.day_price_base(t.orders, t.costs), facts.daily_ads(t.ads), as_of or DEFAULT_AS_OF)
+        t.experiments, *_tested_days(t, as_of or DEFAULT_AS_OF), as_of or DEFAULT_AS_OF)
 
 
 RECOMMENDATION_READ_COLUMNS = [

@@ -58,17 +58,23 @@ class PricingRun:
     def lines(self) -> DataFrame:
         return facts.costed_lines(self.orders, self.costs)
 
+    @cached_property
+    def windows(self) -> facts.Windows:
+        sales = facts.kept_lines(self.orders) if self._base is None else self._base
+        return facts.find_windows(sales, "order_date", self.as_of, self.t.window_days, self._keep)
+
     @cached_property
     def day_price(self) -> DataFrame:
         if self._base is not None:
-            win = facts.trailing_window(self._base, "order_date", self.as_of, self.t.window_days)
+            win = self.windows.rows(self._base, "order_date")
         else:
-            win = facts.windowed_day_price(self.orders, self.costs, self.as_of, self.t.window_days)
+            win = facts.windowed_day_price(self.orders, self.costs, self.as_of, self.t.window_days, self.windows)
         return self._keep(win, "day_price")
 
     @cached_property
     def ads_daily(self) -> DataFrame:
-        return facts.daily_ads(self.ads)
+        """Daily ads of the days that sales are analysed for."""
+        return self.windows.reduced(self.ads, "report_date", facts.daily_ads, "order_date")
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -81,7 +87,8 @@ class PricingRun:
         if self._fact is not None:
             c = facts.sku_contribution(self._fact, self.t.window_days)
         else:
-            c = facts.sku_contribution_from_inputs(self.orders, self.ads, self.t.window_days)
+            c = facts.sku_contribution_from_inputs(self.orders, self.ads, self.t.window_days,
+                                                   lambda df, name: self._keep(df, f"contribution_{name}"))
         return self._keep(c, "contribution")
 
     # -- pricing dashboard -------------------------------------------------

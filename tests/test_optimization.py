@@ -33,7 +33,7 @@ def recommendations_for(spark, items, plans, costs=None):
     p = spark.createDataFrame(plans, schemas.OPTIMIZATION_PLANS)
     i = spark.createDataFrame(items, schemas.OPTIMIZATION_PLAN_ITEMS)
     return {r.plan_item_id: r for r in optimization.plan_recommendations(
-        p, i, run.current, run.candidates, run.best_wide, run.profit_wide).collect()}
+        p, i, run.current, run.candidates, run.skus, run.best_wide, run.profit_wide, TS).collect()}
 
 
 def test_recommendation_stays_inside_the_band(spark):
@@ -62,6 +62,18 @@ def test_wide_band_reaches_the_best_price_and_profit_goal_holds_without_costs(sp
     assert hold.expected_profit_60d is None and hold.expected_revenue_uplift is None
 
 
+def test_the_most_profitable_of_several_cost_rows_counts(spark):
+    costs = [cost("GOLD", cogs=6.0), cost("GOLD", cogs=3.0)]
+    recs = recommendations_for(spark, [item("p", "p1", goal="profit", lo="30.00")], [plan("p1")], costs=costs)
+    r = recs["p"]
+    # Lines count once for each cost row: 1,200 units at 10.00, less 5.00 a unit, 15 % and 60.00 of ads.
+    assert (float(r.recommended_price), r.expected_profit_60d) == (10.0, pytest.approx(4140.0))
+    assert r.expected_profit_uplift == pytest.approx(4140 - (5160 - 480 * 5 - 774 - 60))
+    assert set(r.asDict()) == set(schemas.PRICE_RECOMMENDATIONS.names)
+    assert (r.pricing_evidence_label, r.modeling_price_points, r.effective_price_points) == ("Medium", 2, 2)
+    assert r.created_at and r.id >= 0 and "profit" in r.reason and r.currency_code == "USD"
+
+
 def test_audit_finds_planted_violations(spark):
     plans = spark.createDataFrame([plan("p1"), plan("p1"), plan("p2")], schemas.OPTIMIZATION_PLANS)
     items = spark.createDataFrame([item("i1", "p1"), item("i2", "p1"), item("i3", "nope")],

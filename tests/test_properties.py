@@ -81,6 +81,6 @@ def test_filters_reach_the_scan(spark, sf001):
     t = load_inputs(spark, sf001)
     plan = facts.windowed_day_price(t.orders, t.costs, DEFAULT_AS_OF)._jdf.queryExecution() \
         .executedPlan().toString()
-    # The reporting-date cut and the cleaning rule run inside the scan stage.
-    assert re.search(r"Filter .*order_date#\d+ <= 2025-12-31", plan)
+    # Both ends of the windows and the cleaning rule run inside the scan stage, before any shuffle.
+    assert re.search(r"Filter .*order_date#\d+ >= 2025-\d\d-\d\d.*order_date#\d+ <= 2025-12-31", plan)
     assert "DataFilters: [isnotnull(" in plan and "FileScan parquet" in plan
