@@ -346,7 +346,8 @@ def test_topic_centres_are_means_of_all_documents(spark):
 def test_pipeline_stages_keep_columns(spark, odd, sf0001):
     import corpus_pipeline
 
-    docs = odd.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))
+    docs = odd.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"), F.lit("x").alias("url"),
+                      *[F.lit(7).alias(c) for c in ("toxic", "toxicity", "score", "lang_pred", "topic", "kept", "weight")])
     for k, (name, stage) in enumerate(corpus_pipeline.STAGES):
         out = stage(spark, docs, sf0001)
         assert out.count() <= docs.count() or name == "packing"
