@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT_THRESHOLDS, Thresholds
 from pricewise.functions.expressions import DOUBLE, dbl, div_pos, money_sum
 from pricewise.operators.facts import cents, find_windows, from_cents, summed_with_text_max
-from pricewise.operators.keys import SKU
+from pricewise.operators.keys import SKU, TENANT
 from pricewise.sources.schemas import MONEY_SUM
 
 
@@ -145,3 +145,39 @@ def ads_without_sales(fact: DataFrame) -> DataFrame:
             .select(*[g[k] for k in SKU], "ad_only_days", "wasted_spend", "wasted_clicks",
                     "first_day", "last_day",
                     (~F.coalesce(F.col("_ever_sold"), F.lit(False))).alias("never_sold")))
+
+
+def ad_budget_plan(contribution: DataFrame, t: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each tenant's present ad spend, split anew so that expected ad sales are highest.
+
+    ``contribution`` holds 60-day sales and ads per SKU connection. Ad sales are
+    expected to grow with the root of a SKU's spend, from what it earns now. So
+    the best split gives each SKU a share of its ``weight`` (ROAS squared times
+    spend) up to its limit. The one rate per tenant that spends the budget follows
+    from sums over its SKUs, in the order in which they reach their limits.
+    """
+    skus = contribution.groupBy(*SKU).agg(*[money_sum(c).alias(c) for c in ("revenue", "ads_spend", "ads_sales_revenue")])
+    skus = skus.filter(F.col("ads_spend") > 0)
+    spend = dbl("ads_spend")
+    roas = F.greatest(F.least(dbl("ads_sales_revenue") / spend, F.lit(float(t.roas_cap))), F.lit(0.0))
+    skus = skus.withColumns({"roas": roas, "limit": F.greatest(spend, dbl("revenue") * float(t.target_tacos))})
+    skus = skus.withColumn("weight", F.col("roas") * F.col("roas") * spend)
+    earning = F.col("weight") > 0
+    # The rate at which a SKU reaches its limit; up to there it gets rate x weight.
+    full_at = (skus.filter(earning).withColumn("full_at", F.col("limit") / F.col("weight"))
+               .groupBy(*TENANT, "full_at").agg(F.sum("limit").alias("limit"), F.sum("weight").alias("weight")))
+    rising = Window.partitionBy(*TENANT).orderBy("full_at").rowsBetween(Window.unboundedPreceding, 0)
+    falling = Window.partitionBy(*TENANT).orderBy(F.desc("full_at")).rowsBetween(Window.unboundedPreceding, -1)
+    steps = full_at.select(*TENANT, "full_at", F.sum("limit").over(rising).alias("filled"),
+                           F.coalesce(F.sum("weight").over(falling), F.lit(0.0)).alias("open"))
+    budgets = skus.groupBy(*TENANT).agg(dbl(F.sum("ads_spend")).alias("budget"), F.sum("weight").alias("all_weights"))
+    within = F.col("filled") + F.col("full_at") * F.col("open") <= F.col("budget")
+    rates = (budgets.join(steps, TENANT, "left").groupBy(*TENANT, "budget", "all_weights")
+             .agg(F.max(F.when(within, F.struct("full_at", "filled", "open"))).alias("last")))
+    rate = (F.when(F.col("last").isNull(), F.try_divide("budget", "all_weights"))
+            .when(F.col("last.open") > 0, (F.col("budget") - F.col("last.filled")) / F.greatest("last.open", F.lit(5e-324))))
+    planned = F.when(earning, F.least("limit", F.col("rate") * F.col("weight"))).otherwise(F.lit(0.0))
+    return (skus.join(rates.select(*TENANT, rate.alias("rate")), TENANT).withColumn("planned_ads_spend", planned)
+            .select(*SKU, "revenue", "ads_spend", "ads_sales_revenue", "roas", "planned_ads_spend",
+                    (F.col("roas") * spend).alias("current_ads_sales"),
+                    (F.col("roas") * F.sqrt(F.col("planned_ads_spend") * spend)).alias("planned_ads_sales")))

@@ -4,7 +4,7 @@ re-imported order lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions.expressions import money_sum
@@ -121,3 +121,33 @@ def merge_order_line_imports(current: DataFrame | None, batch: DataFrame) -> Dat
     return (rows.groupBy("id").agg(latest.alias("_v"))
             .select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c)
                       for c in ORDER_COLUMNS]))
+
+
+def unified_skus(orders: DataFrame, ads: DataFrame, costs: DataFrame) -> DataFrame:
+    """Spellings of a tenant's SKU that differ only in case or outer white space, and the one to use.
+
+    That is the one with costs, if only one has them. If none has, it is the one
+    with the most order lines, then ad reports, then the first in code point order.
+    If several have, they may be different products, and each keeps its own.
+    """
+    counts = {"order_lines": orders, "ad_reports": ads, "_costs": costs}
+    uses = None
+    for name, df in counts.items():
+        own = df.filter(F.col("sku").isNotNull()).groupBy(*SKU).agg(F.count("*").alias(name))
+        uses = own if uses is None else uses.unionByName(own, allowMissingColumns=True)
+    zero = F.lit(0)
+    spellings = uses.groupBy(*SKU).agg(*[F.coalesce(F.sum(n), zero).cast("bigint").alias(n) for n in counts])
+    alike = Window.partitionBy(*TENANT, "_alike")
+    best = alike.orderBy(F.desc("has_costs"), F.desc("order_lines"), F.desc("ad_reports"), "sku")
+    return (spellings.withColumns({"_alike": F.regexp_replace(F.lower("sku"), r"(?U)^\s+|\s+$", ""), "has_costs": F.col("_costs") > 0})
+            .withColumns({"_spellings": F.count("*").over(alike), "_costed": F.count_if("has_costs").over(alike),
+                          "_best": F.first("sku").over(best)})
+            .filter(F.col("_spellings") > 1)
+            .select(*SKU, F.when(F.col("_costed") > 1, F.col("sku")).otherwise(F.col("_best")).alias("unified_sku"),
+                    "order_lines", "ad_reports", "has_costs"))
+
+
+def with_unified_skus(df: DataFrame, unified: DataFrame) -> DataFrame:
+    """``df`` with each SKU under its unified spelling; rows, order of columns and all else stay."""
+    known = unified.filter(F.col("sku") != F.col("unified_sku")).select(*SKU, "unified_sku")
+    return df.join(known, SKU, "left").select(*[F.coalesce("unified_sku", "sku").alias("sku") if c == "sku" else df[c] for c in df.columns])

@@ -374,9 +374,10 @@ def update_experiment_results(spark: SparkSession, inputs: InputTables, store: s
                    .unionByName(stored.join(inputs.experiments.select("id"), "id", "left_anti")))
     except st.SnapshotMissing:
         current = inputs.experiments
-    sales = facts.day_price_base(inputs.orders, inputs.costs)
-    outcomes = optimization.experiment_outcomes(current, sales,
-                                                facts.daily_ads(inputs.ads), as_of)
+    tests = optimization.test_dates(current, as_of)
+    sales = facts.day_price_base(optimization.rows_on_days(inputs.orders, "order_date", tests), inputs.costs)
+    ads = facts.daily_ads(optimization.rows_on_days(inputs.ads, "report_date", tests))
+    outcomes = optimization.experiment_outcomes(current, sales, ads, as_of)
     merged = optimization.merge_experiment_results(current, outcomes, at)
     version = st.new_version()
     merged.orderBy("id").write.mode("overwrite").parquet(
@@ -467,3 +468,16 @@ def repair_plan_references(spark: SparkSession, inputs: InputTables, store: str)
     out = [df.select(F.lit(name).alias("table_name"), F.col("id").cast("string").alias("row_id"), "action")
            for name, df in marked.items()]
     return reduce(DataFrame.unionByName, out)
+
+
+def unify_sku_spellings(spark: SparkSession, inputs: InputTables, store: str) -> DataFrame:
+    """Write order lines and ad reports with one spelling per SKU to ``store``; returns what was changed to what.
+
+    Costs stay as they are, and a second run over the written tables changes nothing.
+    """
+    configure(spark)
+    root = store.rstrip("/")
+    unified = st.materialize(quality.unified_skus(inputs.orders, inputs.ads, inputs.costs), f"{root}/unified_skus")
+    for name, df in (("order_lines", inputs.orders), ("ad_reports", inputs.ads)):
+        quality.with_unified_skus(df, unified).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    return unified

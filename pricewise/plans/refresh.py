@@ -180,3 +180,8 @@ def start_price_experiments(spark: SparkSession, data_dir: str, at=None) -> Data
 def repair_plan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store plan tables without orphaned references; one row per input row."""
     return jobs.repair_plan_references(spark, load_inputs(spark, data_dir), fresh_dir(spark, "store"))
+
+
+def unify_sku_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store order lines and ad reports under one spelling per SKU; one row per spelling with another alike."""
+    return jobs.unify_sku_spellings(spark, load_inputs(spark, data_dir), fresh_dir(spark, "store"))

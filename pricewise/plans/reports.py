@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT_AS_OF, as_date
-from pricewise.operators import advertising, facts, history, optimization, pricing, quality, workspace
+from pricewise.operators import advertising, decisions, episodes, facts, history, optimization, pricing, quality, workspace
+from pricewise.operators.keys import SKU
 from pricewise.plans.run import PricingRun, storing
 from pricewise.session import configure, fresh_dir
 from pricewise.sources.readers import InputTables, load_inputs
@@ -209,8 +210,11 @@ def skus_missing_costs(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
 
 def _tested_days(t: InputTables, as_of) -> tuple[DataFrame, DataFrame]:
     """Costed sales and daily ads of SKUs under test, on the days of their tests."""
-    lines, ads = (optimization.tested_rows(df, day, t.experiments, as_of)
-                  for df, day in ((t.orders, "order_date"), (t.ads, "report_date")))
+    return _on_days(t, optimization.test_dates(t.experiments, as_of), "test_start", "test_end")
+
+
+def _on_days(t: InputTables, spans: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    lines, ads = (optimization.rows_on_days(df, day, spans, start, end) for df, day in ((t.orders, "order_date"), (t.ads, "report_date")))
     return facts.day_price_base(lines, t.costs), facts.daily_ads(ads)
 
 
@@ -276,3 +280,40 @@ def demand_model_backtest(spark: SparkSession, data_dir: str, cutoff=_dt.date(20
     t = load_inputs(spark, data_dir)
     later = t.orders.filter(F.col("order_date").between(F.lit(day + _dt.timedelta(days=1)), F.lit(day + _dt.timedelta(days=days))))
     return pricing.backtest_curves(run.curves, run.points, facts.day_price_base(later, t.costs))
+
+
+def price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unbroken run of one selling price per SKU, beside the run before it."""
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    return episodes.price_episodes(facts.day_price_base(t.orders, t.costs))
+
+
+def demand_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a SKU's demand moved to a lasting new level."""
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    return episodes.demand_shifts(facts.day_price_base(t.orders, t.costs), facts.daily_ads(t.ads))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Each applied recommendation against the 60 days that followed."""
+    configure(spark)
+    t = load_inputs(spark, data_dir)
+    periods = decisions.applied_periods(t.recommendations, as_of or DEFAULT_AS_OF)
+    return decisions.recommendation_outcomes(periods, *_on_days(t, periods, "period_start", "period_end"))
+
+
+def experiment_decisions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Whether each tested price did better or worse than the days before, or can't be told from chance."""
+    configure(spark)
+    t, day = load_inputs(spark, data_dir), as_of or DEFAULT_AS_OF
+    tested = facts.kept_lines(t.orders).join(t.experiments.select(*SKU).distinct(), SKU, "left_semi")
+    first = tested.groupBy(*SKU).agg(F.min("order_date").alias("first_sale"))
+    spans = decisions.compared_days(t.experiments, first, day)
+    return decisions.experiment_decisions(t.experiments, *_on_days(t, spans, "baseline_start", "test_end"), first, day)
+
+
+def ad_budget_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenant's present ad budget, split anew over the SKUs it advertises."""
+    return advertising.ad_budget_plan(sku_contribution(spark, data_dir))
