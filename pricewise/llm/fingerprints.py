@@ -36,8 +36,9 @@ def fingerprints(docs: DataFrame, keys: list[str], text: str = "text") -> DataFr
                              F.length(value).cast("long").alias("n_chars"),
                              F.posexplode(F.split(value, "\n")).alias("paragraph_no", "paragraph"))
     lists = paragraphs.select(*keys, "sha256", "n_chars", "paragraph_no",
-                              F.xxhash64("paragraph", F.lit(1)).alias("first"),
-                              F.xxhash64("paragraph", F.lit(2)).alias("second"),
+                              # The seed comes first: behind the text, both would follow from one hash of it.
+                              F.xxhash64(F.lit(1), "paragraph").alias("first"),
+                              F.xxhash64(F.lit(2), "paragraph").alias("second"),
                               F.split("paragraph", " ").alias("words"))
     triples = F.transform("words", lambda word, i: F.xxhash64(
         word, F.get("words", i + 1), F.get("words", i + 2)))

@@ -140,8 +140,8 @@ def learn_rules(statistics: DataFrame, label: str, key: str = "doc_id", max_rows
     """Learn an ordered list of rules for rows whose ``label`` is 0.
 
     Sequential covering: grow a conjunction on two thirds of the labelled rows,
-    prune it on the rest, accept it if at least ``min_precision`` of what it
-    rejects there is bad, remove what it covers and go on. About ``max_rows``
+    prune it on the rest, accept it if it rejects bad rows there and at least
+    ``min_precision`` of what it rejects is bad, remove what it covers and go on. About ``max_rows``
     labelled rows at most are used, chosen by a hash of ``key``; only their
     statistics leave the executors. Without bad rows the list is empty.
     """
@@ -168,7 +168,8 @@ def learn_rules(statistics: DataFrame, label: str, key: str = "doc_id", max_rows
         if not options:
             break
         rule = max(options, key=lambda r: (round(precision(r)[0], 2), precision(r)[1]))
-        if precision(rule)[0] < min_precision:
+        share, supported = precision(rule)
+        if not supported or share < min_precision:
             break
         rules.append(rule)
         left &= ~_covers(rule, table, len(bad))

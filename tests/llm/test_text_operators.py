@@ -365,3 +365,13 @@ def test_pipeline_keeps_documents_without_language_or_id(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, None}
     for stage in (corpus_pipeline.unlike, corpus_pipeline.mixed):
         assert None in {r["doc_id"] for r in stage(spark, kept, "").collect()}
+
+
+def test_rules_need_support_among_held_back_rows(spark):
+    docs = spark.createDataFrame([(i, "plain words of a clean text " * 5) for i in range(300)], "doc_id long, text string")
+    found = quality.text_statistics(docs).withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(3)))
+    # Three bad rows, none of them held back, that one statistic sets apart.
+    bad = [r["doc_id"] for r in found.filter("part != 0").orderBy("doc_id").limit(3).collect()]
+    is_bad = F.col("doc_id").isin(bad)
+    rows = found.withColumns({"n_symbols": F.when(is_bad, 90).otherwise(F.col("n_symbols")).cast("long"), "label": (~is_bad).cast("int")})
+    assert quality.learn_rules(rows, "label") == []
