@@ -22,7 +22,7 @@ FILTER_BITS = 28
 # Hashes that a task gathers before it writes them out as sorted runs.
 RUN_HASHES = 4_000_000
 # Phrases a container holds before it bursts, and a task's trie before it writes out its largest subtrees.
-BURST, TRIE_PHRASES = 4096, 1_000_000
+BURST, TRIE_PHRASES = 4096, 500_000
 # Bytes of text in which equal phrases are found at once.
 SLICE = 4 << 20
 
