@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.config import DEFAULT_AS_OF, as_date
-from pricewise.operators import advertising, decisions, episodes, facts, history, optimization, pricing, quality, workspace
+from pricewise.operators import advertising, decisions, episodes, facts, history, optimization, pooling, pricing, quality, workspace
 from pricewise.operators.keys import SKU
 from pricewise.plans.run import PricingRun, storing
 from pricewise.session import configure, fresh_dir
@@ -282,6 +282,15 @@ def demand_model_backtest(spark: SparkSession, data_dir: str, cutoff=_dt.date(20
     return pricing.backtest_curves(run.curves, run.points, facts.day_price_base(later, t.costs))
 
 
+def pooled_demand_curves(spark: SparkSession, data_dir: str, cutoff=_dt.date(2025, 11, 30)) -> DataFrame:
+    """A demand curve for every SKU sold in the 60 days up to ``cutoff``, learned from all SKUs' sales until then."""
+    configure(spark)
+    t, day = load_inputs(spark, data_dir), as_date(cutoff)
+    sales = facts.day_price_base(t.orders.filter(F.col("order_date") <= F.lit(day)), t.costs)
+    reactions = storing(fresh_dir(spark, "report"))(pooling.sku_reactions(pooling.daily_prices(sales), day), "reactions")
+    return pooling.pooled_demand_curves(reactions, pooling.common_reaction(reactions))
+
+
 def price_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unbroken run of one selling price per SKU, beside the run before it."""
     configure(spark)
