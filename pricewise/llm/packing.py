@@ -6,6 +6,7 @@ import json
 import re
 import zlib
 from array import array
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -142,93 +143,126 @@ def _best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _fillings(stock: np.ndarray, room: int) -> Iterator[list[int]]:
-    """Ways to fill ``room`` from the lengths in stock, least waste first.
+def _least_bins(stock: np.ndarray) -> int:
+    """Bins that the lengths in stock need at least: Martello and Toth's second bound.
 
-    The largest lengths are taken while two more of them would still fit. For the
-    rest, each length is tried with the largest partner that fits beside it: any
-    smaller partner is dominated. Whatever room is left takes the largest
-    lengths that fit, so no filling could hold one more.
+    For each limit, lengths over half a bin need one each. Those from the limit up
+    to half a bin go beside the ones that leave room for them, or into further bins.
     """
-    stock, head = stock.copy(), []
-    largest = len(stock) - 1 - int((stock[::-1] > 0).argmax())
-    while stock[largest] and room > 2 * largest:
-        head.append(largest)
-        stock[largest] -= 1
-        room -= largest
-        if not stock[largest]:
-            largest = len(stock) - 1 - int((stock[::-1] > 0).argmax())
-    lengths = np.arange(room + 1)
-    fitting = np.maximum.accumulate(np.where(stock[:room + 1] > 0, lengths, 0))
-    first = np.flatnonzero(stock[:room + 1])
-    if not len(first):
-        yield head
-        return
-    partner = fitting[np.minimum(room - first, first)]
-    partner = np.where((partner == first) & (stock[first] < 2), fitting[first - 1], partner)
-    waste = room - first - partner
-    for i in np.argsort(waste, kind="stable"):
-        way, left = [int(first[i])] + [int(partner[i])] * bool(partner[i]), int(waste[i])
-        while left and fitting[left]:
-            n = int(fitting[left])
-            while n and way.count(n) >= stock[n]:
-                n = int(fitting[n - 1])
-            if not n:
-                break
-            way.append(n)
-            left -= n
-        yield head + way
+    capacity = len(stock) - 1
+    pieces, total = np.append(0, np.cumsum(stock)), np.append(0, np.cumsum(stock * np.arange(capacity + 1)))
+    limit, half = np.arange(capacity // 2 + 1), capacity // 2 + 1
+    large, roomy = pieces[-1] - pieces[half], capacity - limit + 1
+    room = (pieces[roomy] - pieces[half]) * capacity - (total[roomy] - total[half])
+    return int((large + np.maximum(0, -((room - total[half] + total[limit]) // capacity))).max())
+
+
+def _raised(sums: int, most: int) -> int:
+    """A set of sums, one bit each, with every sum raised by 0 to ``most``."""
+    done = 1
+    while done <= most:
+        step = min(done, most + 1 - done)
+        sums |= sums << step
+        done += step
+    return sums
 
 
-def complete_bins(lengths: list[int], capacity: int, max_nodes: int = 5_000) -> list[list[int]]:
+def _dominated(way: list[int], free: int, waste: int) -> bool:
+    """Whether a free length could take the place of some of the filling's, or of none, and waste no more.
+
+    Giving back what it replaces is never worse: that fits wherever the free length would have gone.
+    """
+    one = several = 0
+    for n in way:
+        several |= (several | one) << n
+        one |= 1 << n
+    better = _raised(several, waste) | (_raised((one | 1) << 1, waste - 1) if waste else 0)
+    return bool(free & better)
+
+
+def _fillings(stock: np.ndarray, room: int) -> Iterator[list[int]]:
+    """All ways to fill ``room`` from the lengths in stock, least waste first.
+
+    Sets of reachable sums are bits of one number, so only choices that end at the
+    wanted sum are followed. Of equal waste, those with the largest lengths come first.
+    """
+    lengths = np.flatnonzero(stock[:room + 1]).tolist()
+    counts = stock[lengths].tolist()
+    # Entry i: the sums that the i smallest lengths can make.
+    reached, within = [1], (1 << room + 1) - 1
+    for n, left in zip(lengths, counts):
+        sums, step, left = reached[-1], 1, min(left, room // n)
+        while left:
+            step = min(step, left)
+            sums |= sums << step * n
+            left, step = left - step, 2 * step
+        reached.append(sums & within)
+
+    def ways(i: int, total: int) -> Iterator[list[int]]:
+        if not total:
+            yield []
+            return
+        i = min(i, bisect_right(lengths, total))
+        while reached[i] >> total & 1:
+            i -= 1
+            n = lengths[i]
+            for k in range(min(counts[i], total // n), 0, -1):
+                if reached[i] >> total - k * n & 1:
+                    for rest in ways(i, total - k * n):
+                        yield [n] * k + rest
+
+    sums = reached[-1]
+    while sums:
+        total = sums.bit_length() - 1
+        sums ^= 1 << total
+        yield from ways(len(lengths), total)
+
+
+def complete_bins(lengths: list[int], capacity: int, max_nodes: int = 20_000) -> list[list[int]]:
     """Bin completion: few bins of ``capacity`` for the lengths, by branch and bound.
 
     Each level takes the largest length left and tries the undominated fillings
-    around it. A branch ends when its waste rules out beating the best solution
-    so far, which starts as best-fit decreasing. The search ends at the lower
-    bound, or after ``max_nodes`` fillings with the best solution found.
+    around it, least waste first. A branch ends when its waste rules out beating
+    the best solution so far, which starts as best-fit decreasing. The search ends
+    when no fewer bins are possible, or after ``max_nodes`` fillings with the best
+    solution found.
     """
     best = _best_fit(lengths, capacity)
     total = sum(lengths)
-    least = -(-total // capacity)
     stock = np.bincount(lengths, minlength=capacity + 1)
-    left = len(lengths)
+    least = _least_bins(stock)
+    # Each open bin with the fillings still to try, and the waste up to each.
     path: list[tuple[list[int], Iterator[list[int]]]] = []
-    wasted = [0]
+    wasted, deeper = [0], True
     for _ in range(max_nodes):
         if len(best) <= least:
             break
-        if len(path) < len(wasted):
+        if deeper:
             largest = capacity - int((stock[::-1] > 0).argmax())
             stock[largest] -= 1
-            left -= 1
             path.append(([largest], _fillings(stock, capacity - largest)))
+            wasted.append(0)
         taken, ways = path[-1]
-        way = next(ways, None)
-        waste = wasted[-1] + capacity - taken[0] - sum(way or ())
-        if way is None or waste > (len(best) - 1) * capacity - total:
-            # Fillings come least waste first: give back this bin, and the filling of the one before.
+        np.add.at(stock, taken[1:], 1)
+        del taken[1:]
+        way, deeper = next(ways, None), False
+        waste = capacity - taken[0] - sum(way or ())
+        if way is None or wasted[-2] + waste > (len(best) - 1) * capacity - total:
+            # All fillings still to come waste as much or more: give this bin back.
             path.pop()
             wasted.pop()
             stock[taken[0]] += 1
-            left += 1
             if not path:
                 break
-            taken = path[-1][0]
-            np.add.at(stock, taken[1:], 1)
-            left += len(taken) - 1
-            del taken[1:]
             continue
         taken += way
         np.subtract.at(stock, way, 1)
-        left -= len(way)
-        if left:
-            wasted.append(waste)
-        else:
+        if _dominated(way, int.from_bytes(np.packbits(stock > 0, bitorder="little").tobytes(), "little"), waste):
+            continue
+        wasted[-1] = wasted[-2] + waste
+        deeper = bool(stock.any())
+        if not deeper:
             best = [list(t) for t, _ in path]
-            np.add.at(stock, way, 1)
-            left += len(way)
-            del taken[1:]
     return best
 
 

@@ -8,7 +8,6 @@ import random
 import re
 import zlib
 from collections import Counter
-from itertools import permutations
 
 import numpy as np
 import pytest
@@ -163,17 +162,24 @@ def test_pieces_hold_the_tokens(odd, spark):
     assert packing.pack_documents(odd.filter("false"), TOKENIZER).count() == 0
 
 
+def fewest_bins(lengths, capacity):
+    """Least number of bins, from the best end of every subset: (bins, filling of the last one)."""
+    ends = [(0, capacity)] + [(len(lengths), capacity)] * (2 ** len(lengths) - 1)
+    for chosen in range(1, len(ends)):
+        for i, n in enumerate(lengths):
+            if chosen >> i & 1:
+                bins, filled = ends[chosen ^ 1 << i]
+                ends[chosen] = min(ends[chosen], (bins, filled + n) if filled + n <= capacity else (bins + 1, n))
+    return ends[-1][0]
+
+
 def test_bins_are_as_few_as_can_be():
-    for _ in range(60):
-        lengths = [R.randint(2, 9) for _ in range(6)]
-        best = 9
-        for order in set(permutations(lengths)):
-            bins, room = 1, 10
-            for n in order:
-                bins, room = (bins, room - n) if n <= room else (bins + 1, 10 - n)
-            best = min(best, bins)
-        found = packing.complete_bins(lengths, 10)
-        assert len(found) == best and sorted(sum(found, [])) == sorted(lengths) and max(map(sum, found)) <= 10
+    cases = [([9, 8, 8, 3, 3, 3, 2], 18), ([10, 1], 10), ([5], 10)]
+    cases += [([R.randint(1, top) for _ in range(R.randint(6, 11))], 20) for top in (9, 12, 20) for _ in range(25)]
+    for lengths, capacity in cases:
+        found = packing.complete_bins(lengths, capacity)
+        assert len(found) == fewest_bins(lengths, capacity), lengths
+        assert sorted(sum(found, [])) == sorted(lengths) and max(map(sum, found)) <= capacity
 
 
 # -- fingerprints --------------------------------------------------------------
