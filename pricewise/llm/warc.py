@@ -12,6 +12,8 @@ import base64
 import hashlib
 import struct
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.fs as pafs
@@ -22,6 +24,8 @@ from pyspark.sql import functions as F
 
 FRAME_BYTES = 1 << 18
 BUNDLE_BYTES = 1 << 30
+# Frames that are read by one task in a row.
+RUN_FRAMES = 16
 REVISIT_FROM = 1000
 
 # Numbers of the seekable Zstandard format: skippable frame, and end of file.
@@ -175,25 +179,31 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
     """Read the records an index lists, whole or filtered: columns of :data:`RECORDS`.
 
     Each frame is found through its bundle's seek table and decompressed once.
-    A revisit has no payload of its own.
+    Runs of frames are dealt to as many tasks as the records behind the index are
+    large, not the index itself. A revisit has no payload of its own.
     """
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("offset", "length")).alias("places"))
+    spark = index.sparkSession
+    runs = max(1, (index.agg(F.sum("length")).first()[0] or 0) // (RUN_FRAMES * FRAME_BYTES))
+    tasks = min(runs, max(int(spark.conf.get("spark.sql.shuffle.partitions")), runs // 64))
+    places = (index.select("bundle", "frame", "offset", "length", F.floor(F.col("frame") / RUN_FRAMES).alias("run"))
+              .repartition(tasks, "bundle", "run").sortWithinPartitions("bundle", "frame", "offset"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pafs.FileSystem.from_uri(folder)
         unpack = zstandard.ZstdDecompressor()
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
-        opened, file, table = None, None, []
+        opened = unpacked = None
         for batch in batches:
-            for bundle, frame, places in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = zip(*(batch.column(c).to_pylist() for c in ("bundle", "frame", "offset", "length")))
+            for (bundle, frame), records in groupby(rows, key=itemgetter(0, 1)):
                 if bundle != opened:
                     file, opened = files.open_input_file(f"{root}/{bundle}"), bundle
                     table = seek_table(file)
-                start, size = table[frame]
-                file.seek(start)
-                block = unpack.decompress(file.read(size))
-                yield pa.RecordBatch.from_pylist(
-                    [parse_record(block[p["offset"]:p["offset"] + p["length"]]) for p in places], schema)
+                if (bundle, frame) != unpacked:
+                    start, size = table[frame]
+                    file.seek(start)
+                    block, unpacked = unpack.decompress(file.read(size)), (bundle, frame)
+                yield pa.RecordBatch.from_pylist([parse_record(block[at:at + n]) for _, _, at, n in records], schema)
 
-    return frames.mapInArrow(read, RECORDS)
+    return places.mapInArrow(read, RECORDS)

@@ -217,9 +217,18 @@ def test_archives_round_trip(spark):
         assert found[i]["payload"] == (None if i in (1, 3) else body)
     assert warc.read_archives(index.filter("record = 9"), folder).first()["payload_bytes"] == 700_000
     empty = fresh_dir(spark, "archive-test")
+    assert warc.read_archives(index.filter("false"), folder).count() == 0
     assert warc.write_archives(warc.with_revisits(table.filter("false")), empty, "2025-01-01T00:00:00Z").count() == 0
 
 
+def test_large_archives_are_read_by_several_tasks(spark):
+    pages = spark.range(60).selectExpr("id AS page_id", "'' AS url", "repeat(char(65 + id % 50), 200000) || id AS html").coalesce(1)
+    folder = fresh_dir(spark, "archive-test")
+    records = warc.read_archives(warc.write_archives(warc.with_revisits(pages), folder, "2025-01-01T00:00:00Z"), folder)
+    assert records.rdd.getNumPartitions() > 1
+    assert sorted((r.page_id, r.payload_bytes) for r in records.collect()) == [(i, 200_000 + len(str(i))) for i in range(60)]
+
+
 # -- quality -------------------------------------------------------------------
 
 
