@@ -56,7 +56,8 @@ class _Encoder(dict):
     vocabulary's ids do not follow its merges.
     """
 
-    limit = 1_000_000
+    # About 60 MB; five times as many save a fifth of the time but take 200 MB in every worker.
+    limit = 200_000
 
     def __init__(self, definition: str):
         super().__init__()
