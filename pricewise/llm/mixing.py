@@ -7,6 +7,8 @@ weights.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -43,6 +45,12 @@ def _vectors(words: pa.Array) -> np.ndarray:
     return _unit(np.sqrt(counts))
 
 
+def _vector_parts(words: pa.Array, rows: int = 1_000) -> Iterator[np.ndarray]:
+    """:func:`_vectors` of a column, ``rows`` at a time: a whole batch would take over 100 MB."""
+    for at in range(0, len(words), rows):
+        yield _vectors(words.slice(at, rows))
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
@@ -73,10 +81,10 @@ def topic_centres(docs: DataFrame, key: str = "doc_id", topics: int = 8, rounds:
         def sums(batches, shared=shared):
             total = np.zeros((topics, _WORD_BUCKETS))
             for batch in batches:
-                x = _vectors(batch.column(0))
-                nearest = (x @ shared.value.T).argmax(1)
-                for k in range(topics):
-                    total[k] += x[nearest == k].sum(0)
+                for x in _vector_parts(batch.column(0)):
+                    nearest = (x @ shared.value.T).argmax(1)
+                    for k in range(topics):
+                        total[k] += x[nearest == k].sum(0)
             yield pa.RecordBatch.from_arrays([pa.array(range(topics)), pa.array(list(total))], ["topic", "total"])
 
         parts = docs.select("words").mapInArrow(sums, "topic long, total array<double>")
@@ -99,7 +107,7 @@ def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(centres)
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"topic": pa.array((_vectors(batch.column("words")) @ shared.value.T).argmax(1))}
+        return {"topic": pa.array(np.concatenate([(x @ shared.value.T).argmax(1) for x in _vector_parts(batch.column("words"))]))}
 
     return add_columns(docs, compute, [StructField("topic", LongType())])
 
