@@ -56,7 +56,7 @@ class _Encoder(dict):
     vocabulary's ids do not follow its merges.
     """
 
-    # About 60 MB; five times as many save a fifth of the time but take 200 MB in every worker.
+    # About 90 MB in every worker; five times as many take twice that and save a sixth of the time.
     limit = 200_000
 
     def __init__(self, definition: str):
