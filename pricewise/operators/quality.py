@@ -4,6 +4,9 @@ re-imported order lines."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,10 +101,8 @@ def split_invalid_order_lines(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     Cancelled, zero-priced, negative or zero-quantity lines are business
     cases and stay valid. Every input row lands in exactly one output.
     """
-    tagged = orders.withColumn("reason", invalid_reason())
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    invalid = tagged.filter(F.col("reason").isNotNull())
-    return valid, invalid
+    missing = reduce(or_, [F.col(c).isNull() for c in REQUIRED_FOR_ANALYSIS])
+    return orders.filter(~missing), orders.filter(missing).withColumn("reason", invalid_reason())
 
 
 def merge_order_line_imports(current: DataFrame | None, batch: DataFrame) -> DataFrame:

@@ -405,12 +405,13 @@ def split_invalid_order_lines(spark: SparkSession, orders: DataFrame, store: str
     """Write unusable order lines to a quarantine table and the rest to the
     clean table; returns the quarantine table as stored."""
     configure(spark)
-    tagged = orders.withColumn("reason", quality.invalid_reason())
+    valid, invalid = quality.split_invalid_order_lines(orders)
     version = st.new_version()
     root = f"{store.rstrip('/')}/order_lines_split/v={version}"
-    # One pass writes both tables: the reason column decides the folder.
-    (tagged.withColumn("part", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("part").parquet(f"{root}/all"))
+    # Each part is written as it is read. One write into both folders would first
+    # sort every line by its folder; files without a NULL are skipped in the second pass.
+    for part, lines in (("clean", valid.withColumn("reason", F.lit(None).cast("string"))), ("quarantine", invalid)):
+        lines.write.mode("overwrite").parquet(f"{root}/all/part={part}")
     st.commit_version(spark, store, "order_lines_split", version, ["all"])
     return (spark.read.parquet(f"{root}/all").filter(F.col("part") == "quarantine")
             .drop("part"))
