@@ -111,15 +111,15 @@ def merge_order_line_imports(current: DataFrame | None, batch: DataFrame) -> Dat
 
     Identical repeats collapse; ties between differing versions resolve to
     the greatest row, so the result does not depend on batch order and a
-    re-merged batch changes nothing. The choice is an aggregate, combined
-    map-side, so a heavily re-imported id never needs a sort of its own.
+    re-merged batch changes nothing. Nearly every id is new, so lines are not
+    combined before they are shuffled: that would sort all that a task reads.
     """
     rows = batch.select(*ORDER_COLUMNS)
     if current is not None:
         rows = current.select(*ORDER_COLUMNS).unionByName(rows)
     others = [c for c in ORDER_COLUMNS if c not in ("id", "imported_at")]
     latest = F.max(F.struct(F.col("imported_at"), *[F.col(c) for c in others]))
-    return (rows.groupBy("id").agg(latest.alias("_v"))
+    return (rows.repartition("id").groupBy("id").agg(latest.alias("_v"))
             .select(*[F.col("id") if c == "id" else F.col(f"_v.{c}").alias(c)
                       for c in ORDER_COLUMNS]))
 

@@ -19,6 +19,14 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_merge_shuffles_lines_before_it_sorts_them(spark):
+    orders, _, _ = frames(spark, [order("A", d, 5, 1, oid="x") for d in DAYS], [], [cost("A")])
+    merged = quality.merge_order_line_imports(None, orders)
+    assert [r.order_date for r in merged.collect()] == [DAYS[-1]]
+    before_shuffle = plan(merged).split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "Aggregate" not in before_shuffle
+
+
 def test_split_writes_lines_without_sorting_them(spark, monkeypatch):
     def by_column(*_):
         raise AssertionError("a write by column sorts every line first")
