@@ -249,8 +249,9 @@ def dashboard_history_backfill(spark: SparkSession, inputs: InputTables, dates,
     stored and read back, so every frame is computed once.
     """
     configure(spark)
-    base = facts.day_price_base(inputs.orders, inputs.costs)
-    fact = facts.daily_sku_fact(inputs.orders, inputs.ads)
+    # The summary's rows hold no descriptive texts.
+    base = facts.day_price_base(inputs.orders, inputs.costs, texts=False)
+    fact = facts.daily_sku_fact(inputs.orders, inputs.ads, texts=False)
     if work_dir:
         base = st.materialize(base, f"{work_dir}/base")
         fact = st.materialize(fact, f"{work_dir}/fact")
