@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pricewise.config import DEFAULT_THRESHOLDS
 from pricewise.functions.expressions import day_bits, days_of
 from pricewise.operators import facts, pricing
+from pricewise.plans.run import PricingRun
 from tests.builders import ad, cost, frames, order
 
 DAYS = [dt.date(2025, 10, d) for d in range(1, 11)]
@@ -46,3 +47,21 @@ def test_days_are_counted_in_windows_of_any_length(spark):
         bits = day_bits("day", length)
         days = spark.range(2 * length).select(F.date_add(start, (F.col("id") % length).cast("int")).alias("day"))
         assert days.agg(*[F.bit_or(b).alias(n) for n, b in bits.items()]).select(days_of(bits)).first()[0] == length
+
+
+def test_price_insights_count_days_along_with_their_totals(spark):
+    run = PricingRun(*sales(spark), DAYS[-1])
+    fields = "spark.sql.debug.maxToStringFields"
+    known = spark.conf.get(fields)
+    spark.conf.set(fields, "200")
+    try:
+        assert "count(distinct" not in plan(run.insights)
+    finally:
+        spark.conf.set(fields, known)
+    assert sorted((r.sku, r.price, r.days_seen) for r in run.insights.collect()) == [("A", 5, 10), ("A", 6, 10)]
+
+
+def test_last_sales_tell_kept_lines_from_cancelled_ones(spark):
+    orders, _, _ = frames(spark, [order("A", DAYS[0], 5, 1), order("A", DAYS[1], 5, 1, status="Cancelled"),
+                                  order(None, DAYS[2], 5, 1)], [], [cost("A")])
+    assert [(r.last_kept, r.last_sale) for r in facts.last_sales(orders).collect()] == [(DAYS[0], DAYS[1])]
